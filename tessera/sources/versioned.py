@@ -13,7 +13,8 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 
 LOG_SCHEMA = "seq bigint, label string, path string"
@@ -21,17 +22,22 @@ LOG_SCHEMA = "seq bigint, label string, path string"
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
+        """One writer at a time: the log is read once and then kept current
+        by this object's own commits."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_log"
+        self._log: list | None = None
 
     def log(self) -> list:
         """Committed versions as (seq, label, path) rows, oldest first."""
-        try:
-            rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
-        except AnalysisException:
-            return []
-        return sorted(rows, key=lambda r: r.seq)
+        if self._log is None:
+            try:
+                rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
+            except AnalysisException:
+                rows = []
+            self._log = sorted(rows, key=lambda r: r.seq)
+        return self._log
 
     def labels(self) -> set[str]:
         return {r.label for r in self.log()}
@@ -51,8 +57,11 @@ class VersionedTable:
         seq = (last.seq + 1) if last else 0
         path = f"{self.root}/v{seq:06d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
-        entry = self.spark.createDataFrame([(seq, label, path)], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        entry = self.spark.range(1).select(
+            F.lit(seq).cast("bigint").alias("seq"), F.lit(label).alias("label"), F.lit(path).alias("path")
+        )
+        entry.write.mode("append").parquet(self.log_path)
+        self._log = self.log() + [Row(seq=seq, label=label, path=path)]
         return path
 
 
