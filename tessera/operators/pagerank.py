@@ -56,18 +56,29 @@ def multiply(links: DataFrame, ranks: DataFrame, key: str, method: str = "shuffl
     return links.join(vector, "src").groupBy("dst").agg(F.sum(F.col("weight") * F.col("rank")).alias("incoming"))
 
 
-def update(vertices: DataFrame, incoming: DataFrame, key: str, n: int, dangling: float,
+def update(vertices: DataFrame, incoming: DataFrame, key: str, n: int, dangling,
            teleport: float = TELEPORT) -> DataFrame:
-    """The next rank vector: every vertex, including those with no link in."""
-    base = teleport / n + (1.0 - teleport) * dangling / n
+    """The next rank vector: every vertex, including those with no link in.
+
+    ``dangling`` is the dangling mass, a number or a scalar column (such as
+    ``dangling_scalar(ranks)``, evaluated by Spark as a subquery).
+    """
+    base = F.lit(teleport / n) + F.lit((1.0 - teleport) / n) * dangling
     joined = vertices.join(incoming, vertices[key] == incoming["dst"], "left")
     return joined.select(
         vertices[key].alias(key),
         "out_degree",
-        (F.lit(base) + F.lit(1.0 - teleport) * F.coalesce(F.col("incoming"), F.lit(0.0))).alias("rank"),
+        (base + F.lit(1.0 - teleport) * F.coalesce(F.col("incoming"), F.lit(0.0))).alias("rank"),
     )
 
 
+def dangling_scalar(ranks: DataFrame):
+    """The dangling mass of ``ranks`` as a scalar subquery column (0.0 when none)."""
+    return ranks.agg(
+        F.coalesce(F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))), F.lit(0.0))
+    ).scalar()
+
+
 def dangling_total(ranks: DataFrame) -> float:
     row = ranks.agg(F.sum(F.when(F.col("out_degree") == 0, F.col("rank")))).first()
     return float(row[0] or 0.0)
@@ -100,7 +111,7 @@ class RankIteration:
         return cut_lineage(self.vertices.select(self.key, "out_degree", F.lit(1.0 / self.n).alias("rank")))
 
     def step(self, ranks: DataFrame) -> DataFrame:
-        dangling = dangling_total(ranks)
+        dangling = dangling_scalar(ranks)
         incoming = multiply(self.links, ranks, self.key, self.method, self.n, self.broadcast_limit)
         return cut_lineage(update(self.vertices, incoming, self.key, self.n, dangling, self.teleport))
 
@@ -180,12 +191,11 @@ def pagerank_pruned(lists: DataFrame, iterations: int = 11, teleport: float = TE
     )
     ranks = cut_lineage(pages.select("page", "out_degree", F.lit(1.0 / n).alias("rank")))
     for _ in range(iterations):
-        dangling = dangling_total(ranks)
+        base = F.lit(teleport / n) + F.lit((1.0 - teleport) / n) * dangling_scalar(ranks)
         incoming = multiply(links, ranks, "page")
-        base = teleport / n + (1.0 - teleport) * dangling / n
         ranks = cut_lineage(
             pages.join(incoming, pages["page"] == incoming["dst"]).select(
-                "page", "out_degree", (F.lit(base) + F.lit(1.0 - teleport) * F.col("incoming")).alias("rank")
+                "page", "out_degree", (base + F.lit(1.0 - teleport) * F.col("incoming")).alias("rank")
             )
         )
     links.unpersist()
