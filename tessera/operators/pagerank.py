@@ -12,7 +12,12 @@ only in how each round multiplies the link weights by the rank vector:
   and the rank vector is shuffled to them each round;
 * ``broadcast``: the rank vector is copied to every task, used only when its
   size (known exactly from N) is under a limit; beyond it the round falls
-  back to ``shuffle``.
+  back to a partitioned join;
+* ``auto``: Spark chooses from runtime sizes (adaptive execution broadcasts
+  a vector that turns out small).
+
+The cached links are sorted by source inside each partition, so the
+sort-merge join of a round neither shuffles nor sorts them.
 
 Each round's vector is checkpointed to the shared checkpoint folder, which
 cuts the lineage and survives the loss of executors. Only scalars (N and the
@@ -42,17 +47,17 @@ def weighted_links(edges: DataFrame, vertices: DataFrame, key: str) -> DataFrame
     return edges.join(degrees, "src").select("src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("weight"))
 
 
-def multiply(links: DataFrame, ranks: DataFrame, key: str, method: str = "shuffle", n: int | None = None,
+def multiply(links: DataFrame, ranks: DataFrame, key: str, method: str = "auto", n: int | None = None,
              broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """(dst, incoming): sum over links u->v of weight * rank(u), for every v
     with at least one link in."""
     vector = ranks.select(F.col(key).alias("src"), "rank")
     if method == "broadcast" and n is not None and n * VECTOR_ROW_BYTES <= broadcast_limit:
         vector = F.broadcast(vector)
-    elif method in ("broadcast", "shuffle"):
-        vector = vector.hint("shuffle_hash") if method == "shuffle" else vector
-    else:
-        raise ValueError("method must be 'shuffle' or 'broadcast'")
+    elif method == "shuffle":
+        vector = vector.hint("merge")
+    elif method not in ("broadcast", "auto"):
+        raise ValueError("method must be 'auto', 'shuffle' or 'broadcast'")
     return links.join(vector, "src").groupBy("dst").agg(F.sum(F.col("weight") * F.col("rank")).alias("incoming"))
 
 
@@ -89,7 +94,7 @@ class RankIteration:
     and ``edges`` (src, dst)."""
 
     def __init__(self, vertices: DataFrame, edges: DataFrame, key: str = "page", n: int | None = None,
-                 teleport: float = TELEPORT, method: str = "shuffle",
+                 teleport: float = TELEPORT, method: str = "auto",
                  broadcast_limit: int = BROADCAST_LIMIT_BYTES, links: DataFrame | None = None):
         """``links`` (src, dst, weight) may be given instead of ``edges``,
         for instance a stored transition matrix."""
@@ -99,12 +104,20 @@ class RankIteration:
         self.teleport = teleport
         self.method = method
         self.broadcast_limit = broadcast_limit
-        self.vertices = vertices.select(key, "out_degree").repartition(parts, key).persist(StorageLevel.MEMORY_AND_DISK)
+        self.vertices = (
+            vertices.select(key, "out_degree")
+            .repartition(parts, key)
+            .sortWithinPartitions(key)
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
         self.n = n if n is not None else self.vertices.count()
         if links is None:
             links = weighted_links(edges, self.vertices, key)
-        self.links = links.select("src", "dst", "weight").repartition(parts, "src").persist(
-            StorageLevel.MEMORY_AND_DISK
+        self.links = (
+            links.select("src", "dst", "weight")
+            .repartition(parts, "src")
+            .sortWithinPartitions("src")
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
 
     def start(self) -> DataFrame:
@@ -135,7 +148,7 @@ def matrix_links(matrix: DataFrame) -> DataFrame:
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame | None, key: str = "page", iterations: int = ITERATIONS,
-             teleport: float = TELEPORT, method: str = "shuffle", links: DataFrame | None = None) -> DataFrame:
+             teleport: float = TELEPORT, method: str = "auto", links: DataFrame | None = None) -> DataFrame:
     """(key, rank) after ``iterations`` updates from 1/N; every vertex stays."""
     it = RankIteration(vertices, edges, key, teleport=teleport, method=method, links=links)
     ranks = it.run(iterations)
@@ -180,6 +193,7 @@ def pagerank_pruned(lists: DataFrame, iterations: int = 11, teleport: float = TE
     pages = (
         lists.select("page", F.size("outlinks").cast("bigint").alias("out_degree"))
         .repartition(parts, "page")
+        .sortWithinPartitions("page")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     n = pages.count()
@@ -187,6 +201,7 @@ def pagerank_pruned(lists: DataFrame, iterations: int = 11, teleport: float = TE
         lists.select(F.col("page").alias("src"), F.explode("outlinks").alias("dst"),
                      (F.lit(1.0) / F.size("outlinks")).alias("weight"))
         .repartition(parts, "src")
+        .sortWithinPartitions("src")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     ranks = cut_lineage(pages.select("page", "out_degree", F.lit(1.0 / n).alias("rank")))

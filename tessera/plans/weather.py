@@ -132,8 +132,9 @@ def station_yearly_means_sorted(spark: SparkSession, data_dir: str) -> DataFrame
     yearly = stations.yearly_means(observations(spark, data_dir))
     ordered = with_positions(yearly, ["station_id", "year"])
     out = new_run_dir(spark, "station_yearly_means_sorted")
-    # range partitions keep the order across files; each file is sorted
-    ordered.repartitionByRange("position").sortWithinPartitions("position").write.parquet(out)
+    # the numbered rows are still range-partitioned in position order, so
+    # sorting inside each partition gives files that are in order end to end
+    ordered.sortWithinPartitions("position").write.parquet(out)
     return spark.read.parquet(out).select("position", "station_id", "year", "mean_tmin", "mean_tmax")
 
 

@@ -74,10 +74,24 @@ def test_matrix_forms_match_adjacency(spark, lists):
     assert sorted(tuple(r) for r in small.collect()) == sorted(tuple(r) for r in full.collect())
 
 
+def python_fixed_point(rounds=2000, a=0.15):
+    out = {p: [t for t in ts if t in LISTS] for p, ts in LISTS.items()}
+    n = len(out)
+    r = dict.fromkeys(out, 1.0 / n)
+    for _ in range(rounds):
+        d = sum(r[p] for p in out if not out[p])
+        inc = dict.fromkeys(out, 0.0)
+        for p, ts in out.items():
+            for t in ts:
+                inc[t] += r[p] / len(ts)
+        r = {p: a / n + (1 - a) * (inc[p] + d / n) for p in out}
+    return r
+
+
 def test_fixed_point(spark, lists):
     graph = g.clean_graph(lists)
     fixed = ranks_of(pr.pagerank_to_fixed_point(graph.vertices, graph.edges))
-    many = ranks_of(pr.pagerank(graph.vertices, graph.edges, iterations=200))
+    many = python_fixed_point()
     for k in many:
         assert abs(fixed[k] - many[k]) <= 1e-6 * many[k]
     assert abs(sum(fixed.values()) - 1) < 1e-9
