@@ -89,6 +89,56 @@ def dangling_total(ranks: DataFrame) -> float:
     return float(row[0] or 0.0)
 
 
+class LinkTable:
+    """Weighted links (src, dst, weight) cached for one multiplication per round.
+
+    Links are cached hash-partitioned and sorted by source. A source with more
+    links than one partition's fair share (total links / partitions) would make
+    a hot partition, so such heavy sources are split off: their links are
+    spread by (src, dst) and meet their ranks by broadcast. Fewer sources than
+    there are partitions can exceed the fair share, which bounds that
+    broadcast.
+    """
+
+    def __init__(self, links: DataFrame, degrees: DataFrame, key: str, parts: int):
+        degrees = degrees.select(F.col(key).alias("src"), "out_degree")
+        total = degrees.agg(F.sum("out_degree")).first()[0] or 0
+        share = max(1, total // parts)
+        self.heavy = degrees.where(F.col("out_degree") > share).select("src").persist(StorageLevel.MEMORY_AND_DISK)
+        self.n_heavy = self.heavy.count()
+        links = links.select("src", "dst", "weight")
+        if self.n_heavy:
+            heavy = F.broadcast(self.heavy)
+            self.heavy_links = (
+                links.join(heavy, "src", "left_semi").repartition(parts, "src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
+            )
+            links = links.join(heavy, "src", "left_anti")
+        self.links = links.repartition(parts, "src").sortWithinPartitions("src").persist(StorageLevel.MEMORY_AND_DISK)
+
+    def incoming(self, ranks: DataFrame, key: str, method: str = "auto", n: int | None = None,
+                 broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+        """(dst, incoming) for every target with at least one link in."""
+        vector = ranks.select(F.col(key).alias("src"), "rank")
+        if method == "broadcast" and n is not None and n * VECTOR_ROW_BYTES <= broadcast_limit:
+            joined = self.links.join(F.broadcast(vector), "src")
+        elif method == "shuffle":
+            joined = self.links.join(vector.hint("merge"), "src")
+        else:
+            joined = self.links.join(vector, "src")
+        parts = joined.select("dst", (F.col("weight") * F.col("rank")).alias("share"))
+        if self.n_heavy:
+            heavy_vector = vector.join(F.broadcast(self.heavy), "src", "left_semi")
+            heavy = self.heavy_links.join(F.broadcast(heavy_vector), "src")
+            parts = parts.unionByName(heavy.select("dst", (F.col("weight") * F.col("rank")).alias("share")))
+        return parts.groupBy("dst").agg(F.sum("share").alias("incoming"))
+
+    def release(self) -> None:
+        self.links.unpersist()
+        self.heavy.unpersist()
+        if self.n_heavy:
+            self.heavy_links.unpersist()
+
+
 class RankIteration:
     """Prepared inputs of a PageRank run over ``vertices`` (key, out_degree)
     and ``edges`` (src, dst)."""
@@ -113,19 +163,15 @@ class RankIteration:
         self.n = n if n is not None else self.vertices.count()
         if links is None:
             links = weighted_links(edges, self.vertices, key)
-        self.links = (
-            links.select("src", "dst", "weight")
-            .repartition(parts, "src")
-            .sortWithinPartitions("src")
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
+        self.table = LinkTable(links, self.vertices, key, parts)
+        self.links = self.table.links
 
     def start(self) -> DataFrame:
         return cut_lineage(self.vertices.select(self.key, "out_degree", F.lit(1.0 / self.n).alias("rank")))
 
     def step(self, ranks: DataFrame) -> DataFrame:
         dangling = dangling_scalar(ranks)
-        incoming = multiply(self.links, ranks, self.key, self.method, self.n, self.broadcast_limit)
+        incoming = self.table.incoming(ranks, self.key, self.method, self.n, self.broadcast_limit)
         return cut_lineage(update(self.vertices, incoming, self.key, self.n, dangling, self.teleport))
 
     def run(self, iterations: int = ITERATIONS, ranks: DataFrame | None = None, first_round: int = 1,
@@ -138,7 +184,7 @@ class RankIteration:
         return ranks
 
     def release(self) -> None:
-        self.links.unpersist()
+        self.table.release()
         self.vertices.unpersist()
 
 
@@ -197,22 +243,19 @@ def pagerank_pruned(lists: DataFrame, iterations: int = 11, teleport: float = TE
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     n = pages.count()
-    links = (
-        lists.select(F.col("page").alias("src"), F.explode("outlinks").alias("dst"),
-                     (F.lit(1.0) / F.size("outlinks")).alias("weight"))
-        .repartition(parts, "src")
-        .sortWithinPartitions("src")
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    links = lists.select(
+        F.col("page").alias("src"), F.explode("outlinks").alias("dst"), (F.lit(1.0) / F.size("outlinks")).alias("weight")
     )
+    table = LinkTable(links, pages, "page", parts)
     ranks = cut_lineage(pages.select("page", "out_degree", F.lit(1.0 / n).alias("rank")))
     for _ in range(iterations):
         base = F.lit(teleport / n) + F.lit((1.0 - teleport) / n) * dangling_scalar(ranks)
-        incoming = multiply(links, ranks, "page")
+        incoming = table.incoming(ranks, "page")
         ranks = cut_lineage(
             pages.join(incoming, pages["page"] == incoming["dst"]).select(
                 "page", "out_degree", (base + F.lit(1.0 - teleport) * F.col("incoming")).alias("rank")
             )
         )
-    links.unpersist()
+    table.release()
     pages.unpersist()
     return ranks.select("page", "rank")

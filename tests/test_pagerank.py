@@ -88,6 +88,28 @@ def python_fixed_point(rounds=2000, a=0.15):
     return r
 
 
+def test_heavy_sources_are_split(spark, scratch):
+    # one source holds most links: it is split off and still gives the same ranks
+    many = {"H": [f"T{i:03d}" for i in range(60)], "T000": ["H"], "T001": ["T000", "H"]}
+    many.update({f"T{i:03d}": [] for i in range(2, 60)})
+    lists = spark.createDataFrame(sorted(many.items()), "page string, outlinks array<string>")
+    graph = g.clean_graph(lists)
+    it = pr.RankIteration(graph.vertices, graph.edges)
+    assert it.table.n_heavy == 1
+    got = ranks_of(it.run(10))
+    it.release()
+    n, a = len(many), 0.15
+    r = dict.fromkeys(many, 1.0 / n)
+    for _ in range(10):
+        d = sum(r[p] for p in many if not many[p])
+        inc = dict.fromkeys(many, 0.0)
+        for p, ts in many.items():
+            for t in ts:
+                inc[t] += r[p] / len(ts)
+        r = {p: a / n + (1 - a) * (inc[p] + d / n) for p in many}
+    assert_ranks(got, r, 1e-12)
+
+
 def test_fixed_point(spark, lists):
     graph = g.clean_graph(lists)
     fixed = ranks_of(pr.pagerank_to_fixed_point(graph.vertices, graph.edges))
