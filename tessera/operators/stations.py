@@ -135,3 +135,23 @@ def sort_within_station(obs: DataFrame, num_partitions: int | None = None) -> Da
 def top_stations_by_tmax(obs: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` stations with the highest mean TMAX, ties to the smaller id."""
     return top_k(tmax_means(obs), "mean_tmax", "station_id", k)
+
+
+def latest_readings(obs: DataFrame) -> DataFrame:
+    """One reading per (station, day, element): the most recently delivered
+    value, the larger value when two arrive at the same instant.
+
+    ``max_by`` is a two-phase aggregate, so repeated deliveries of one key
+    are reduced inside each task before the shuffle.
+    """
+    return (
+        select_elements(obs)
+        .groupBy("station_id", "obs_date", "year", "element")
+        .agg(F.max_by("value", F.struct("ingested_at", "value")).alias("value"))
+    )
+
+
+def corrected_station_means(obs: DataFrame) -> DataFrame:
+    """Station means in which every (station, day, element) counts once, with
+    its latest delivered value."""
+    return station_means(latest_readings(obs))

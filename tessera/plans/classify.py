@@ -70,12 +70,20 @@ def ensemble_batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch_predict_job(spark, model_dir, table_path(data_dir, SCORE), new_run_dir(spark, "batch_predict"))
 
 
+def check_points_job(spark: SparkSession, path: str, out_dir: str, labelled: bool = True) -> DataFrame:
+    """Usable feature rows of ``path``; the others are written to
+    ``out_dir/rejected`` with their reason."""
+    schema = "point_id bigint, features array<double>" + (", label double" if labelled else "")
+    unusable(spark.read.schema(schema).parquet(path)).write.parquet(f"{out_dir}/rejected")
+    return read_labelled_points(spark, path) if labelled else read_unlabelled_points(spark, path)
+
+
 def read_labelled_points_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training_rows(spark, data_dir)
+    return check_points_job(spark, table_path(data_dir, TRAIN), new_run_dir(spark, "read_labelled_points"))
 
 
 def read_unlabelled_points_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return score_rows(spark, data_dir)
+    return check_points_job(spark, table_path(data_dir, SCORE), new_run_dir(spark, "read_unlabelled_points"), False)
 
 
 def bootstrap_sample(spark: SparkSession, data_dir: str) -> DataFrame:

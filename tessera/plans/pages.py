@@ -43,8 +43,20 @@ def clean_graph(spark: SparkSession, data_dir: str) -> g.LinkGraph:
 
 # --- record-level queries -------------------------------------------------
 
+def read_page_dump_job(spark: SparkSession, dump_path: str, out_dir: str, on_error: str = "drop",
+                       fmt: str = "parquet") -> DataFrame:
+    """Split a dump into (page, html) records; under ``on_error='drop'`` the
+    lines without a colon are written to ``out_dir/invalid_lines`` with a
+    reason, under ``'fail'`` the first one stops the job."""
+    lines = read_page_lines(spark, dump_path, fmt)
+    if on_error == "drop":
+        invalid_lines(lines).write.mode("errorifexists").parquet(f"{out_dir}/invalid_lines")
+    split_records(lines, on_error).write.mode("errorifexists").parquet(f"{out_dir}/records")
+    return spark.read.parquet(f"{out_dir}/records")
+
+
 def read_page_dump_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_page_dump(spark, table_path(data_dir, PAGE_TABLE))
+    return read_page_dump_job(spark, table_path(data_dir, PAGE_TABLE), new_run_dir(spark, "read_page_dump"))
 
 
 def filter_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -183,3 +183,9 @@ def summary_upsert_job(spark: SparkSession, obs: DataFrame, table_dir: str) -> D
 
 def station_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary_upsert_job(spark, observations(spark, data_dir), new_run_dir(spark, "station_summary_upsert"))
+
+
+def station_means_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean TMIN and TMAX per station over the latest delivered value of each
+    station, day and element, so repeated and corrected deliveries count once."""
+    return stations.corrected_station_means(observations(spark, data_dir))

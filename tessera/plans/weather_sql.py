@@ -75,3 +75,10 @@ STATION_YEARLY_MEANS_SORTED_SQL = _with(
        station_id, year, mean_tmin, mean_tmax
 FROM (SELECT station_id, year, {_MEANS} FROM temps GROUP BY station_id, year)"""
 )
+STATION_MEANS_CORRECTED_SQL = _with(
+    f"""SELECT station_id, {_MEANS}
+FROM (SELECT station_id, obs_date, element,
+             arg_max(value, struct_pack(t := ingested_at, v := value)) AS value
+      FROM temps GROUP BY station_id, obs_date, element)
+GROUP BY station_id"""
+)

@@ -102,3 +102,16 @@ def test_sort_within_station_layout(spark):
             assert idx == list(range(idx[0], idx[-1] + 1))
             years = [part[j].year for j in idx]
             assert years == sorted(years)
+
+
+def test_latest_delivery_wins(spark):
+    t1, t2 = datetime.datetime(2020, 1, 1), datetime.datetime(2020, 6, 1)
+    # made-up deliveries: a correction, an exact repeat and a same-instant conflict
+    rows = [
+        ("S1", "20190101", "TMAX", "10", t1), ("S1", "20190101", "TMAX", "12", t2),
+        ("S1", "20190102", "TMAX", "20", t1), ("S1", "20190102", "TMAX", "20", t1),
+        ("S2", "20190101", "TMIN", "-3", t1), ("S2", "20190101", "TMIN", "-1", t1),
+    ]
+    raw = spark.createDataFrame([Row(s, d, e, v, None, None, None, None, t) for s, d, e, v, t in rows], RAW_SCHEMA)
+    got = {r.station_id: (r.mean_tmin, r.mean_tmax) for r in stations.corrected_station_means(type_observations(raw)).collect()}
+    assert got == {"S1": (None, 16.0), "S2": (-1.0, None)}

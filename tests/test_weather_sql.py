@@ -28,6 +28,7 @@ CASES = {
     "station_yearly_series_report": sql.STATION_SERIES_SQL,
     "station_yearly_means_sorted": sql.STATION_YEARLY_MEANS_SORTED_SQL,
     "station_summary_upsert": sql.STATION_SUMMARIES_SQL,
+    "station_means_corrected": sql.STATION_MEANS_CORRECTED_SQL,
 }
 
 
