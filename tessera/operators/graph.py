@@ -119,3 +119,12 @@ def dangling_mass(ranks: DataFrame) -> DataFrame:
     return ranks.agg(
         F.coalesce(F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))), F.lit(0.0)).alias("mass")
     )
+
+
+def attach_ranks(adjacency: DataFrame, ranks: DataFrame, how: str = "full") -> DataFrame:
+    """(page, rank, outlinks): ranks joined onto adjacency lists by name.
+
+    ``how='full'`` keeps names present on either side (a missing side gives
+    NULL), ``'inner'`` only names on both, ``'left'`` every adjacency row.
+    """
+    return adjacency.join(ranks.select("page", "rank"), "page", how).select("page", "rank", "outlinks")

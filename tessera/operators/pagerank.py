@@ -259,3 +259,30 @@ def pagerank_pruned(lists: DataFrame, iterations: int = 11, teleport: float = TE
     table.release()
     pages.unpersist()
     return ranks.select("page", "rank")
+
+
+UNRESOLVED_MODES = ("drop", "add", "keep")
+
+
+def pagerank_lists(lists: DataFrame, unresolved: str = "drop", iterations: int = ITERATIONS,
+                   teleport: float = TELEPORT) -> DataFrame:
+    """PageRank over chosen lists (page, outlinks) that may name missing pages.
+
+    * ``drop``: links to missing pages are removed first; ranks sum to 1.
+    * ``add``: missing targets become dangling vertices and count in N.
+    * ``keep``: such links count in the out-degree and their share is lost;
+      N is the number of pages and every page stays.
+    """
+    from tessera.operators.graph import clean_graph, graph_with_missing
+
+    if unresolved not in UNRESOLVED_MODES:
+        raise ValueError(f"unresolved must be one of {UNRESOLVED_MODES}")
+    if unresolved == "keep":
+        vertices = lists.select("page", F.size("outlinks").cast("bigint").alias("out_degree"))
+        links = lists.select(
+            F.col("page").alias("src"), F.explode("outlinks").alias("dst"),
+            (F.lit(1.0) / F.size("outlinks")).alias("weight"),
+        )
+        return pagerank(vertices, None, "page", iterations, teleport, links=links)
+    graph = clean_graph(lists) if unresolved == "drop" else graph_with_missing(lists)
+    return pagerank(graph.vertices, graph.edges, "page", iterations, teleport)

@@ -232,8 +232,7 @@ def attach_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     graph = clean_graph(spark, data_dir)
     it = RankIteration(graph.vertices, graph.edges, "page")
     ranks = it.step(it.start()).select("page", "rank")
-    adj = g.adjacency(graph)
-    return ranks.join(adj, "page", "full").select("page", "rank", "outlinks")
+    return g.attach_ranks(g.adjacency(graph), ranks, "full")
 
 
 def _unit_vector(m: MatrixForm) -> tuple[DataFrame, int]:

@@ -36,19 +36,27 @@ def read_labelled_points(spark: SparkSession, path: str, fmt: str = "parquet", w
     return usable(_read(spark, path, fmt, labelled=True), width)
 
 
-def read_unlabelled_points(spark: SparkSession, path: str, fmt: str = "parquet", width: int = N_FEATURES) -> DataFrame:
-    """(point_id, features) of usable rows; no label is read."""
-    return usable(_read(spark, path, fmt, labelled=False), width)
+def read_unlabelled_points(spark: SparkSession, path: str, fmt: str = "parquet", width: int = N_FEATURES,
+                           id_field: int | None = None) -> DataFrame:
+    """(point_id, features) of usable rows; no label is read. For CSV input,
+    ``id_field`` names the 0-based field that holds the row id (it is not a
+    feature); without it ids are generated."""
+    return usable(_read(spark, path, fmt, labelled=False, id_field=id_field), width)
 
 
-def _read(spark: SparkSession, path: str, fmt: str, labelled: bool) -> DataFrame:
+def _read(spark: SparkSession, path: str, fmt: str, labelled: bool, id_field: int | None = None) -> DataFrame:
     if fmt == "parquet":
         schema = "point_id bigint, features array<double>" + (", label double" if labelled else "")
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
         fields = F.split(F.col("value"), ",")
+        if id_field is None:
+            point_id = F.monotonically_increasing_id()
+        else:
+            point_id = F.trim(F.get(fields, id_field)).try_cast("bigint")
+            fields = F.filter(fields, lambda x, i: i != id_field)
         features = F.transform(F.slice(fields, 1, F.size(fields) - 1), lambda x: F.trim(x).try_cast("double"))
-        cols = [F.monotonically_increasing_id().alias("point_id"), features.alias("features")]
+        cols = [point_id.alias("point_id"), features.alias("features")]
         if labelled:
             cols.append(F.trim(F.element_at(fields, -1)).try_cast("double").alias("label"))
         return spark.read.text(path).select(*cols)

@@ -28,6 +28,10 @@ def test_csv_points(spark, scratch):
         f.write("0.5,2,-1,?\n")
     rows = read_unlabelled_points(spark, f"{scratch}/score.csv", fmt="csv", width=3).collect()
     assert [list(r.features) for r in rows] == [[0.5, 2.0, -1.0]]
+    with open(f"{scratch}/score_ids.csv", "w") as f:
+        f.write("17,0.5,2,-1,?\n")
+    rows = read_unlabelled_points(spark, f"{scratch}/score_ids.csv", fmt="csv", width=3, id_field=0).collect()
+    assert [(r.point_id, list(r.features)) for r in rows] == [(17, [0.5, 2.0, -1.0])]
 
 
 def test_usable_rows(spark):

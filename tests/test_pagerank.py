@@ -46,6 +46,15 @@ def test_add_missing(spark, lists):
     assert_ranks(ranks_of(pr.pagerank(graph.vertices, graph.edges)), EXPECTED["add_10"])
 
 
+def test_unresolved_modes(spark, lists):
+    assert_ranks(ranks_of(pr.pagerank_lists(lists, "drop")), EXPECTED["drop_10"])
+    assert_ranks(ranks_of(pr.pagerank_lists(lists, "add")), EXPECTED["add_10"])
+    keep = ranks_of(pr.pagerank_lists(lists, "keep", iterations=1))
+    # B sends half its rank to the missing X, which is lost
+    assert set(keep) == set("ABCDE") and abs(keep["C"] - (0.03 + 0.85 * (0.1 + 0.1 + 0.04))) < 1e-12
+    assert sum(keep.values()) < 1
+
+
 def test_pruned(spark, lists):
     assert_ranks(ranks_of(pr.pagerank_pruned(lists, iterations=1)), EXPECTED["pruned_1"])
     assert_ranks(ranks_of(pr.pagerank_pruned(lists, iterations=11)), EXPECTED["pruned_11"])
