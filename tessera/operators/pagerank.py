@@ -84,11 +84,6 @@ def dangling_scalar(ranks: DataFrame):
     ).scalar()
 
 
-def dangling_total(ranks: DataFrame) -> float:
-    row = ranks.agg(F.sum(F.when(F.col("out_degree") == 0, F.col("rank")))).first()
-    return float(row[0] or 0.0)
-
-
 class LinkTable:
     """Weighted links (src, dst, weight) cached for one multiplication per round.
 

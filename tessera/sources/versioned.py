@@ -16,7 +16,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-
 LOG_SCHEMA = "seq bigint, label string, path string"
 
 
@@ -64,10 +63,3 @@ class VersionedTable:
         self._log = self.log() + [Row(seq=seq, label=label, path=path)]
         return path
 
-
-def latest_label(table: VersionedTable):
-    last = table.latest()
-    return None if last is None else last.label
-
-
-
