@@ -13,8 +13,7 @@ only in how each round multiplies the link weights by the rank vector:
 * ``broadcast``: the rank vector is copied to every task, used only when its
   size (known exactly from N) is under a limit; beyond it the round falls
   back to a partitioned join;
-* ``auto``: Spark chooses from runtime sizes (adaptive execution broadcasts
-  a vector that turns out small).
+* ``auto``: copied when it is under the limit, partitioned otherwise.
 
 The cached links are sorted by source inside each partition, so the
 sort-merge join of a round neither shuffles nor sorts them.
@@ -114,7 +113,8 @@ class LinkTable:
                  broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
         """(dst, incoming) for every target with at least one link in."""
         vector = ranks.select(F.col(key).alias("src"), "rank")
-        if method == "broadcast" and n is not None and n * VECTOR_ROW_BYTES <= broadcast_limit:
+        small = n is not None and n * VECTOR_ROW_BYTES <= broadcast_limit
+        if method in ("broadcast", "auto") and small:
             joined = self.links.join(F.broadcast(vector), "src")
         elif method == "shuffle":
             joined = self.links.join(vector.hint("merge"), "src")
