@@ -56,12 +56,13 @@ def trained_model_dir(spark: SparkSession, data_dir: str) -> str:
 
 def batch_predict_job(spark: SparkSession, model_dir: str, score_path: str, out_dir: str) -> DataFrame:
     """Score rows with a saved ensemble (loaded, not retrained) and write one
-    0/1 per line."""
+    0/1 per line, in point_id order."""
     ensemble = c.load_ensemble(model_dir)
     scored = c.predict(ensemble, read_unlabelled_points(spark, score_path)).select("point_id", "prediction")
     scored.write.parquet(f"{out_dir}/predictions_table")
     scored = spark.read.parquet(f"{out_dir}/predictions_table")
-    reports.write_report(scored, F.col("prediction").cast("string"), f"{out_dir}/predictions")
+    # one 0/1 per line in point_id order, as ordered part files
+    reports.write_ordered_parts(scored, F.col("prediction").cast("string"), "point_id", f"{out_dir}/predictions")
     return scored
 
 

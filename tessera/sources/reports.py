@@ -55,6 +55,23 @@ def write_report(df: DataFrame, line: Column, path: str) -> None:
     df.select(line.alias("value")).write.mode("errorifexists").text(path)
 
 
+def write_ordered_parts(df: DataFrame, line: Column, order_by: str, path: str) -> None:
+    """Write lines in the order of ``order_by`` as part files whose
+    concatenation, in file-name order, is the ordered report.
+
+    Range partitions keep the writing spread over many tasks, so a large
+    report never passes through one task.
+    """
+    (
+        df.select(line.alias("value"), F.col(order_by).alias("_o"))
+        .repartitionByRange("_o")
+        .sortWithinPartitions("_o")
+        .select("value")
+        .write.mode("errorifexists")
+        .text(path)
+    )
+
+
 def write_ordered(df: DataFrame, line: Column, order_by: str | Column, path: str) -> None:
     """Write a small result as one text file in the given order.
 
