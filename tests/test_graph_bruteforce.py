@@ -77,6 +77,14 @@ def python_pagerank(lists, rounds=10, a=0.15):
     return r, out
 
 
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def small_dir(request, data_root):
+    path = os.path.join(data_root, request.param)
+    if not os.path.exists(os.path.join(path, "page_dump.parquet")):
+        pytest.skip(f"no page_dump in {request.param}")
+    return path
+
+
 @pytest.fixture(scope="module")
 def expected(small_dir):
     lists = python_lists(os.path.join(small_dir, "page_dump.parquet"))
