@@ -13,7 +13,7 @@ CONTAINER_TAG = "div"
 CONTAINER_ID = "bodyContent"
 
 
-def xml_body_links(html: str, container_id: str = CONTAINER_ID) -> list[str]:
+def xml_body_links(html: str, container_id: str = CONTAINER_ID, container_tag: str = CONTAINER_TAG) -> list[str]:
     """hrefs of anchors inside the container, reading the page as XML.
 
     Tag names and the id value compare case-insensitively; attribute names
@@ -22,6 +22,7 @@ def xml_body_links(html: str, container_id: str = CONTAINER_ID) -> list[str]:
     are kept.
     """
     wanted = container_id.lower()
+    tag_name = container_tag.lower()
     if wanted not in html.lower():
         return []
     links: list[str] = []
@@ -31,7 +32,7 @@ def xml_body_links(html: str, container_id: str = CONTAINER_ID) -> list[str]:
     def start(tag, attrs):
         nonlocal inside
         name = tag.lower()
-        opens = name == CONTAINER_TAG and (attrs.get("id") or "").lower() == wanted
+        opens = name == tag_name and (attrs.get("id") or "").lower() == wanted
         stack.append(opens)
         if opens:
             inside += 1
@@ -56,14 +57,15 @@ def xml_body_links(html: str, container_id: str = CONTAINER_ID) -> list[str]:
 
 
 class _BodyLinks(HTMLParser):
-    def __init__(self, container_id: str):
+    def __init__(self, container_id: str, container_tag: str):
         super().__init__(convert_charrefs=True)
         self.wanted = container_id.lower()
+        self.tag = container_tag.lower()
         self.depth = 0
         self.links: list[str] = []
 
     def handle_starttag(self, tag, attrs):
-        if tag == CONTAINER_TAG:
+        if tag == self.tag:
             if self.depth:
                 self.depth += 1
             elif any(k == "id" and (v or "").lower() == self.wanted for k, v in attrs):
@@ -76,11 +78,11 @@ class _BodyLinks(HTMLParser):
                     break
 
     def handle_endtag(self, tag):
-        if tag == CONTAINER_TAG and self.depth:
+        if tag == self.tag and self.depth:
             self.depth -= 1
 
 
-def html_body_links(html: str, container_id: str = CONTAINER_ID) -> list[str]:
+def html_body_links(html: str, container_id: str = CONTAINER_ID, container_tag: str = CONTAINER_TAG) -> list[str]:
     """hrefs of anchors inside the container, reading the page as tolerant HTML.
 
     Nested container tags are counted, void tags need no end tag, unknown
@@ -89,7 +91,7 @@ def html_body_links(html: str, container_id: str = CONTAINER_ID) -> list[str]:
     """
     if container_id.lower() not in html.lower():
         return []
-    parser = _BodyLinks(container_id)
+    parser = _BodyLinks(container_id, container_tag)
     parser.feed(html)
     parser.close()
     return parser.links

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.links import link_targets, outlink_set
-from tessera.functions.markup import CONTAINER_ID, PARSERS
+from tessera.functions.markup import CONTAINER_ID, CONTAINER_TAG, PARSERS
 
 HREFS_SCHEMA = "page string, hrefs array<string>"
 
@@ -24,14 +24,14 @@ def filter_pages(pages: DataFrame) -> DataFrame:
     return pages.where((F.col("page") != "") & ~F.col("page").contains("~"))
 
 
-def _href_batches(parser: str, container_id: str):
+def _href_batches(parser: str, container_id: str, container_tag: str):
     parse = PARSERS[parser]
     out_type = pa.list_(pa.string())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             htmls = batch.column("html").to_pylist()
-            hrefs = [parse(h, container_id) if h else [] for h in htmls]
+            hrefs = [parse(h, container_id, container_tag) if h else [] for h in htmls]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page"), pa.array(hrefs, type=out_type)], names=["page", "hrefs"]
             )
@@ -39,13 +39,15 @@ def _href_batches(parser: str, container_id: str):
     return run
 
 
-def extract_links(pages: DataFrame, parser: str = "xml", container_id: str = CONTAINER_ID) -> DataFrame:
-    """(page, hrefs): raw href values of anchors inside the article container,
-    in document order with repeats. ``parser='xml'`` stops at the first
-    well-formedness error; ``'html'`` tolerates ordinary HTML."""
+def extract_links(pages: DataFrame, parser: str = "xml", container_id: str = CONTAINER_ID,
+                  container_tag: str = CONTAINER_TAG) -> DataFrame:
+    """(page, hrefs): raw href values of anchors inside the article container
+    (the ``container_tag`` element whose id is ``container_id``), in document
+    order with repeats. ``parser='xml'`` stops at the first well-formedness
+    error; ``'html'`` tolerates ordinary HTML."""
     if parser not in PARSERS:
         raise ValueError(f"parser must be one of {sorted(PARSERS)}")
-    return pages.select("page", "html").mapInArrow(_href_batches(parser, container_id), HREFS_SCHEMA)
+    return pages.select("page", "html").mapInArrow(_href_batches(parser, container_id, container_tag), HREFS_SCHEMA)
 
 
 def with_targets(hrefs: DataFrame) -> DataFrame:

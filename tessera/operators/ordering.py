@@ -70,13 +70,22 @@ def with_positions(
 
 
 def sort_within_groups(
-    df: DataFrame, group: Sequence[str], order: Sequence[str], num_partitions: int | None = None
+    df: DataFrame, group: Sequence[str], order: Sequence[str], num_partitions: int | None = None,
+    layout: str = "hash",
 ) -> DataFrame:
-    """Secondary sort: all rows of a group in one partition, contiguous and
-    ordered by ``order``; no global sort.
+    """Secondary sort: each group's rows contiguous and ordered by ``order``,
+    with no global sort.
 
-    One hash exchange on the group key, then a sort inside each partition.
-    Spark's sort spills to disk, so a large group is slow but not fatal.
+    ``layout='hash'`` puts all rows of a group in one partition (one hash
+    exchange on the group key, then a sort inside each partition; Spark's
+    sort spills, so a large group is slow but not fatal). ``layout='range'``
+    range-partitions on group and order keys instead: a group's rows stay
+    contiguous and ordered across adjacent partitions, and a very large group
+    is split over several tasks.
     """
     n = num_partitions or shuffle_partitions(df.sparkSession)
-    return df.repartition(n, *group).sortWithinPartitions(*group, *order)
+    if layout == "hash":
+        return df.repartition(n, *group).sortWithinPartitions(*group, *order)
+    if layout == "range":
+        return df.repartitionByRange(n, *group, *order).sortWithinPartitions(*group, *order)
+    raise ValueError("layout must be 'hash' or 'range'")

@@ -125,11 +125,12 @@ def station_series(obs: DataFrame) -> DataFrame:
     )
 
 
-def sort_within_station(obs: DataFrame, num_partitions: int | None = None) -> DataFrame:
-    """TMIN and TMAX readings laid out so that each station's rows sit in one
-    partition, contiguous and ascending by year."""
+def sort_within_station(obs: DataFrame, num_partitions: int | None = None, layout: str = "hash") -> DataFrame:
+    """TMIN and TMAX readings laid out so that each station's rows sit
+    together, ascending by year: in one partition (``layout='hash'``) or over
+    adjacent partitions (``'range'``, which splits a very large station)."""
     rows = select_elements(obs).select("station_id", "year", "element", "value")
-    return sort_within_groups(rows, ["station_id"], ["year"], num_partitions)
+    return sort_within_groups(rows, ["station_id"], ["year"], num_partitions, layout)
 
 
 def top_stations_by_tmax(obs: DataFrame, k: int = 100) -> DataFrame:

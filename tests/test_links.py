@@ -77,6 +77,12 @@ def test_html_reader_is_tolerant():
     assert html_body_links('<div id="bodyContent"><a href="z">') == ["z"]
 
 
+def test_other_container_tag():
+    page = '<html><nav id="Menu"><a href="/a">x</a></nav><a href="/b"></a></html>'
+    assert html_body_links(page, "menu", "nav") == ["/a"]
+    assert xml_body_links(page, "menu", "nav") == ["/a"]
+
+
 def test_html_parser_over_dump(spark):
     records = lk.filter_pages(split_records(lines_frame(spark)))
     got = {r.page: list(r.hrefs) for r in lk.extract_links(records, "html").collect() if r.page == "Broken"}

@@ -88,6 +88,13 @@ def test_merge_over_any_split_equals_one_pass(spark):
     assert {r.station_id: (r.mean_tmin, r.mean_tmax) for r in merged.collect()} == direct
 
 
+def test_range_layout_keeps_station_runs_ordered(spark):
+    obs = type_observations(raw_frame(spark))
+    parts = stations.sort_within_station(obs, num_partitions=3, layout="range").rdd.glom().collect()
+    flat = [(r.station_id, r.year) for part in parts for r in part]
+    assert flat == sorted(flat)
+
+
 def test_sort_within_station_layout(spark):
     obs = type_observations(raw_frame(spark))
     laid = stations.sort_within_station(obs, num_partitions=3)
