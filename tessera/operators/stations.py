@@ -156,3 +156,27 @@ def corrected_station_means(obs: DataFrame) -> DataFrame:
     """Station means in which every (station, day, element) counts once, with
     its latest delivered value."""
     return station_means(latest_readings(obs))
+
+
+def element_coverage(obs: DataFrame) -> DataFrame:
+    """Per station and year: days with a TMIN reading, with a TMAX reading,
+    with both, the year's length, and the share of days with both.
+
+    Two grouped aggregations (per station-day, then per station-year) with
+    partial aggregation; repeated readings of one day count once.
+    """
+    days = select_elements(obs).groupBy("station_id", "year", "obs_date").agg(
+        F.max((F.col("element") == "TMIN").cast("int")).alias("has_tmin"),
+        F.max((F.col("element") == "TMAX").cast("int")).alias("has_tmax"),
+    )
+    year_days = F.datediff(F.make_date(F.col("year") + 1, F.lit(1), F.lit(1)), F.make_date("year", F.lit(1), F.lit(1)))
+    return (
+        days.groupBy("station_id", "year")
+        .agg(
+            F.sum("has_tmin").cast("bigint").alias("tmin_days"),
+            F.sum("has_tmax").cast("bigint").alias("tmax_days"),
+            F.sum(F.col("has_tmin") * F.col("has_tmax")).cast("bigint").alias("both_days"),
+        )
+        .withColumn("days_in_year", year_days.cast("int"))
+        .withColumn("both_share", F.col("both_days") / F.col("days_in_year"))
+    )

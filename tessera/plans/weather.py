@@ -189,3 +189,9 @@ def station_means_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean TMIN and TMAX per station over the latest delivered value of each
     station, day and element, so repeated and corrected deliveries count once."""
     return stations.corrected_station_means(observations(spark, data_dir))
+
+
+def station_element_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days per station and year with TMIN, TMAX and both, to find gaps in
+    the temperature series."""
+    return stations.element_coverage(observations(spark, data_dir))

@@ -82,3 +82,16 @@ FROM (SELECT station_id, obs_date, element,
       FROM temps GROUP BY station_id, obs_date, element)
 GROUP BY station_id"""
 )
+STATION_ELEMENT_COVERAGE_SQL = _with(
+    """SELECT station_id, year,
+       CAST(sum(has_tmin) AS BIGINT) AS tmin_days,
+       CAST(sum(has_tmax) AS BIGINT) AS tmax_days,
+       CAST(sum(has_tmin * has_tmax) AS BIGINT) AS both_days,
+       CAST(date_diff('day', make_date(year, 1, 1), make_date(year + 1, 1, 1)) AS INTEGER) AS days_in_year,
+       sum(has_tmin * has_tmax) / date_diff('day', make_date(year, 1, 1), make_date(year + 1, 1, 1)) AS both_share
+FROM (SELECT station_id, year, obs_date,
+             max(CAST(element = 'TMIN' AS INTEGER)) AS has_tmin,
+             max(CAST(element = 'TMAX' AS INTEGER)) AS has_tmax
+      FROM temps GROUP BY station_id, year, obs_date)
+GROUP BY station_id, year"""
+)

@@ -29,6 +29,7 @@ CASES = {
     "station_yearly_means_sorted": sql.STATION_YEARLY_MEANS_SORTED_SQL,
     "station_summary_upsert": sql.STATION_SUMMARIES_SQL,
     "station_means_corrected": sql.STATION_MEANS_CORRECTED_SQL,
+    "station_element_coverage": sql.STATION_ELEMENT_COVERAGE_SQL,
 }
 
 
