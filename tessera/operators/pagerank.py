@@ -281,3 +281,28 @@ def pagerank_lists(lists: DataFrame, unresolved: str = "drop", iterations: int =
         return pagerank(vertices, None, "page", iterations, teleport, links=links)
     graph = clean_graph(lists) if unresolved == "drop" else graph_with_missing(lists)
     return pagerank(graph.vertices, graph.edges, "page", iterations, teleport)
+
+
+def convergence_profile(vertices: DataFrame, edges: DataFrame, key: str = "page", iterations: int = ITERATIONS,
+                        teleport: float = TELEPORT) -> DataFrame:
+    """Per update: round number, L1 change of the rank vector, rank sum and
+    the dangling mass the round started from.
+
+    Each row is a one-row aggregate over two checkpointed vectors; the rows
+    are combined by a union, so no vector passes through the driver.
+    """
+    it = RankIteration(vertices, edges, key, teleport=teleport)
+    ranks = it.start()
+    rows = None
+    for i in range(1, iterations + 1):
+        new = it.step(ranks)
+        prev = ranks.select(F.col(key).alias("_k"), F.col("rank").alias("_prev"), F.col("out_degree").alias("_deg"))
+        row = new.join(prev, new[key] == prev["_k"]).agg(
+            F.lit(i).alias("round"),
+            F.sum(F.abs(F.col("rank") - F.col("_prev"))).alias("l1_change"),
+            F.sum("rank").alias("rank_sum"),
+            F.coalesce(F.sum(F.when(F.col("_deg") == 0, F.col("_prev"))), F.lit(0.0)).alias("dangling_mass"),
+        )
+        rows = row if rows is None else rows.unionByName(row)
+        ranks = new
+    return cut_lineage(rows)

@@ -153,3 +153,9 @@ def rank_pages_top_100_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_pages_top_100_matrix_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_pages_matrix_job(spark, data_dir, "shuffle")
+
+
+def pagerank_convergence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast the ranks settle: L1 change, rank sum and dangling mass per update."""
+    graph = clean_graph(spark, data_dir)
+    return pr.convergence_profile(graph.vertices, graph.edges, "page")

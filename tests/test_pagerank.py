@@ -119,6 +119,16 @@ def test_heavy_sources_are_split(spark, scratch):
     assert_ranks(got, r, 1e-12)
 
 
+def test_convergence_profile(spark, lists):
+    graph = g.clean_graph(lists)
+    rows = sorted(pr.convergence_profile(graph.vertices, graph.edges, iterations=3).collect())
+    assert [r["round"] for r in rows] == [1, 2, 3]
+    first = EXPECTED["drop_1"]
+    assert abs(rows[0].l1_change - sum(abs(v - 0.2) for v in first.values())) < 1e-12
+    assert abs(rows[0].dangling_mass - 0.2) < 1e-12 and abs(rows[1].dangling_mass - first["D"]) < 1e-12
+    assert all(abs(r.rank_sum - 1) < 1e-12 for r in rows)
+
+
 def test_fixed_point(spark, lists):
     graph = g.clean_graph(lists)
     fixed = ranks_of(pr.pagerank_to_fixed_point(graph.vertices, graph.edges))
