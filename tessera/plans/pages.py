@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import graph as g
 from tessera.operators import links as lk
-from tessera.operators.pagerank import RankIteration, multiply
+from tessera.operators.pagerank import RankIteration, multiply, weighted_links
 from tessera.sources.graph_store import load_graph, load_matrix_snapshot, save_graph, save_matrix_snapshot
 from tessera.sources.page_dump import invalid_lines, read_page_dump, read_page_lines, split_records
 from tessera.session import new_run_dir, table_path
@@ -216,23 +216,27 @@ def dangling_mass(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     graph = clean_graph(spark, data_dir)
+    n = graph.vertices.count()
+    links = weighted_links(graph.edges, graph.vertices, "page")
+    start = g.initial_ranks(graph.vertices, n, "page")
+    return multiply(links, start, "page", "auto", n).select(F.col("dst").alias("page"), "incoming")
+
+
+def _first_update(graph: g.LinkGraph) -> DataFrame:
     it = RankIteration(graph.vertices, graph.edges, "page")
-    out = multiply(it.links, it.start(), "page").select(F.col("dst").alias("page"), "incoming")
-    return out
+    ranks = it.step(it.start()).select("page", "rank")
+    it.release()
+    return ranks
 
 
 def pagerank_step(spark: SparkSession, data_dir: str) -> DataFrame:
-    graph = clean_graph(spark, data_dir)
-    it = RankIteration(graph.vertices, graph.edges, "page")
-    return it.step(it.start()).select("page", "rank")
+    return _first_update(clean_graph(spark, data_dir))
 
 
 def attach_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranks after one update joined back onto the adjacency lists (full outer)."""
     graph = clean_graph(spark, data_dir)
-    it = RankIteration(graph.vertices, graph.edges, "page")
-    ranks = it.step(it.start()).select("page", "rank")
-    return g.attach_ranks(g.adjacency(graph), ranks, "full")
+    return g.attach_ranks(g.adjacency(graph), _first_update(graph), "full")
 
 
 def _unit_vector(m: MatrixForm) -> tuple[DataFrame, int]:
