@@ -140,11 +140,16 @@ class RankIteration:
 
     def __init__(self, vertices: DataFrame, edges: DataFrame, key: str = "page", n: int | None = None,
                  teleport: float = TELEPORT, method: str = "auto",
-                 broadcast_limit: int = BROADCAST_LIMIT_BYTES, links: DataFrame | None = None):
+                 broadcast_limit: int = BROADCAST_LIMIT_BYTES, links: DataFrame | None = None,
+                 num_partitions: int | None = None):
         """``links`` (src, dst, weight) may be given instead of ``edges``,
-        for instance a stored transition matrix."""
+        for instance a stored transition matrix. ``num_partitions`` sizes the
+        cached links and vertices. The default, the session's shuffle
+        partition count, is also what each round's sums are partitioned into,
+        so they meet the cached vertices without another shuffle; a different
+        count costs one shuffle of the N-row sums per round."""
         spark = vertices.sparkSession
-        parts = shuffle_partitions(spark)
+        parts = num_partitions or shuffle_partitions(spark)
         self.key = key
         self.teleport = teleport
         self.method = method

@@ -17,7 +17,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import classify as c
@@ -65,15 +65,15 @@ def run_keyed_updates(updates: DataFrame, sink: str, checkpoint: str, once: bool
 
 
 def current_rows(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
-    """The newest row of every key written by ``run_keyed_updates``."""
+    """The newest row of every key written by ``run_keyed_updates``.
+
+    A two-phase ``max_by`` per key: change rows are reduced inside each task
+    before the shuffle, with no sort.
+    """
     changes = spark.read.parquet(f"{sink}/*")
-    latest = Window.partitionBy(*keys)
-    return (
-        changes.withColumn("_last", F.max("batch_id").over(latest))
-        .where(F.col("batch_id") == F.col("_last"))
-        .drop("_last", "batch_id")
-        .dropDuplicates(keys)
-    )
+    values = [c for c in changes.columns if c not in keys and c != "batch_id"]
+    newest = F.max_by(F.struct(*values), "batch_id").alias("_row")
+    return changes.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
 def station_summaries_stream(stream: DataFrame, keys: list[str]) -> DataFrame:
