@@ -25,3 +25,25 @@ def test_snapshot_roundtrip_keeps_every_cell(spark, small_dir):
     cells = pages.graph_snapshot_roundtrip(spark, small_dir)
     matrix = pages.transition_matrix(spark, small_dir)
     assert cells.count() == matrix.count() == cells.select("row_id", "col_id").distinct().count()
+
+
+def test_vertex_and_edge_laws(spark, small_dir):
+    vertices = {r.page for r in pages.page_dump_to_graph(spark, small_dir).collect()}
+    in_dump = {r.page for r in pages.complete_vertices(spark, small_dir).where("in_dump").collect()}
+    assert in_dump == vertices
+    assert pages.page_count(spark, small_dir).first().n_pages == len(vertices)
+    lists = {r.page: sorted(r.outlinks) for r in pages.dedupe_pages(spark, small_dir).collect() if len(r.outlinks)}
+    regrouped = {}
+    for r in pages.to_edges(spark, small_dir).collect():
+        regrouped.setdefault(r.src, []).append(r.dst)
+    assert {k: sorted(v) for k, v in regrouped.items()} == lists
+    decoded = sorted(tuple(r) for r in pages.decode_ids(spark, small_dir).collect())
+    clean = sorted((p, t) for p, ts in lists.items() for t in ts if t in vertices)
+    assert decoded == clean
+
+
+def test_ids_are_dense_in_byte_order(spark, small_dir):
+    rows = sorted(pages.assign_page_ids(spark, small_dir).collect(), key=lambda r: r.id)
+    assert [r.id for r in rows] == list(range(len(rows)))
+    names = [r.page.encode("utf-8") for r in rows]
+    assert names == sorted(names)
