@@ -122,3 +122,22 @@ def test_latest_delivery_wins(spark):
     raw = spark.createDataFrame([Row(s, d, e, v, None, None, None, None, t) for s, d, e, v, t in rows], RAW_SCHEMA)
     got = {r.station_id: (r.mean_tmin, r.mean_tmax) for r in stations.corrected_station_means(type_observations(raw)).collect()}
     assert got == {"S1": (None, 16.0), "S2": (-1.0, None)}
+
+
+def test_ingest_job_law_on_table(spark, data_root, scratch):
+    import os
+
+    from tessera.plans.weather import ingest_observations
+    from tessera.sources.observations import read_raw_observations
+
+    folder = os.path.join(data_root, "odd")
+    if not os.path.exists(os.path.join(folder, "weather_obs.parquet")):
+        folder = os.path.join(data_root, "sf0.001")
+    raw = read_raw_observations(spark, os.path.join(folder, "weather_obs.parquet"))
+    out = ingest_observations(spark, raw, f"{scratch}/ingest")
+    typed, bad = spark.read.parquet(out["observations"]), spark.read.parquet(out["quarantine"])
+    assert typed.count() + bad.count() == raw.count()
+    assert bad.where("reason IS NULL").count() == 0
+    assert set(bad.columns) >= set(raw.columns)
+    with pytest.raises(Exception):
+        ingest_observations(spark, raw, f"{scratch}/ingest_fail", on_error="fail")
