@@ -94,9 +94,12 @@ class LinkTable:
     broadcast.
     """
 
-    def __init__(self, links: DataFrame, degrees: DataFrame, key: str, parts: int):
+    def __init__(self, links: DataFrame, degrees: DataFrame, key: str, parts: int, total: int | None = None):
+        """``total`` is the number of links when already known (the sum of
+        ``out_degree``)."""
         degrees = degrees.select(F.col(key).alias("src"), "out_degree")
-        total = degrees.agg(F.sum("out_degree")).first()[0] or 0
+        if total is None:
+            total = degrees.agg(F.sum("out_degree")).first()[0] or 0
         share = max(1, total // parts)
         self.heavy = degrees.where(F.col("out_degree") > share).select("src").persist(StorageLevel.MEMORY_AND_DISK)
         self.n_heavy = self.heavy.count()
@@ -160,14 +163,17 @@ class RankIteration:
             .sortWithinPartitions(key)
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        self.n = n if n is not None else self.vertices.count()
+        counts = self.vertices.agg(F.count(F.lit(1)), F.sum("out_degree")).first()
+        self.n = n if n is not None else counts[0]
         if links is None:
             links = weighted_links(edges, self.vertices, key)
-        self.table = LinkTable(links, self.vertices, key, parts)
+        self.table = LinkTable(links, self.vertices, key, parts, counts[1] or 0)
         self.links = self.table.links
 
     def start(self) -> DataFrame:
-        return cut_lineage(self.vertices.select(self.key, "out_degree", F.lit(1.0 / self.n).alias("rank")))
+        """The starting vector, 1/N everywhere: a projection of the cached
+        vertices, so it needs no checkpoint of its own."""
+        return self.vertices.select(self.key, "out_degree", F.lit(1.0 / self.n).alias("rank"))
 
     def step(self, ranks: DataFrame) -> DataFrame:
         dangling = dangling_scalar(ranks)
