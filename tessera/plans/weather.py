@@ -17,11 +17,10 @@ from tessera.operators import stations
 from tessera.operators.ordering import with_positions
 from tessera.sources import reports
 from tessera.sources.observations import (
-    TYPED_COLUMNS,
-    quarantined_observations,
+    load_triaged,
     read_observations,
     read_raw_observations,
-    type_observations,
+    write_triaged,
 )
 from tessera.sources.versioned import VersionedTable
 from tessera.session import new_run_dir, table_path
@@ -36,24 +35,23 @@ def observations(spark: SparkSession, data_dir: str, on_error: str = "drop") ->
     return read_observations(spark, table_path(data_dir, WEATHER_TABLE), on_error=on_error)
 
 
-def ingest_observations(spark: SparkSession, raw: DataFrame, out_dir: str, on_error: str = "drop") -> dict:
-    """Type raw readings and write the typed table and the quarantine table.
+def ingest_observations(spark: SparkSession, raw: DataFrame, out_dir: str,
+                        on_error: str = "drop") -> tuple[DataFrame, DataFrame]:
+    """Type raw readings in one scan and write the typed table and the
+    quarantine table as the two ``status`` partitions of ``out_dir/readings``.
 
     Under ``on_error='fail'`` the first invalid row stops the job before
-    anything is committed. Returns the locations and row counts.
+    anything is committed. Returns (typed, quarantine) as stored.
     """
-    typed = type_observations(raw, on_error)
-    typed.write.mode("errorifexists").parquet(f"{out_dir}/observations")
-    quarantine = quarantined_observations(raw)
-    quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    return {"observations": f"{out_dir}/observations", "quarantine": f"{out_dir}/quarantine"}
+    write_triaged(raw, f"{out_dir}/readings", on_error)
+    return load_triaged(spark, f"{out_dir}/readings")
 
 
 def observations_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed observation table written from the raw readings; bad rows set aside."""
     raw = read_raw_observations(spark, table_path(data_dir, WEATHER_TABLE))
-    out = ingest_observations(spark, raw, new_run_dir(spark, "observations_ingest"))
-    return spark.read.parquet(out["observations"]).select(*TYPED_COLUMNS)
+    typed, _quarantine = ingest_observations(spark, raw, new_run_dir(spark, "observations_ingest"))
+    return typed
 
 
 def select_elements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,3 +95,54 @@ def quarantined_observations(raw: DataFrame) -> DataFrame:
 def read_observations(spark: SparkSession, path: str, on_error: str = "drop", fmt: str = "parquet") -> DataFrame:
     """Typed valid readings straight from storage."""
     return type_observations(read_raw_observations(spark, path, fmt), on_error)
+
+
+QUARANTINE_COLUMNS = RAW_TEXT_FIELDS + ["ingested_at", "reason"]
+_CHECKED = ["station_id", "obs_date", "element", "value"]
+
+
+def triage_observations(raw: DataFrame, on_error: str = "drop") -> DataFrame:
+    """Every raw row once, with a ``status`` of 'valid' or 'quarantine'.
+
+    Valid rows carry the typed columns; quarantined rows carry their raw
+    text in ``raw_*`` columns and a ``reason`` (typed columns NULL). Written
+    partitioned by ``status``, this gives the typed table and the quarantine
+    table from a single scan. Under ``on_error='fail'`` the first invalid
+    row stops the job instead.
+    """
+    if on_error not in ON_ERROR_MODES:
+        raise ValueError(f"on_error must be one of {ON_ERROR_MODES}")
+    reason = _reason(raw)
+    if on_error == "fail":
+        raw = raw.where(
+            F.when(reason.isNull(), F.lit(True)).otherwise(
+                F.raise_error(F.concat(F.lit("invalid observation row: "), reason))
+            )
+        )
+    valid = reason.isNull()
+    date = observation_date(F.col("obs_date"))
+    return raw.select(
+        F.when(valid, station_key(F.col("station_id"))).alias("station_id"),
+        F.when(valid, date).alias("obs_date"),
+        F.when(valid, F.year(date)).alias("year"),
+        F.when(valid, element_name(F.col("element"))).alias("element"),
+        F.when(valid, reading_value(F.col("value"))).alias("value"),
+        "m_flag", "q_flag", "s_flag", "obs_time", "ingested_at",
+        *[F.when(~valid, F.col(c)).alias(f"raw_{c}") for c in _CHECKED],
+        reason.alias("reason"),
+        F.when(valid, F.lit("valid")).otherwise(F.lit("quarantine")).alias("status"),
+    )
+
+
+def write_triaged(raw: DataFrame, path: str, on_error: str = "drop") -> None:
+    triage_observations(raw, on_error).write.mode("errorifexists").partitionBy("status").parquet(path)
+
+
+def load_triaged(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """(typed table, quarantine table) written by ``write_triaged``."""
+    table = spark.read.parquet(path)
+    typed = table.where(F.col("status") == "valid").select(*TYPED_COLUMNS)
+    quarantine = table.where(F.col("status") == "quarantine").select(
+        *[F.col(f"raw_{c}").alias(c) if c in _CHECKED else F.col(c) for c in QUARANTINE_COLUMNS]
+    )
+    return typed, quarantine

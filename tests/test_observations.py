@@ -134,9 +134,9 @@ def test_ingest_job_law_on_table(spark, data_root, scratch):
     if not os.path.exists(os.path.join(folder, "weather_obs.parquet")):
         folder = os.path.join(data_root, "sf0.001")
     raw = read_raw_observations(spark, os.path.join(folder, "weather_obs.parquet"))
-    out = ingest_observations(spark, raw, f"{scratch}/ingest")
-    typed, bad = spark.read.parquet(out["observations"]), spark.read.parquet(out["quarantine"])
+    typed, bad = ingest_observations(spark, raw, f"{scratch}/ingest")
     assert typed.count() + bad.count() == raw.count()
+    assert typed.count() == type_observations(raw).count()
     assert bad.where("reason IS NULL").count() == 0
     assert set(bad.columns) >= set(raw.columns)
     with pytest.raises(Exception):
