@@ -15,14 +15,17 @@ TRAIN, HOLDOUT, SCORE = "train_points", "holdout_points", "score_points"
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable rows of train_points."""
     return read_labelled_points(spark, table_path(data_dir, TRAIN))
 
 
 def holdout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable rows of holdout_points."""
     return read_labelled_points(spark, table_path(data_dir, HOLDOUT))
 
 
 def score_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable rows of score_points."""
     return read_unlabelled_points(spark, table_path(data_dir, SCORE))
 
 
@@ -42,6 +45,7 @@ def train_validate_job(spark: SparkSession, train_path: str, holdout_path: str,
 
 
 def ensemble_train_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole training job: fit, save, and report holdout accuracy."""
     return train_validate_job(
         spark, table_path(data_dir, TRAIN), table_path(data_dir, HOLDOUT), new_run_dir(spark, "ensemble")
     )
@@ -67,6 +71,7 @@ def batch_predict_job(spark: SparkSession, model_dir: str, score_path: str, out_
 
 
 def ensemble_batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole scoring job: train and save a model, then score with the reloaded one."""
     model_dir = trained_model_dir(spark, data_dir)
     return batch_predict_job(spark, model_dir, table_path(data_dir, SCORE), new_run_dir(spark, "batch_predict"))
 
@@ -80,24 +85,29 @@ def check_points_job(spark: SparkSession, path: str, out_dir: str, labelled: boo
 
 
 def read_labelled_points_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable training rows; the others set aside with a reason."""
     return check_points_job(spark, table_path(data_dir, TRAIN), new_run_dir(spark, "read_labelled_points"))
 
 
 def read_unlabelled_points_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable rows to score; the others set aside with a reason."""
     return check_points_job(spark, table_path(data_dir, SCORE), new_run_dir(spark, "read_unlabelled_points"), False)
 
 
 def bootstrap_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A with-replacement sample of about half the training rows (seed 0)."""
     return c.bootstrap_sample(training_rows(spark, data_dir), 0.5, 0)
 
 
 def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout predictions of one forest trained on all training rows."""
     model = c.train_forest(training_rows(spark, data_dir), seed=0)
     scored = model.transform(c.with_vectors(holdout_rows(spark, data_dir)))
     return scored.select("point_id", "label", F.col("prediction").cast("int").alias("prediction"))
 
 
 def train_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each member's vote on the holdout rows."""
     ensemble = c.train_ensemble(training_rows(spark, data_dir))
     return c.member_votes(ensemble, holdout_rows(spark, data_dir)).select("point_id", "label", *c.vote_columns())
 
@@ -115,5 +125,6 @@ def save_load_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score rows with every input column and the ensemble's vote."""
     ensemble = c.train_ensemble(training_rows(spark, data_dir))
     return c.predict(ensemble, score_rows(spark, data_dir)).select("point_id", "features", "prediction")

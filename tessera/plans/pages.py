@@ -56,30 +56,37 @@ def read_page_dump_job(spark: SparkSession, dump_path: str, out_dir: str, on_err
 
 
 def read_page_dump_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page records of the dump; lines without a colon set aside."""
     return read_page_dump_job(spark, table_path(data_dir, PAGE_TABLE), new_run_dir(spark, "read_page_dump"))
 
 
 def filter_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Article page records: names that are non-empty and hold no '~'."""
     return records(spark, data_dir)
 
 
 def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw hrefs inside each article body, reading pages as XML."""
     return lk.extract_links(records(spark, data_dir), "xml")
 
 
 def extract_links_html(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw hrefs inside each article body, reading pages as tolerant HTML."""
     return lk.extract_links(records(spark, data_dir), "html")
 
 
 def normalize_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded relative article links per href, repeats and self-links kept."""
     return lk.normalize_links(lk.extract_links(records(spark, data_dir)))
 
 
 def clean_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct page-to-page links without self-links."""
     return lk.clean_edges(lk.normalize_links(lk.extract_links(records(spark, data_dir))))
 
 
 def dedupe_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One chosen outlink list per page name, unresolved targets kept."""
     return page_lists(spark, data_dir)
 
 
@@ -92,6 +99,7 @@ def build_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def to_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per element of the chosen outlink lists."""
     return lk.to_edges(page_lists(spark, data_dir))
 
 
@@ -113,6 +121,7 @@ def page_dump_to_graph_job(spark: SparkSession, dump_path: str, out_dir: str, on
 
 
 def page_dump_to_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole parse job: the stored clean graph as adjacency lists."""
     graph = page_dump_to_graph_job(spark, table_path(data_dir, PAGE_TABLE), new_run_dir(spark, "page_dump_to_graph"))
     return g.adjacency(graph)
 
@@ -159,14 +168,17 @@ def scalars_row(counts: dict[str, DataFrame]) -> DataFrame:
 
 
 def page_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of pages N of the clean graph."""
     return g.page_count(clean_graph(spark, data_dir))
 
 
 def out_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-degree and dangling flag of every page of the clean graph."""
     return g.out_degrees(clean_graph(spark, data_dir))
 
 
 def complete_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page names and link targets without a page, flagged."""
     return g.complete_vertices(page_lists(spark, data_dir))
 
 
@@ -185,36 +197,43 @@ class MatrixForm:
 
 
 def assign_page_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense ids 0..n-1 for the clean graph's pages in byte order of names."""
     return g.assign_ids(clean_graph(spark, data_dir).vertices)
 
 
 def encode_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links of the chosen lists as id pairs; links with an unknown end dropped."""
     m = MatrixForm(spark, data_dir)
     return g.encode_edges(lk.to_edges(m.lists), m.dictionary)
 
 
 def decode_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encoded links turned back into names."""
     m = MatrixForm(spark, data_dir)
     return g.decode_ids(g.encode_edges(lk.to_edges(m.lists), m.dictionary), m.dictionary)
 
 
 def transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sparse link matrix: one cell per link, weight 1/out-degree of the source."""
     return MatrixForm(spark, data_dir).matrix
 
 
 def initial_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Starting rank vector: 1/N and the out-degree per id."""
     m = MatrixForm(spark, data_dir)
     n = m.degrees.count()
     return g.initial_ranks(m.degrees, n)
 
 
 def dangling_mass(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Starting rank held by pages without outlinks."""
     graph = clean_graph(spark, data_dir)
     n = graph.vertices.count()
     return g.dangling_mass(g.initial_ranks(graph.vertices, n, "page"))
 
 
 def rank_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank flowing into each page in the first round."""
     graph = clean_graph(spark, data_dir)
     n = graph.vertices.count()
     links = weighted_links(graph.edges, graph.vertices, "page")
@@ -230,6 +249,7 @@ def _first_update(graph: g.LinkGraph) -> DataFrame:
 
 
 def pagerank_step(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranks after one update from 1/N."""
     return _first_update(clean_graph(spark, data_dir))
 
 
@@ -245,6 +265,7 @@ def _unit_vector(m: MatrixForm) -> tuple[DataFrame, int]:
 
 
 def matvec_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link matrix times the 1/N vector, the vector copied to tasks when small enough."""
     m = MatrixForm(spark, data_dir)
     vector, n = _unit_vector(m)
     links = m.matrix.select(F.col("col_id").alias("src"), F.col("row_id").alias("dst"), "weight")
@@ -252,6 +273,7 @@ def matvec_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def matvec_shuffle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link matrix times the 1/N vector, the vector partitioned."""
     m = MatrixForm(spark, data_dir)
     vector, n = _unit_vector(m)
     links = m.matrix.select(F.col("col_id").alias("src"), F.col("row_id").alias("dst"), "weight")

@@ -18,17 +18,20 @@ TOP_K = 100
 
 
 def pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of the clean graph after 10 updates."""
     graph = clean_graph(spark, data_dir)
     return pr.pagerank(graph.vertices, graph.edges, "page")
 
 
 def pagerank_add_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank with link targets that have no page added as dangling pages."""
     lists = stored_page_lists(spark, data_dir, new_run_dir(spark, "graph"))
     graph = g.graph_with_missing(lists)
     return pr.pagerank(graph.vertices, graph.edges, "page")
 
 
 def pagerank_pruned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranks when pages that receive nothing drop out each round (11 rounds)."""
     lists = stored_page_lists(spark, data_dir, new_run_dir(spark, "graph"))
     return pr.pagerank_pruned(lists, iterations=11)
 
@@ -38,14 +41,17 @@ def _matrix_ranks(m: MatrixForm, method: str) -> DataFrame:
 
 
 def pagerank_matrix_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matrix PageRank on ids with the vector copied to tasks when small enough."""
     return _matrix_ranks(MatrixForm(spark, data_dir), "broadcast")
 
 
 def pagerank_matrix_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matrix PageRank on ids with the vector partitioned."""
     return _matrix_ranks(MatrixForm(spark, data_dir), "shuffle")
 
 
 def pagerank_fixed_point(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank run until every rank is within 1e-6 (relative) of the fixed point."""
     graph = clean_graph(spark, data_dir)
     return pr.pagerank_to_fixed_point(graph.vertices, graph.edges, "page")
 
@@ -90,6 +96,7 @@ def pagerank_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_k_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 highest-ranked pages with their positions."""
     return top_k(pagerank(spark, data_dir), "rank", "page", TOP_K)
 
 
@@ -110,6 +117,7 @@ def rank_pages_job(spark: SparkSession, dump_path: str, out_dir: str, on_error:
 
 
 def rank_pages_top_100(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole ranking job: page dump to the named top 100, written as text."""
     return rank_pages_job(spark, table_path(data_dir, PAGE_TABLE), new_run_dir(spark, "rank_pages"))
 
 
@@ -148,10 +156,12 @@ def rank_pages_matrix_job(spark: SparkSession, data_dir: str, method: str, k: in
 
 
 def rank_pages_top_100_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole matrix ranking job with the vector copied to tasks."""
     return rank_pages_matrix_job(spark, data_dir, "broadcast")
 
 
 def rank_pages_top_100_matrix_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole matrix ranking job with the vector partitioned."""
     return rank_pages_matrix_job(spark, data_dir, "shuffle")
 
 

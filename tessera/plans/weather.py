@@ -32,6 +32,7 @@ BATCH_SPLIT_MICROS = 1_104_537_600_000_000
 
 
 def observations(spark: SparkSession, data_dir: str, on_error: str = "drop") -> DataFrame:
+    """Typed valid readings of the folder's weather_obs table."""
     return read_observations(spark, table_path(data_dir, WEATHER_TABLE), on_error=on_error)
 
 
@@ -55,28 +56,34 @@ def observations_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_elements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed TMIN and TMAX readings, before any aggregation."""
     return stations.select_elements(observations(spark, data_dir)).select(
         "station_id", "obs_date", "element", "value"
     )
 
 
 def element_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean TMAX and number of TMAX readings per station."""
     return stations.element_mean(observations(spark, data_dir), "TMAX")
 
 
 def station_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean TMIN and mean TMAX per station; a missing element gives NULL."""
     return stations.station_means(observations(spark, data_dir))
 
 
 def station_paired_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station means for stations that report both TMIN and TMAX."""
     return stations.paired_means(observations(spark, data_dir))
 
 
 def station_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mergeable TMIN/TMAX sums and counts per station."""
     return stations.summarize(observations(spark, data_dir))
 
 
 def station_year_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mergeable TMIN/TMAX sums and counts per station and calendar year."""
     return stations.summarize(observations(spark, data_dir), ["station_id", "year"])
 
 
@@ -89,18 +96,22 @@ def merge_station_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yearly_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean TMIN and TMAX per station and calendar year."""
     return stations.yearly_means(observations(spark, data_dir))
 
 
 def station_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per station with its yearly means in year order."""
     return stations.station_series(observations(spark, data_dir))
 
 
 def sort_within_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TMIN/TMAX readings with each station in one partition, ascending by year."""
     return stations.sort_within_station(observations(spark, data_dir))
 
 
 def top_stations_by_tmax(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 stations with the highest mean TMAX."""
     return stations.top_stations_by_tmax(observations(spark, data_dir), 100)
 
 
@@ -180,6 +191,7 @@ def summary_upsert_job(spark: SparkSession, obs: DataFrame, table_dir: str) -> D
 
 
 def station_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-station summary table kept current one delivery year at a time."""
     return summary_upsert_job(spark, observations(spark, data_dir), new_run_dir(spark, "station_summary_upsert"))
 
 

@@ -83,6 +83,7 @@ def station_summaries_stream(stream: DataFrame, keys: list[str]) -> DataFrame:
 
 def running_means(spark: SparkSession, folder: str, glob: str | None, state_dir: str, keys: list[str],
                   files_per_batch: int | None = None) -> DataFrame:
+    """Runs the running-means stream over ``folder`` and returns the current means."""
     stream = file_stream(spark, folder, RAW_SCHEMA, glob, files_per_batch)
     run_keyed_updates(station_summaries_stream(stream, keys), f"{state_dir}/changes", f"{state_dir}/checkpoint")
     summary = current_rows(spark, f"{state_dir}/changes", keys)
@@ -90,11 +91,13 @@ def running_means(spark: SparkSession, folder: str, glob: str | None, state_dir:
 
 
 def streaming_station_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running TMIN/TMAX means per station over the table read as a stream."""
     return running_means(spark, data_dir, "weather_obs.parquet", new_run_dir(spark, "streaming_station_means"),
                          ["station_id"])
 
 
 def streaming_yearly_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running TMIN/TMAX means per station and year over the table read as a stream."""
     return running_means(spark, data_dir, "weather_obs.parquet", new_run_dir(spark, "streaming_yearly_means"),
                          ["station_id", "year"])
 
@@ -107,12 +110,14 @@ def adjacency_stream(stream: DataFrame) -> DataFrame:
 
 def current_adjacency(spark: SparkSession, folder: str, glob: str | None, state_dir: str,
                       files_per_batch: int | None = None) -> DataFrame:
+    """Runs the adjacency stream over ``folder`` and returns the current lists."""
     stream = file_stream(spark, folder, LINE_SCHEMA, glob, files_per_batch)
     run_keyed_updates(adjacency_stream(stream), f"{state_dir}/changes", f"{state_dir}/checkpoint")
     return current_rows(spark, f"{state_dir}/changes", ["page"]).select("page", "outlinks")
 
 
 def streaming_link_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adjacency per page name kept current over the dump read as a stream."""
     return current_adjacency(spark, data_dir, "page_dump.parquet", new_run_dir(spark, "streaming_link_extraction"))
 
 
@@ -136,6 +141,7 @@ def score_stream(spark: SparkSession, ensemble: PipelineModel, folder: str, glob
 
 
 def streaming_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores rows of the table read as a stream with a saved ensemble."""
     from tessera.plans.classify import trained_model_dir
 
     ensemble = c.load_ensemble(trained_model_dir(spark, data_dir))
