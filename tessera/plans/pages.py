@@ -106,14 +106,15 @@ def to_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- graph jobs -----------------------------------------------------------
 
 def page_dump_to_graph_job(spark: SparkSession, dump_path: str, out_dir: str, on_error: str = "drop",
-                           fmt: str = "parquet") -> g.LinkGraph:
+                           fmt: str = "parquet", parser: str = "xml") -> g.LinkGraph:
     """Parse a dump once and store the clean graph (vertices and edges) and
-    the lines set aside. Returns the stored graph."""
+    the lines set aside. Returns the stored graph. ``parser='html'`` reads
+    pages as tolerant HTML instead of XML."""
     lines = read_page_lines(spark, dump_path, fmt)
     if on_error == "drop":
         invalid_lines(lines).write.mode("errorifexists").parquet(f"{out_dir}/invalid_lines")
     recs = lk.filter_pages(split_records(lines, on_error))
-    lk.dedupe_pages(lk.record_outlinks(lk.extract_links(recs))).write.mode("errorifexists").parquet(
+    lk.dedupe_pages(lk.record_outlinks(lk.extract_links(recs, parser))).write.mode("errorifexists").parquet(
         f"{out_dir}/lists"
     )
     save_graph(g.clean_graph(spark.read.parquet(f"{out_dir}/lists")), f"{out_dir}/graph")

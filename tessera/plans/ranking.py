@@ -101,13 +101,13 @@ def top_k_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_pages_job(spark: SparkSession, dump_path: str, out_dir: str, on_error: str = "drop",
-                   fmt: str = "parquet", k: int = TOP_K) -> DataFrame:
+                   fmt: str = "parquet", k: int = TOP_K, parser: str = "xml") -> DataFrame:
     """Page dump to the named top k by adjacency-list PageRank.
 
     Stores the parsed graph, then writes the ranking as one text file of
     '<page>\\t<rank>' lines in position order.
     """
-    graph = page_dump_to_graph_job(spark, dump_path, f"{out_dir}/parse", on_error, fmt)
+    graph = page_dump_to_graph_job(spark, dump_path, f"{out_dir}/parse", on_error, fmt, parser)
     ranks = pr.pagerank(graph.vertices, graph.edges, "page")
     top = top_k(ranks, "rank", "page", k)
     top.write.parquet(f"{out_dir}/top")

@@ -28,3 +28,11 @@ def test_fail_mode_stops_the_job(spark, scratch):
     write_dump(f"{scratch}/dump.txt.bz2", DUMP)
     with pytest.raises(Exception):
         rank_pages_job(spark, f"{scratch}/dump.txt.bz2", f"{scratch}/job", on_error="fail", fmt="text")
+
+
+def test_tolerant_parser_keeps_links_after_markup_errors(spark, scratch):
+    write_dump(f"{scratch}/dump.txt.bz2", DUMP)
+    top = rank_pages_job(spark, f"{scratch}/dump.txt.bz2", f"{scratch}/job", fmt="text", parser="html")
+    graph = spark.read.parquet(f"{scratch}/job/parse/graph/edges")
+    assert ("Broken", "B") in [tuple(r) for r in graph.collect()]
+    assert top.count() == 4
