@@ -15,8 +15,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit every job here: adaptive execution re-plans joins and
-# partition counts from runtime sizes and splits skewed join partitions.
+# partition counts from runtime sizes and splits skewed join partitions. The
+# web UI is off for batch runs; pass {"spark.ui.enabled": "true"} to get it.
 RECOMMENDED_CONF = {
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
