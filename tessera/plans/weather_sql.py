@@ -32,7 +32,8 @@ def _with(body: str) -> str:
 
 
 OBSERVATIONS_INGEST_SQL = _with(
-    "SELECT station_id, obs_date, year, element, value, m_flag, q_flag, s_flag, obs_time, ingested_at FROM obs"
+    "SELECT station_id, obs_date, year, element, value, m_flag, q_flag, s_flag, obs_time, "
+    "timezone('UTC', ingested_at) AS ingested_at FROM obs"
 )
 SELECT_ELEMENTS_SQL = _with("SELECT station_id, obs_date, element, value FROM temps")
 ELEMENT_MEAN_SQL = _with(
