@@ -6,7 +6,7 @@ result more than once store it as a table first and work from that table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import graph as g
@@ -109,25 +109,15 @@ def page_dump_to_graph_job(spark: SparkSession, dump_path: str, out_dir: str, on
                            fmt: str = "parquet", parser: str = "xml") -> g.LinkGraph:
     """Parse a dump once and store the clean graph (vertices and edges).
 
-    The dump is scanned once: the number of lines and of lines without a
-    colon are observed during the parse and stored in ``out_dir/line_counts``.
-    Returns the stored graph. ``parser='html'`` reads pages as tolerant HTML
-    instead of XML.
+    The dump is scanned once; lines without a colon are skipped
+    (``on_error='drop'``) or stop the job (``'fail'``). ``read_page_dump_job``
+    and ``graph_profile`` keep or count them when that is wanted. Returns the
+    stored graph. ``parser='html'`` reads pages as tolerant HTML instead of XML.
     """
-    counts = Observation("line_counts")
-    lines = read_page_lines(spark, dump_path, fmt).observe(
-        counts,
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(~F.coalesce(F.col("line").contains(":"), F.lit(False))).alias("n_invalid"),
-    )
-    recs = lk.filter_pages(split_records(lines, on_error))
+    recs = lk.filter_pages(split_records(read_page_lines(spark, dump_path, fmt), on_error))
     lk.dedupe_pages(lk.record_outlinks(lk.extract_links(recs, parser))).write.mode("errorifexists").parquet(
         f"{out_dir}/lists"
     )
-    seen = counts.get
-    spark.range(1).select(
-        F.lit(seen["n_lines"]).cast("bigint").alias("n_lines"), F.lit(seen["n_invalid"]).cast("bigint").alias("n_invalid")
-    ).write.parquet(f"{out_dir}/line_counts")
     save_graph(g.clean_graph(spark.read.parquet(f"{out_dir}/lists")), f"{out_dir}/graph")
     return load_graph(spark, f"{out_dir}/graph")
 

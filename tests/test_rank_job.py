@@ -20,8 +20,8 @@ def test_bzip2_dump_ranks_end_to_end(spark, scratch):
     assert abs(sum(r.rank for r in rows) - 1) < 1e-12
     lines = [r.value for r in spark.read.text(f"{scratch}/job/ranking").collect()]
     assert [x.split("\t")[0] for x in lines] == [r.page for r in rows]
-    counts = spark.read.parquet(f"{scratch}/job/parse/line_counts").first()
-    assert (counts.n_lines, counts.n_invalid) == (len(DUMP), 2)
+    vertices = {r.page for r in spark.read.parquet(f"{scratch}/job/parse/graph/vertices").collect()}
+    assert vertices == {"A", "B", "Broken", "C,_D"}
 
 
 def test_fail_mode_stops_the_job(spark, scratch):
