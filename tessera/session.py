@@ -39,21 +39,19 @@ def build_session(master: str | None = None, app_name: str = "tessera", conf: di
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and stored intermediate tables.
 
-    Read from ``spark.checkpoint.dir``. A local-mode session without that
-    setting gets a fresh temporary folder; any other session must set it.
+    Read from ``spark.checkpoint.dir``, or from the checkpoint folder already
+    set on the context. A local-mode session with neither gets a fresh
+    temporary folder; any other session must name one.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getCheckpointDir()
+    if not root and current:
+        root = os.path.dirname(current.rstrip("/"))
     if not root:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            root = os.path.dirname(current.rstrip("/"))
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         root = tempfile.mkdtemp(prefix="tessera-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
+    if current is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
 
