@@ -1,0 +1 @@
+"""Structured Streaming jobs with state kept in a checkpoint folder."""
