@@ -76,3 +76,13 @@ def test_ensemble_quality_settings_and_reload(spark, training, scratch):
     for col in c.vote_columns():
         member_acc = votes.agg(F.avg((F.col(col).cast("double") == F.col("label")).cast("double"))).first()[0]
         assert 100 * member_acc >= 100 * max(share, 1 - share) + 10
+
+
+def test_bootstrap_keeps_size_and_label_share(spark, training):
+    train, _ = training
+    n = train.count()
+    sample = c.bootstrap_sample(train, 0.5, 0)
+    m = sample.count()
+    assert abs(m - 0.5 * n) <= 5 * (0.5 * n) ** 0.5
+    share = lambda df: df.agg(F.avg("label")).first()[0]
+    assert abs(share(sample) - share(train)) <= 0.03

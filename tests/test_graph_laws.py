@@ -47,3 +47,18 @@ def test_ids_are_dense_in_byte_order(spark, small_dir):
     assert [r.id for r in rows] == list(range(len(rows)))
     names = [r.page.encode("utf-8") for r in rows]
     assert names == sorted(names)
+
+
+def test_ranks_do_not_depend_on_partitioning(spark, small_dir):
+    from tessera.plans import ranking
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        three = {r.page: r.rank for r in ranking.pagerank(spark, small_dir).collect()}
+        spark.conf.set("spark.sql.shuffle.partitions", "11")
+        eleven = {r.page: r.rank for r in ranking.pagerank(spark, small_dir).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert three.keys() == eleven.keys()
+    assert all(abs(three[p] - eleven[p]) <= 1e-15 for p in three)
