@@ -16,6 +16,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,18 +65,50 @@ def run_keyed_updates(updates: DataFrame, sink: str, checkpoint: str, once: bool
         query.awaitTermination()
 
 
+def _latest_snapshot(spark: SparkSession, sink: str) -> int | None:
+    try:
+        row = spark.read.parquet(f"{sink}_snapshots").agg(F.max("batch_id")).first()
+    except AnalysisException:
+        return None
+    return None if row is None else row[0]
+
+
 def current_rows(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
     """The newest row of every key written by ``run_keyed_updates``.
 
     A two-phase ``max_by`` per key: change rows are reduced inside each task
-    before the shuffle, with no sort.
+    before the shuffle, with no sort. After ``compact_changes`` only the
+    snapshot and newer changes are read: the ``batch_id`` filter lets Parquet
+    statistics skip every older change file.
     """
     changes = spark.read.parquet(f"{sink}/*")
+    since = _latest_snapshot(spark, sink)
+    if since is not None:
+        changes = changes.where(F.col("batch_id") >= since)
     values = [c for c in changes.columns if c not in keys and c != "batch_id"]
     newest = F.max_by(F.struct(*values), "batch_id").alias("_row")
     return changes.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
+def compact_changes(spark: SparkSession, sink: str, keys: list[str]) -> int | None:
+    """Write the current rows as one snapshot tagged with the newest batch id,
+    then record that id, so later reads skip all earlier change files.
+
+    Nothing is deleted. A compaction stopped before its id is recorded is
+    simply not used. Returns the snapshot's batch id.
+    """
+    changes = spark.read.parquet(f"{sink}/*")
+    newest = changes.agg(F.max("batch_id")).first()[0]
+    if newest is None or newest == _latest_snapshot(spark, sink):
+        return newest
+    rows = current_rows(spark, sink, keys).withColumn("batch_id", F.lit(newest).cast("bigint"))
+    rows.write.parquet(f"{sink}/{newest:010d}-snapshot-{uuid.uuid4().hex[:8]}")
+    spark.range(1).select(F.lit(newest).cast("bigint").alias("batch_id")).write.mode("append").parquet(
+        f"{sink}_snapshots"
+    )
+    return newest
+
+
 def station_summaries_stream(stream: DataFrame, keys: list[str]) -> DataFrame:
     """Running TMIN/TMAX sums and counts per key over a stream of raw readings."""
     return stations.summarize(type_observations(stream, "drop"), keys)

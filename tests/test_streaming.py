@@ -31,6 +31,12 @@ def test_running_means_restart(spark, scratch):
     assert got == {"S1": (-5.0, 10.0), "S2": (-7.0, None)}
     rerun = jobs.running_means(spark, f"{src}/*", None, state, ["station_id"])
     assert {r.station_id: (r.mean_tmin, r.mean_tmax) for r in rerun.collect()} == got
+    # compaction keeps the result, and later deliveries still apply on top
+    assert jobs.compact_changes(spark, f"{state}/changes", ["station_id"]) is not None
+    write_batch(spark, [("S2", "20190107", "TMAX", "4")], f"{src}/b3")
+    after = jobs.running_means(spark, f"{src}/*", None, state, ["station_id"])
+    got["S2"] = (-7.0, 4.0)
+    assert {r.station_id: (r.mean_tmin, r.mean_tmax) for r in after.collect()} == got
     yearly = jobs.running_means(spark, f"{src}/*", None, f"{scratch}/state2", ["station_id", "year"])
     assert sorted((r.station_id, r.year) for r in yearly.collect()) == [("S1", 2018), ("S1", 2019), ("S2", 2019)]
 
