@@ -54,3 +54,22 @@ def test_weather_plan_stays_in_the_jvm_and_prunes(spark, small_dir):
 def test_top_k_is_a_per_task_top_k(spark, small_dir):
     plan = plan_of(stations.top_stations_by_tmax(weather.observations(spark, small_dir)))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_ordered_parts_concatenate_in_order(spark, scratch):
+    df = spark.range(0, 5000).selectExpr("id * 7919 % 5000 AS point_id", "CAST(id % 2 AS INT) AS prediction")
+    df = df.repartition(6)
+    # keep small range partitions apart so the order across files is tested
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        reports.write_ordered_parts(df, F.col("point_id").cast("string"), "point_id", f"{scratch}/p")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    files = sorted(spark.read.text(f"{scratch}/p").inputFiles())
+    assert len(files) > 1
+    lines = []
+    for f in files:
+        with open(f.replace("file://", "").replace("file:", ""), encoding="utf-8") as handle:
+            lines += [int(x) for x in handle.read().split()]
+    assert lines == sorted(lines) and len(lines) == 5000
