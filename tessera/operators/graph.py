@@ -111,7 +111,8 @@ def transition_matrix(encoded: DataFrame, degrees: DataFrame) -> DataFrame:
 
 def initial_ranks(degrees: DataFrame, n: int, key: str = "id") -> DataFrame:
     """(key, out_degree, rank) with rank 1/N for every vertex."""
-    return degrees.select(key, "out_degree", F.lit(1.0 / n).alias("rank"))
+    # an empty graph has no rows, so any divisor will do
+    return degrees.select(key, "out_degree", F.lit(1.0 / max(n, 1)).alias("rank"))
 
 
 def dangling_mass(ranks: DataFrame) -> DataFrame:

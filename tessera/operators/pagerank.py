@@ -67,6 +67,7 @@ def update(vertices: DataFrame, incoming: DataFrame, key: str, n: int, dangling,
     ``dangling`` is the dangling mass, a number or a scalar column (such as
     ``dangling_scalar(ranks)``, evaluated by Spark as a subquery).
     """
+    n = max(n, 1)  # an empty graph has no rows to update
     base = F.lit(teleport / n) + F.lit((1.0 - teleport) / n) * dangling
     joined = vertices.join(incoming, vertices[key] == incoming["dst"], "left")
     return joined.select(
@@ -173,7 +174,7 @@ class RankIteration:
     def start(self) -> DataFrame:
         """The starting vector, 1/N everywhere: a projection of the cached
         vertices, so it needs no checkpoint of its own."""
-        return self.vertices.select(self.key, "out_degree", F.lit(1.0 / self.n).alias("rank"))
+        return self.vertices.select(self.key, "out_degree", F.lit(1.0 / max(self.n, 1)).alias("rank"))
 
     def step(self, ranks: DataFrame) -> DataFrame:
         dangling = dangling_scalar(ranks)
@@ -220,7 +221,7 @@ def pagerank_to_fixed_point(vertices: DataFrame, edges: DataFrame, key: str = "p
     """
     it = RankIteration(vertices, edges, key, teleport=teleport)
     ranks = it.start()
-    bound = rel_tol * teleport / it.n
+    bound = rel_tol * teleport / max(it.n, 1)
     for _ in range(max_iterations):
         new = it.step(ranks)
         prev = ranks.select(F.col(key).alias("_k"), F.col("rank").alias("_prev"))
@@ -248,7 +249,7 @@ def pagerank_pruned(lists: DataFrame, iterations: int = 11, teleport: float = TE
         .sortWithinPartitions("page")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    n = pages.count()
+    n = max(pages.count(), 1)  # an empty dump has no rows to rank
     links = lists.select(
         F.col("page").alias("src"), F.explode("outlinks").alias("dst"), (F.lit(1.0) / F.size("outlinks")).alias("weight")
     )

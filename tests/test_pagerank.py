@@ -160,3 +160,12 @@ def test_positions_are_dense_and_ordered(spark):
     assert sorted(r.position for r in got) == list(range(1, 501))
     ordered = [(r.k, r.y) for r in sorted(got, key=lambda r: r.position)]
     assert ordered == sorted(rows, key=lambda t: (t[0], -1 if t[1] is None else t[1]))
+
+
+def test_empty_graph_gives_empty_ranks(spark):
+    empty = spark.createDataFrame([], "page string, outlinks array<string>")
+    graph = g.clean_graph(empty)
+    assert pr.pagerank(graph.vertices, graph.edges, iterations=2).count() == 0
+    assert pr.pagerank_pruned(empty, iterations=2).count() == 0
+    assert g.assign_ids(graph.vertices).count() == 0
+    assert top_k(pr.pagerank(graph.vertices, graph.edges, iterations=1), "rank", "page").count() == 0
