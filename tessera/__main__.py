@@ -1,6 +1,6 @@
 """Run one job over a folder of tables and store its result as Parquet.
 
-    python -m tessera JOB DATA_DIR OUT [--master local[8]]
+    python -m tessera JOB DATA_DIR OUT [--master local[8]] [--conf KEY=VALUE ...]
     python -m tessera --list
 """
 
@@ -42,6 +42,8 @@ def main(argv=None) -> int:
     parser.add_argument("data_dir", nargs="?")
     parser.add_argument("out", nargs="?")
     parser.add_argument("--master")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE",
+                        help="Spark setting for the session, e.g. spark.checkpoint.dir=hdfs:///shared/ck")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     if args.list or not args.job:
@@ -51,7 +53,13 @@ def main(argv=None) -> int:
         return 0
     if not (args.data_dir and args.out):
         parser.error("DATA_DIR and OUT are required")
-    spark = build_session(args.master)
+    settings = {}
+    for item in args.conf:
+        key, sep, value = item.partition("=")
+        if not sep:
+            parser.error(f"--conf needs KEY=VALUE, got {item!r}")
+        settings[key] = value
+    spark = build_session(args.master, conf=settings)
     jobs[args.job](spark, args.data_dir).write.mode("errorifexists").parquet(args.out)
     return 0
 

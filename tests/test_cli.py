@@ -17,3 +17,10 @@ def test_job_listing():
 def test_run_job(spark, small_dir, scratch):
     assert main(["station_means", small_dir, f"{scratch}/out"]) == 0
     assert spark.read.parquet(f"{scratch}/out").count() > 0
+
+
+def test_conf_needs_key_and_value(small_dir, scratch):
+    import pytest
+
+    with pytest.raises(SystemExit):
+        main(["station_means", small_dir, f"{scratch}/out", "--conf", "no-equals-sign"])
