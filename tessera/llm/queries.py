@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.decontaminate import find_benchmark_passages, is_contaminated
+from tessera.llm.near_duplicates import near_duplicates
+from tessera.llm.quality import THRESHOLD, quality_scores, train_quality_model
 from tessera.session import table_path
 
 
@@ -18,6 +20,11 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def _remainder(id: Column, n: int) -> Column:
+    """Part of a fixed split of documents by their id; null ids are in part -1."""
+    return F.coalesce(F.crc32(id.cast("string")) % n, F.lit(-1))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark words and items met in every document."""
     docs, benchmark = _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")
@@ -29,3 +36,22 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
         is_contaminated().alias("contaminated"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies each document belongs to; the smallest id of a group is kept."""
+    return near_duplicates(_table(spark, data_dir, "documents"), ["doc_id"]).select(
+        "row.doc_id", "n_shingles", "component_id", (F.col("row.doc_id") == F.col("component_id")).alias("kept")
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learnt from labels outside the held-out quarter."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    model = train_quality_model(docs, labels, trainable=_remainder(F.col("doc_id"), 4) != 2)
+    return quality_scores(docs, model, ["doc_id"]).select(
+        "row.doc_id",
+        (_remainder(F.col("row.doc_id"), 4) == 2).alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+    )

@@ -123,3 +123,21 @@ def windows(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
         whole[crossed[(crossed >= 0) & (crossed <= total - n)]] = False
     at = np.flatnonzero(whole)
     return at, _range_hashes(words.hash, at, at + n, _WORD_BASE)
+
+
+def runs(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``n`` words of each text, and where each text's begin.
+
+    A text of fewer words, but not none, has one run: all its words.
+    """
+    size = np.diff(words.first)
+    at, hashes = windows(words, n)
+    counts = np.maximum(size - n + 1, 0)
+    short = np.flatnonzero((size > 0) & (size < n))
+    if len(short):
+        begin = words.first[:-1][short]
+        whole = _range_hashes(words.hash, begin, begin + size[short], _WORD_BASE)
+        place = np.searchsorted(at, begin)
+        hashes = np.insert(hashes, place, whole)
+        counts[short] = 1
+    return hashes, np.concatenate([[0], np.cumsum(counts)])
