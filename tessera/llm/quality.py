@@ -100,19 +100,18 @@ def train_quality_model(
 ) -> AdditiveModel:
     """Learn from labelled documents what a well-written text looks like.
 
-    Uses at most ``max_rows`` documents, an even sample by a hash of the id,
-    out of those for which ``trainable`` (a condition on the columns of
+    Uses about ``max_rows`` documents at most, an even sample by a hash of the
+    id, out of those for which ``trainable`` (a condition on the columns of
     ``labels``) holds. Labels other than 0 and 1 and null ids are passed over;
     without labels every text will score 0.5.
     """
     known = labels.where(trainable if trainable is not None else F.lit(True)).where(F.col(label).isin(0, 1))
     known = known.select(F.col(id).alias("labelled"), F.col(label).cast("int").alias("label")).distinct()
     described = annotate(docs, [id], text, _describe, T.StructType([T.StructField("features", T.ArrayType(T.DoubleType()))]))
-    # the least hashes of ids are an even sample, however the table is stored
-    sample = (
-        described.join(known, F.col("row")[id] == F.col("labelled"))
-        .orderBy(F.xxhash64("labelled"), "label", "features").limit(max_rows).select("features", "label").toPandas()
-    )
+    parts = 1_000_000
+    chosen = known.where(F.pmod(F.xxhash64("labelled"), F.lit(parts)) < parts * max_rows // max(known.count(), max_rows))
+    sample = described.join(chosen, F.col("row")[id] == F.col("labelled")).select("labelled", "label", "features").toPandas()
+    sample = sample.sort_values(["labelled", "label"])  # rows arrive in any order; the model shouldn't depend on it
     features = np.stack(sample["features"]) if len(sample) else np.zeros((0, len(FEATURES)))
     return fit(features.astype(float), sample["label"].to_numpy(float))
 

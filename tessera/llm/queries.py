@@ -7,11 +7,15 @@ or match. Digests make large results comparable without storing texts twice.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.decontaminate import find_benchmark_passages, is_contaminated
 from tessera.llm.near_duplicates import near_duplicates
+from tessera.llm.personal_data import KINDS, personal_data
+from tessera.llm.pieces import decode_pieces, encode_pieces, read_model
 from tessera.llm.quality import THRESHOLD, quality_scores, train_quality_model
 from tessera.session import table_path
 
@@ -55,3 +59,36 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
     )
+
+
+def _spans(*kinds: str) -> Column:
+    return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+
+def _joined_spans(*kinds: str) -> Column:
+    """``kind:start:end`` of the spans of some kinds, joined by commas."""
+    return F.array_join(F.transform(_spans(*kinds), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where personal data stands in every document."""
+    docs = personal_data(_table(spark, data_dir, "documents"), ["doc_id"])
+    fixed = KINDS[:4]
+    counts = [F.size(_spans(kind)).cast("long").alias(f"n_{kind}") for kind in fixed]
+    return docs.select("row.doc_id", *counts, F.sha2(_joined_spans(*fixed), 256).alias("base_sha256"), _joined_spans(*KINDS).alias("spans"))
+
+
+def _tokenizer(name: str) -> str:
+    """A public tokenizer's file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as pieces, with its next best segmentations, decoded again for comparison."""
+    model = read_model(_tokenizer("piece_bpe_32k.model"))
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", F.xxhash64("text").alias("digest"))
+    encoded = encode_pieces(docs, model, ["doc_id", "digest"]).select("row.*", "ids", "score", "alternatives")
+    return decode_pieces(encoded, model, encoded.columns).select(
+        "row.doc_id", F.size("row.ids").cast("long").alias("n_pieces"), "row.ids", "row.score", "row.alternatives",
+        (F.xxhash64("text") == F.col("row.digest")).alias("round_trip"),
+    )
