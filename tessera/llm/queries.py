@@ -17,7 +17,9 @@ from tessera.llm.near_duplicates import near_duplicates
 from tessera.llm.personal_data import KINDS, personal_data
 from tessera.llm.pieces import decode_pieces, encode_pieces, read_model
 from tessera.llm.quality import THRESHOLD, quality_scores, train_quality_model
-from tessera.session import table_path
+from tessera.llm.sharding import shard_of, write_shuffled
+from tessera.llm.token_counts import token_counts
+from tessera.session import new_run_dir, table_path
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -92,3 +94,25 @@ def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
         "row.doc_id", F.size("row.ids").cast("long").alias("n_pieces"), "row.ids", "row.score", "row.alternatives",
         (F.xxhash64("text") == F.col("row.digest")).alias("round_trip"),
     )
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in random order in eight shards, and where a ninth would take them from."""
+    written = write_shuffled(_table(spark, data_dir, "documents"), new_run_dir(spark, "shards"), 8)
+    text = F.coalesce("row.text", F.lit(""))
+    return written.select(
+        "row.doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        shard_of(F.col("row.doc_id"), 9).alias("grown_shard"),
+    )
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length of every document in tokens of a byte-level vocabulary."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    counted = token_counts(docs, read_model(_tokenizer("byte_bpe_50k.json")), ["doc_id", "n_bytes"])
+    return counted.select("row.doc_id", "row.n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
