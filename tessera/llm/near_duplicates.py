@@ -4,21 +4,22 @@ Signatures come from min-max hashing: each permutation of the shingle hashes
 gives two values, the smallest and the largest. Documents that agree in a band
 of values meet in a bucket, and links are confirmed on the full shingle sets.
 
-A bucket isn't compared pair by pair. All its members are compared with its
-smallest set, the hub. If two members are similar and share nothing outside
-the hub, both are similar to the hub itself, which already joins them. What is
-left are pairs that share a shingle outside the hub; these meet in new, smaller
-buckets, one for each such shingle, until none is left. So a group of thousands
-of copies costs about one comparison for each copy, and no link is lost.
+Each bucket has a hub: the member that meets the most others in all bands. All
+that meet the same hub form its family, and each is compared with the hub. Most
+families are joined by that alone. Where members are left over, the family is
+cut into blocks of bounded size, and pairs of blocks are searched for further
+links as matrix products. A task holds two blocks, whatever the family's size,
+and returns just enough links to join what belongs together.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +31,8 @@ SHINGLE_WORDS = 5
 PERCENT = 85  # of shared shingles among all shingles of two documents
 PERMUTATIONS = 84  # two signature values each
 BAND_VALUES = 6  # 28 bands: of pairs that are just similar enough, two in a million never meet
+BLOCK_SHINGLES = 100_000  # in one of the two blocks that a task compares
+COLUMNS = 4096  # shingles in one matrix product
 
 SIGNATURE = T.StructType([
     T.StructField("n_shingles", T.LongType()),
@@ -88,54 +91,105 @@ def _sets(shingle_words: int):
     return begin
 
 
-def _with_hub(buckets: DataFrame) -> DataFrame:
-    """Pairs (``hub``, ``member``) of buckets with several members; the hub is a bucket's smallest set.
+def families(bands: DataFrame) -> DataFrame:
+    """Pairs (``hub``, ``member``) of sets that meet in a bucket.
 
-    A bucket in which every member is marked as settled needs no comparison.
+    ``bands`` has the columns ``bucket`` and ``member``. The hub of a bucket is
+    the member that meets the most sets in all its buckets.
     """
-    hubs = buckets.groupBy("bucket").agg(
-        F.min(F.struct("size", "member")).alias("hub"), F.max(F.struct("size", "member")).alias("last"), F.min("settled").alias("settled")
-    ).where("hub != last AND NOT settled")
-    return (
-        buckets.join(hubs.select("bucket", F.col("hub.member").alias("hub")), "bucket")
-        .where("member != hub").select("hub", "member").distinct()
-    )
-
-
-def similar_sets(bands: DataFrame, sets_of, percent: int) -> DataFrame:
-    """Links between shingle sets that connect all sets with enough in common.
-
-    ``bands`` has ``bucket``, ``member`` and ``size``. ``sets_of`` takes the
-    pairs to compare and returns the table of their full ``shingles``.
+    crowds = bands.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    crowded = stored(bands.join(crowds, "bucket"), "copies")
+    met = crowded.groupBy("member").agg(F.sum("crowd").alias("met"))
+    hubs = crowded.join(met, "member").groupBy("bucket").agg(F.max(F.struct("met", "member"))["member"].alias("hub"))
+    return crowded.join(hubs, "bucket").where("hub != member").select("hub", "member").distinct()
+
+
+def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Positions of similar sets, linked no more often than it takes to join them."""
+    size = np.array([len(s) for s in sets])
+    flat, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), size)
+    order = np.argsort(flat, kind="stable")
+    flat, owner = flat[order], owner[order]
+    new = np.concatenate([[True], flat[1:] != flat[:-1]])
+    column = np.cumsum(new) - 1
+    shared_by = np.bincount(column)
+    column, owner = column[shared_by[column] > 1], owner[shared_by[column] > 1]
+    column = np.unique(column, return_inverse=True)[1]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(column.max()) + 1 if len(column) else 0, COLUMNS):
+        low, high = np.searchsorted(column, [start, start + COLUMNS])
+        part = np.zeros((len(sets), COLUMNS), np.float32)
+        part[owner[low:high], column[low:high] - start] = 1
+        shared += part @ part.T
+    linked = 100 * shared >= percent * (size[:, None] + size[None] - shared)
+    found, left = [], np.ones(len(sets), bool)
+    while left.any():
+        front = [int(np.argmax(left))]
+        left[front[0]] = False
+        while front:
+            at = front.pop()
+            for other in np.flatnonzero(linked[at] & left).tolist():
+                left[other] = False
+                found.append((at, other))
+                front.append(other)
+    return found
+
+
+def _links_in_blocks(members: DataFrame, percent: int) -> DataFrame:
+    """Links within families, searched block by block.
+
+    ``members`` has ``hub``, ``member``, ``shingles`` and ``size``. Sets whose
+    sizes differ too much can't be similar, so blocks are made within ranges of
+    size and meet only those of the same and the next range.
+    """
+    layer = F.floor(F.log("size") / math.log(101 / percent)).cast("int")
+    members = members.withColumn("layer", layer)
+    blocks = members.groupBy("hub", "layer").agg(F.ceil(F.sum(F.col("size") + 100) / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    above = blocks.select("hub", (F.col("layer") - 1).alias("layer"), F.col("blocks").alias("above"))
+    below = blocks.select("hub", (F.col("layer") + 1).alias("layer"), F.col("blocks").alias("below"))
+    counts = blocks.join(above, ["hub", "layer"], "left").join(below, ["hub", "layer"], "left").fillna(0)
+    own = F.pmod(F.xxhash64("member"), F.col("blocks")).cast("int")
+
+    def pairs(layer: Column, first: Column | None, second: Column | None, n: str) -> Column:
+        """One pair of blocks for each of the ``n`` blocks that the own block meets."""
+        numbers = F.when(F.col(n) > 0, F.sequence(F.lit(0), F.col(n) - 1)).otherwise(F.array().cast("array<int>"))
+        return F.transform(numbers, lambda k: F.struct(
+            layer.alias("layer"), (k if first is None else first).alias("first"), (k if second is None else second).alias("second"),
+        ))
+
+    same = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(
+        (2 * F.col("layer")).alias("layer"), F.least(k, own).alias("first"), F.greatest(k, own).alias("second"),
+    ))
+    meets = F.concat(same, pairs(2 * F.col("layer") + 1, own, None, "above"), pairs(2 * F.col("layer") - 1, None, own, "below"))
+    dealt = members.join(counts, ["hub", "layer"]).select("hub", F.explode(meets).alias("pair"), "member", "shingles")
+
+    def search(table: pa.Table) -> pa.Table:
+        member = table["member"].to_numpy()
+        shingles = table["shingles"].combine_chunks()
+        ends, values = shingles.offsets.to_numpy(), shingles.values.to_numpy()
+        found = spanning_links([values[i:j] for i, j in zip(ends[:-1], ends[1:])], percent)
+        a, b = np.array(found, np.int64).reshape(-1, 2).T
+        return pa.table({"hub": member[a], "member": member[b]})
+
+    return dealt.groupBy("hub", "pair").applyInArrow(search, "hub long, member long")
+
+
+def similar_sets(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that join all similar sets of the same family.
+
+    ``pairs`` has ``hub`` and ``member``, ``sets`` the ``shingles`` of each
+    ``shingle_set`` in ascending order.
     """
-    pairs = stored(_with_hub(bands.withColumn("settled", F.lit(False))), "copies")
-    sets = sets_of(pairs)
-    links = None
-    while True:
-        hub = sets.select(F.col("shingle_set").alias("hub"), F.col("shingles").alias("of_hub"))
-        member = sets.select(F.col("shingle_set").alias("member"), F.col("shingles").alias("of_member"))
-        size = F.size("of_member")
-        shared = size - F.size("outside")
-        compared = (
-            pairs.join(hub, "hub").join(member, "member")
-            .withColumn("outside", F.array_except("of_member", "of_hub"))
-            .select(
-                "hub", "member", size.alias("size"),
-                (100 * shared >= percent * (F.size("of_hub") + F.size("outside"))).alias("linked"),
-                # two similar sets share one of the first so many of these
-                F.slice("outside", 1, (size - F.ceil(size * percent / F.lit(100)) + 1).cast("int")).alias("outside"),
-            )
-        )
-        compared = stored(compared, "copies")
-        found = compared.where("linked").select("hub", "member")
-        links = found if links is None else links.union(found)
-        open_hubs = compared.groupBy("hub").agg(F.count("*").alias("members"), F.min("linked").alias("done")).where("members > 1 AND NOT done")
-        rest = compared.join(open_hubs.select("hub"), "hub", "left_semi").select(
-            F.explode("outside").alias("shingle"), "hub", "member", "size", F.col("linked").alias("settled")
-        )
-        pairs = stored(_with_hub(rest.select(F.struct("hub", "shingle").alias("bucket"), "member", "size", "settled")), "copies")
-        if pairs.isEmpty():
-            return links
+    hub = sets.select(F.col("shingle_set").alias("hub"), F.col("shingles").alias("of_hub"))
+    member = sets.select(F.col("shingle_set").alias("member"), "shingles")
+    shared = F.size(F.array_intersect("shingles", "of_hub"))
+    compared = stored(pairs.join(hub, "hub").join(member, "member").select(
+        "hub", "member", (100 * shared >= percent * (F.size("of_hub") + F.size("shingles") - shared)).alias("linked"),
+    ), "copies")
+    unsettled = compared.groupBy("hub").agg(F.count("*").alias("members"), F.min("linked").alias("settled")).where("members > 1 AND NOT settled")
+    rest = compared.join(unsettled.select("hub"), "hub", "left_semi").select("hub", "member")
+    blocks = _links_in_blocks(rest.join(member, "member").withColumn("size", F.size("shingles")), percent)
+    return compared.where("linked").select("hub", "member").union(blocks)
 
 
 def near_duplicates(
@@ -166,20 +220,19 @@ def near_duplicates(
     signed = stored(annotate(keyed, [*keep, "text key", "row id"], text, begin, SIGNATURE), "signatures")
     sets = signed.where("shingle_set IS NOT NULL").groupBy("shingle_set").agg(
         F.min("row.row id").alias("first_id"), F.min(F.col("row")["text key"]).alias("text_key"),
-        F.first("n_shingles").cast("int").alias("size"), F.first("bands").alias("bands"),
+        F.first("bands").alias("bands"),
     )
     sets = stored(sets, "signatures")
 
-    def full_sets(pairs: DataFrame) -> DataFrame:
-        """Shingles of the sets to be compared, each taken from one of its texts."""
-        wanted = pairs.select(F.explode(F.array("hub", "member")).alias("shingle_set")).distinct()
-        keys = sets.join(wanted, "shingle_set", "left_semi").select("text_key")
-        texts = docs.select(F.xxhash64(text).alias("text_key"), F.col(text).alias("text")).join(keys, "text_key", "left_semi")
-        found = annotate(texts.dropDuplicates(["text_key"]), ["text_key"], "text", _sets(shingle_words), SHINGLES)
-        return stored(found.select("shingle_set", "shingles"), "shingles")
+    pairs = stored(families(sets.select(F.explode("bands").alias("bucket"), F.col("shingle_set").alias("member"))), "copies")
+    # the full shingles of the sets to be compared, each from one of its texts
+    wanted = pairs.select(F.explode(F.array("hub", "member")).alias("shingle_set")).distinct()
+    keys = sets.join(wanted, "shingle_set", "left_semi").select("text_key")
+    texts = docs.select(F.xxhash64(text).alias("text_key"), F.col(text).alias("text")).join(keys, "text_key", "left_semi")
+    full = annotate(texts.dropDuplicates(["text_key"]), ["text_key"], "text", _sets(shingle_words), SHINGLES)
+    full = stored(full.select("shingle_set", "shingles"), "shingles")
 
-    bands = sets.select(F.explode("bands").alias("bucket"), F.col("shingle_set").alias("member"), "size")
-    groups = connected_components(similar_sets(bands, full_sets, percent))
+    groups = connected_components(similar_sets(pairs, full, percent))
     groups = sets.select("shingle_set", "first_id").join(groups.withColumnRenamed("node", "shingle_set"), "shingle_set", "left").select(
         "shingle_set", "first_id", F.coalesce("component", "shingle_set").alias("component")
     )
