@@ -12,8 +12,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.class_model import language_scores
 from tessera.llm.decontaminate import find_benchmark_passages, is_contaminated
 from tessera.llm.near_duplicates import near_duplicates
+from tessera.llm.neighbours import nearest_neighbours
+from tessera.llm.page_text import main_texts
 from tessera.llm.personal_data import KINDS, personal_data
 from tessera.llm.pieces import decode_pieces, encode_pieces, read_model
 from tessera.llm.quality import THRESHOLD, quality_scores, train_quality_model
@@ -116,3 +119,22 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
     counted = token_counts(docs, read_model(_tokenizer("byte_bpe_50k.json")), ["doc_id", "n_bytes"])
     return counted.select("row.doc_id", "row.n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    found = main_texts(_table(spark, data_dir, "pages"), ["page_id", "url"])
+    return found.select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document under a model of nine tenths of them."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", (_remainder(F.col("doc_id"), 10) == 0).alias("held_out"))
+    return language_scores(docs, docs.where("NOT held_out"), ["doc_id", "held_out"]).select(
+        "row.*", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
