@@ -244,3 +244,19 @@ def near_duplicates(
         "component",
         F.when(F.col("shingle_set").isNull(), F.col("row")["row id"]).otherwise(F.col("component_id")).alias("component_id"),
     )
+
+
+def keep_one_of_each_group(docs: DataFrame, id: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """The document with the smallest id of each group of near copies, unchanged.
+
+    Of repeated rows one stays. Documents without words all stay. A document
+    without an id stays only if none of its group has one.
+    """
+    has_words = F.coalesce(F.col(text).rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    keyed = docs.withColumn("row key", F.xxhash64(id, text))
+    grouped = near_duplicates(keyed.where(has_words), ["row key", id], id, text, **options)
+    first = F.min(F.struct(F.col("row")[id].isNull(), F.col("row")[id], F.col("row")["row key"].alias("row key")))
+    chosen = grouped.groupBy("component").agg(first["row key"].alias("row key")).select("row key")
+    # one shuffle by the key serves both steps
+    kept = keyed.where(has_words).join(chosen, "row key", "left_semi").dropDuplicates(["row key"])
+    return kept.select(*docs.columns).union(docs.where(~has_words))
