@@ -131,7 +131,7 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SW
             between[old] -= to
             between[:, old] -= back
             between[old, old] -= own
-            row, column = between.sum(1), between.sum(0)
+            row, column = between.sum(1) + back, between.sum(0) + to  # these follow or precede the word in any class
             # information gained by adding the word to each class; only that class's row and column change
             gain = (f(between + to) - f(between)).sum(1) + (f(between + back[:, None]) - f(between)).sum(0)
             same = np.diag(between)
