@@ -13,14 +13,13 @@ def decoded_href(href: Column) -> Column:
     return F.coalesce(F.try_url_decode(href), href)
 
 
-def link_target(href: Column) -> Column:
-    """The page an href points to, or NULL when it is not a relative article link.
+def link_target(text: Column) -> Column:
+    """The page a decoded href points to, or NULL when it is not a relative article link.
 
-    Kept hrefs start with '.', contain '/' and end with '.html' after decoding;
-    the target is the last path segment without the suffix, trimmed, and must
-    be non-empty and free of '~'.
+    Kept hrefs start with '.', contain '/' and end with '.html'; the target is
+    the last path segment without the suffix, trimmed, and must be non-empty
+    and free of '~'.
     """
-    text = decoded_href(href)
     segment = F.substring_index(text, "/", -1)
     name = F.trim(F.regexp_replace(segment, r"\.html\z", ""))
     keep = text.startswith(".") & text.contains("/") & text.endswith(ARTICLE_SUFFIX)
@@ -29,7 +28,7 @@ def link_target(href: Column) -> Column:
 
 def link_targets(hrefs: Column) -> Column:
     """Targets of every kept href, in document order with repeats."""
-    return F.filter(F.transform(hrefs, link_target), lambda t: t.isNotNull())
+    return F.filter(F.transform(F.transform(hrefs, decoded_href), link_target), lambda t: t.isNotNull())
 
 
 def outlink_set(targets: Column, page: Column) -> Column:

@@ -23,8 +23,6 @@ def xml_body_links(html: str, container_id: str = CONTAINER_ID, container_tag: s
     """
     wanted = container_id.lower()
     tag_name = container_tag.lower()
-    if wanted not in html.lower():
-        return []
     links: list[str] = []
     stack: list[bool] = []
     inside = 0
@@ -89,8 +87,6 @@ def html_body_links(html: str, container_id: str = CONTAINER_ID, container_tag:
     entities are accepted, stray end tags are ignored and a missing end tag
     runs to the end of the page.
     """
-    if container_id.lower() not in html.lower():
-        return []
     parser = _BodyLinks(container_id, container_tag)
     parser.feed(html)
     parser.close()

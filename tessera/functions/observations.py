@@ -10,9 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A reading is a plain decimal: optional sign, digits, optional fraction.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 # Observation days are written as exactly eight digits, yyyyMMdd.
-EIGHT_DIGIT_DATE = r"^[0-9]{8}$"
+EIGHT_DIGIT_DATE = r"\A[0-9]{8}\z"
 DATE_FORMAT = "yyyyMMdd"
 
 MICROS_PER_DAY = 86_400_000_000

@@ -24,7 +24,8 @@ class LinkGraph:
     edges: DataFrame
 
 
-def _degrees(names: DataFrame, edges: DataFrame) -> DataFrame:
+def with_degrees(names: DataFrame, edges: DataFrame) -> DataFrame:
+    """(page, out_degree) of every name, 0 for pages without links."""
     counts = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
     return names.join(counts, names["page"] == counts["src"], "left").select(
         names["page"], F.coalesce(F.col("out_degree"), F.lit(0)).cast("bigint").alias("out_degree")
@@ -40,14 +41,14 @@ def clean_graph(lists: DataFrame) -> LinkGraph:
     """
     names = lists.select("page")
     edges = to_edges(lists).join(names.withColumnRenamed("page", "dst"), "dst", "left_semi").select("src", "dst")
-    return LinkGraph(_degrees(names, edges), edges)
+    return LinkGraph(with_degrees(names, edges), edges)
 
 
 def graph_with_missing(lists: DataFrame) -> LinkGraph:
     """Graph that keeps every link: targets without a page become dangling vertices."""
     edges = to_edges(lists)
     names = complete_vertices(lists).select("page")
-    return LinkGraph(_degrees(names, edges), edges)
+    return LinkGraph(with_degrees(names, edges), edges)
 
 
 def complete_vertices(lists: DataFrame) -> DataFrame:

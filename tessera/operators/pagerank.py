@@ -25,6 +25,7 @@ dangling mass) reach the driver.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -35,7 +36,7 @@ from tessera.session import cut_lineage, shuffle_partitions
 
 TELEPORT = 0.15
 ITERATIONS = 10
-# bytes per (id, rank) row of the vector in Spark's row format, for the broadcast check
+# bytes per (id, rank) row of the vector in Spark's row format, names not counted, for the broadcast check
 VECTOR_ROW_BYTES = 32
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
@@ -113,11 +114,12 @@ class LinkTable:
             links = links.join(heavy, "src", "left_anti")
         self.links = links.repartition(parts, "src").sortWithinPartitions("src").persist(StorageLevel.MEMORY_AND_DISK)
 
-    def incoming(self, ranks: DataFrame, key: str, method: str = "auto", n: int | None = None,
+    def incoming(self, ranks: DataFrame, key: str, method: str = "auto", vector_bytes: int | None = None,
                  broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-        """(dst, incoming) for every target with at least one link in."""
+        """(dst, incoming) for every target with at least one link in. The
+        vector is copied to tasks only if ``vector_bytes`` is known and small."""
         vector = ranks.select(F.col(key).alias("src"), "rank")
-        small = n is not None and n * VECTOR_ROW_BYTES <= broadcast_limit
+        small = vector_bytes is not None and vector_bytes <= broadcast_limit
         if method in ("broadcast", "auto") and small:
             joined = self.links.join(F.broadcast(vector), "src")
         elif method == "shuffle":
@@ -164,8 +166,10 @@ class RankIteration:
             .sortWithinPartitions(key)
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        counts = self.vertices.agg(F.count(F.lit(1)), F.sum("out_degree")).first()
+        name_bytes = F.octet_length(key) if dict(vertices.dtypes)[key] == "string" else F.lit(0)
+        counts = self.vertices.agg(F.count(F.lit(1)), F.sum("out_degree"), F.sum(name_bytes)).first()
         self.n = n if n is not None else counts[0]
+        self.vector_bytes = counts[0] * VECTOR_ROW_BYTES + (counts[2] or 0)
         if links is None:
             links = weighted_links(edges, self.vertices, key)
         self.table = LinkTable(links, self.vertices, key, parts, counts[1] or 0)
@@ -178,7 +182,7 @@ class RankIteration:
 
     def step(self, ranks: DataFrame) -> DataFrame:
         dangling = dangling_scalar(ranks)
-        incoming = self.table.incoming(ranks, self.key, self.method, self.n, self.broadcast_limit)
+        incoming = self.table.incoming(ranks, self.key, self.method, self.vector_bytes, self.broadcast_limit)
         return cut_lineage(update(self.vertices, incoming, self.key, self.n, dangling, self.teleport))
 
     def run(self, iterations: int = ITERATIONS, ranks: DataFrame | None = None, first_round: int = 1,
@@ -217,17 +221,21 @@ def pagerank_to_fixed_point(vertices: DataFrame, edges: DataFrame, key: str = "p
     The update is a contraction by (1 - a) in the L1 norm, so after a round
     that changed the vector by d (L1), every rank is within
     d * (1 - a) / a of its fixed value, and every fixed rank is at least a/N.
-    Rounds run until that bound is below ``rel_tol`` times a/N.
+    Rounds run until that bound is below ``rel_tol`` times a/N. Two vectors of
+    ranks differ by 2 at most, so after ln(2N / (a * rel_tol)) / -ln(1 - a)
+    rounds the bound holds without being measured; on very large graphs, where
+    rounding hides such small changes, the rounds end there.
     """
     it = RankIteration(vertices, edges, key, teleport=teleport)
     ranks = it.start()
     bound = rel_tol * teleport / max(it.n, 1)
-    for _ in range(max_iterations):
+    enough = math.ceil(math.log(2 / bound) / -math.log(1.0 - teleport))
+    for done in range(1, max_iterations + 1):
         new = it.step(ranks)
         prev = ranks.select(F.col(key).alias("_k"), F.col("rank").alias("_prev"))
         change = new.join(prev, new[key] == prev["_k"]).agg(F.sum(F.abs(F.col("rank") - F.col("_prev")))).first()[0]
         ranks = new
-        if (change or 0.0) * (1.0 - teleport) / teleport <= bound:
+        if (change or 0.0) * (1.0 - teleport) / teleport <= bound or done >= enough:
             it.release()
             return ranks.select(key, "rank")
     it.release()
@@ -317,4 +325,6 @@ def convergence_profile(vertices: DataFrame, edges: DataFrame, key: str = "page"
         )
         rows = row if rows is None else rows.unionByName(row)
         ranks = new
-    return cut_lineage(rows)
+    profile = cut_lineage(rows)
+    it.release()
+    return profile

@@ -70,11 +70,11 @@ def yearly_means(obs: DataFrame) -> DataFrame:
     return _means(obs, ["station_id", "year"])
 
 
-def summarize(obs: DataFrame, keys: Sequence[str] = ("station_id",)) -> DataFrame:
+def summarize(obs: DataFrame, keys: Sequence[str] = ("station_id",), *more: Column) -> DataFrame:
     """Mergeable summary: sum and count of TMIN and TMAX per key.
 
     A sum over no values is 0 with count 0, so summaries of separate batches
-    add up column by column.
+    add up column by column. ``more`` are further aggregates of the same rows.
     """
     return (
         select_elements(obs)
@@ -84,11 +84,13 @@ def summarize(obs: DataFrame, keys: Sequence[str] = ("station_id",)) -> DataFram
             F.count(_of("TMIN")).alias("tmin_count"),
             F.coalesce(F.sum(_of("TMAX")), F.lit(0.0)).alias("tmax_sum"),
             F.count(_of("TMAX")).alias("tmax_count"),
+            *more,
         )
     )
 
 
-SUMMARY_COLUMNS = ["tmin_sum", "tmin_count", "tmax_sum", "tmax_count"]
+SUMMARY_TYPES = {"tmin_sum": "double", "tmin_count": "bigint", "tmax_sum": "double", "tmax_count": "bigint"}
+SUMMARY_COLUMNS = list(SUMMARY_TYPES)
 
 
 def merge_summaries(parts: Iterable[DataFrame], keys: Sequence[str] = ("station_id",)) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import classify as c
 from tessera.sources import reports
-from tessera.sources.points import read_labelled_points, read_unlabelled_points, unusable
+from tessera.sources.points import read_labelled_points, read_points, read_unlabelled_points, unusable
 from tessera.session import new_run_dir, table_path
 
 TRAIN, HOLDOUT, SCORE = "train_points", "holdout_points", "score_points"
@@ -29,15 +29,17 @@ def score_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_unlabelled_points(spark, table_path(data_dir, SCORE))
 
 
-def train_validate_job(spark: SparkSession, train_path: str, holdout_path: str, out_dir: str) -> DataFrame:
+def train_validate_job(spark: SparkSession, train_path: str, holdout_path: str, out_dir: str, fmt: str = "parquet") -> DataFrame:
     """Fit the ensemble, save it to ``out_dir/model``, and write its holdout
-    accuracy as a one-number text file. Unusable rows are counted in
-    ``out_dir/rejected``."""
-    raw_train = spark.read.parquet(train_path)
-    unusable(raw_train).groupBy("reason").count().write.parquet(f"{out_dir}/rejected")
-    ensemble = c.train_ensemble(read_labelled_points(spark, train_path))
+    accuracy as a one-number text file. Unusable rows of both inputs are
+    counted by reason in ``out_dir/rejected``. ``fmt`` is 'parquet' or 'csv'
+    (lines without a header, the label last)."""
+    inputs = ((TRAIN, train_path), (HOLDOUT, holdout_path))
+    rows = [read_points(spark, path, fmt).withColumn("input", F.lit(name)) for name, path in inputs]
+    unusable(rows[0].union(rows[1])).groupBy("input", "reason").count().write.parquet(f"{out_dir}/rejected")
+    ensemble = c.train_ensemble(read_labelled_points(spark, train_path, fmt))
     c.save_ensemble(ensemble, f"{out_dir}/model")
-    result = c.accuracy(c.predict(ensemble, read_labelled_points(spark, holdout_path)))
+    result = c.accuracy(c.predict(ensemble, read_labelled_points(spark, holdout_path, fmt)))
     result.write.parquet(f"{out_dir}/accuracy_table")
     result = spark.read.parquet(f"{out_dir}/accuracy_table")
     reports.write_ordered(result, F.col("accuracy_pct").cast("string"), "n", f"{out_dir}/accuracy")
@@ -58,11 +60,13 @@ def trained_model_dir(spark: SparkSession, data_dir: str) -> str:
     return f"{out}/model"
 
 
-def batch_predict_job(spark: SparkSession, model_dir: str, score_path: str, out_dir: str) -> DataFrame:
+def batch_predict_job(spark: SparkSession, model_dir: str, score_path: str, out_dir: str,
+                      fmt: str = "parquet", id_field: int | None = None) -> DataFrame:
     """Score rows with a saved ensemble (loaded, not retrained) and write one
-    0/1 per line, in point_id order."""
+    0/1 per line, in point_id order. For CSV lines, ``id_field`` numbers the
+    field that holds the row id."""
     ensemble = c.load_ensemble(model_dir)
-    scored = c.predict(ensemble, read_unlabelled_points(spark, score_path)).select("point_id", "prediction")
+    scored = c.predict(ensemble, read_unlabelled_points(spark, score_path, fmt, id_field=id_field)).select("point_id", "prediction")
     scored.write.parquet(f"{out_dir}/predictions_table")
     scored = spark.read.parquet(f"{out_dir}/predictions_table")
     # one 0/1 per line in point_id order, as ordered part files

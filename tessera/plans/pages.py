@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tessera.operators import graph as g
 from tessera.operators import links as lk
 from tessera.operators.pagerank import RankIteration, multiply, weighted_links
-from tessera.sources.graph_store import load_graph, load_matrix_snapshot, save_graph, save_matrix_snapshot
+from tessera.sources.graph_store import load_matrix_snapshot, save_matrix_snapshot, store_clean_graph
 from tessera.sources.page_dump import invalid_lines, read_page_dump, read_page_lines, split_records
 from tessera.session import new_run_dir, table_path
 
@@ -35,6 +35,12 @@ def stored_page_lists(spark: SparkSession, data_dir: str, out_dir: str, on_error
     return spark.read.parquet(f"{out_dir}/lists")
 
 
+def stored_clean_graph(spark: SparkSession, data_dir: str) -> g.LinkGraph:
+    """The clean graph with its vertices and links stored, for jobs that read them again and again."""
+    out = new_run_dir(spark, "graph")
+    return store_clean_graph(stored_page_lists(spark, data_dir, out), f"{out}/graph")
+
+
 def clean_graph(spark: SparkSession, data_dir: str) -> g.LinkGraph:
     """The clean graph, parsed once into a stored table."""
     lists = stored_page_lists(spark, data_dir, new_run_dir(spark, "graph"))
@@ -92,10 +98,11 @@ def dedupe_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged outlink sets per page name from the clean link list."""
-    recs = records(spark, data_dir)
-    vertices = recs.select("page").distinct()
-    edges = lk.clean_edges(lk.normalize_links(lk.extract_links(recs)))
-    return lk.build_adjacency(vertices, edges)
+    out = new_run_dir(spark, "build_adjacency")
+    lk.with_targets(lk.extract_links(records(spark, data_dir))).write.parquet(f"{out}/targets")
+    parsed = spark.read.parquet(f"{out}/targets")  # one row for each record, with or without links
+    links = parsed.select(F.col("page").alias("src"), F.explode("targets").alias("dst"))
+    return lk.build_adjacency(parsed.select("page").distinct(), lk.clean_edges(links))
 
 
 def to_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,8 +125,7 @@ def page_dump_to_graph_job(spark: SparkSession, dump_path: str, out_dir: str, on
     lk.dedupe_pages(lk.record_outlinks(lk.extract_links(recs, parser))).write.mode("errorifexists").parquet(
         f"{out_dir}/lists"
     )
-    save_graph(g.clean_graph(spark.read.parquet(f"{out_dir}/lists")), f"{out_dir}/graph")
-    return load_graph(spark, f"{out_dir}/graph")
+    return store_clean_graph(spark.read.parquet(f"{out_dir}/lists"), f"{out_dir}/graph")
 
 
 def page_dump_to_graph(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,9 +138,7 @@ def graph_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of exact counts describing the dump and its graph."""
     out = new_run_dir(spark, "graph_profile")
     lines = read_page_lines(spark, table_path(data_dir, PAGE_TABLE))
-    named = split_records(lines, "drop")
-    articles = lk.filter_pages(named)
-    hrefs = lk.extract_links(articles)
+    hrefs = lk.extract_links(lk.filter_pages(split_records(lines, "drop")))
     hrefs.write.parquet(f"{out}/hrefs")
     hrefs = spark.read.parquet(f"{out}/hrefs")
     lists = lk.dedupe_pages(lk.record_outlinks(hrefs))
@@ -145,10 +149,13 @@ def graph_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = lk.to_edges(lists)
     resolved = pairs.join(pages.withColumnRenamed("page", "dst"), "dst", "left_semi")
     inlinked = resolved.select(F.col("dst").alias("page")).distinct()
+    name = F.when(F.contains("line", F.lit(":")), F.trim(F.substring_index("line", ":", 1)))
+    of_lines = lines.agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(name.isNull()).alias("n_invalid"),
+        F.count_if((name == "") | name.contains("~")).alias("n_discarded"),
+    ).first().asDict()
     counts = {
-        "n_lines": lines.agg(F.count(F.lit(1))),
-        "n_invalid": invalid_lines(lines).agg(F.count(F.lit(1))),
-        "n_discarded": named.where((F.col("page") == "") | F.col("page").contains("~")).agg(F.count(F.lit(1))),
         "n_pages": pages.agg(F.count(F.lit(1))),
         "n_self_links": lk.normalize_links(hrefs).where(F.col("src") == F.col("dst")).agg(F.count(F.lit(1))),
         "n_unresolved": pairs.join(pages.withColumnRenamed("page", "dst"), "dst", "left_anti").agg(F.count(F.lit(1))),
@@ -156,7 +163,7 @@ def graph_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_dangling": graph.vertices.where(F.col("out_degree") == 0).agg(F.count(F.lit(1))),
         "n_no_inlink": pages.join(inlinked, "page", "left_anti").agg(F.count(F.lit(1))),
     }
-    return scalars_row(counts)
+    return scalars_row(counts).select(*(F.lit(n).cast("bigint").alias(c) for c, n in of_lines.items()), "*")
 
 
 def scalars_row(counts: dict[str, DataFrame]) -> DataFrame:
@@ -181,7 +188,7 @@ def out_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complete_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page names and link targets without a page, flagged."""
-    return g.complete_vertices(page_lists(spark, data_dir))
+    return g.complete_vertices(stored_page_lists(spark, data_dir, new_run_dir(spark, "complete_vertices")))
 
 
 class MatrixForm:
@@ -190,11 +197,12 @@ class MatrixForm:
     def __init__(self, spark: SparkSession, data_dir: str):
         out = new_run_dir(spark, "matrix")
         self.lists = stored_page_lists(spark, data_dir, out)
-        self.graph = g.clean_graph(self.lists)
+        self.graph = store_clean_graph(self.lists, f"{out}/graph")
         g.assign_ids(self.graph.vertices).write.parquet(f"{out}/dictionary")
         self.dictionary = spark.read.parquet(f"{out}/dictionary")
         self.degrees = g.id_vertices(self.graph, self.dictionary)
-        self.encoded = g.encode_edges(self.graph.edges, self.dictionary)
+        g.encode_edges(self.graph.edges, self.dictionary).write.parquet(f"{out}/encoded")
+        self.encoded = spark.read.parquet(f"{out}/encoded")
         self.matrix = g.transition_matrix(self.encoded, self.degrees)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.operators import graph as g
 from tessera.operators import pagerank as pr
 from tessera.operators.ordering import top_k
-from tessera.plans.pages import PAGE_TABLE, MatrixForm, clean_graph, page_dump_to_graph_job, stored_page_lists
+from tessera.plans.pages import PAGE_TABLE, MatrixForm, page_dump_to_graph_job, stored_clean_graph, stored_page_lists
 from tessera.sources import reports
 from tessera.sources.graph_store import load_matrix_snapshot, save_matrix_snapshot
 from tessera.sources.versioned import VersionedTable
@@ -19,7 +19,7 @@ TOP_K = 100
 
 def pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of the clean graph after 10 updates."""
-    graph = clean_graph(spark, data_dir)
+    graph = stored_clean_graph(spark, data_dir)
     return pr.pagerank(graph.vertices, graph.edges, "page")
 
 
@@ -52,7 +52,7 @@ def pagerank_matrix_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pagerank_fixed_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank run until every rank is within 1e-6 (relative) of the fixed point."""
-    graph = clean_graph(spark, data_dir)
+    graph = stored_clean_graph(spark, data_dir)
     return pr.pagerank_to_fixed_point(graph.vertices, graph.edges, "page")
 
 
@@ -167,5 +167,5 @@ def rank_pages_top_100_matrix_columns(spark: SparkSession, data_dir: str) -> Dat
 
 def pagerank_convergence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast the ranks settle: L1 change, rank sum and dangling mass per update."""
-    graph = clean_graph(spark, data_dir)
+    graph = stored_clean_graph(spark, data_dir)
     return pr.convergence_profile(graph.vertices, graph.edges, "page")

@@ -8,8 +8,7 @@ folder and return what they wrote.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.observations import utc_year
@@ -89,10 +88,9 @@ def station_year_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_station_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summaries of two delivery batches (before 2005 UTC and the rest), merged."""
-    obs = observations(spark, data_dir)
     early = F.unix_micros("ingested_at") < F.lit(BATCH_SPLIT_MICROS)
-    parts = [stations.summarize(obs.where(early)), stations.summarize(obs.where(~early))]
-    return stations.with_means(stations.merge_summaries(parts))
+    batches = stations.summarize(observations(spark, data_dir).withColumn("early", early), ["early", "station_id"])
+    return stations.with_means(stations.merge_summaries([batches]))
 
 
 def yearly_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,30 +108,41 @@ def sort_within_station(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.sort_within_station(observations(spark, data_dir))
 
 
+def station_readings_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TMIN/TMAX readings sorted by station and year over adjacent partitions,
+    so that a station with very many readings is spread over several tasks."""
+    return stations.sort_within_station(observations(spark, data_dir), layout="range")
+
+
 def top_stations_by_tmax(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 stations with the highest mean TMAX."""
     return stations.top_stations_by_tmax(observations(spark, data_dir), 100)
 
 
+def stored_report(result: DataFrame, line: Column, out_dir: str) -> DataFrame:
+    """Store a result once, as rows and as report lines, and return the stored rows."""
+    result.write.parquet(f"{out_dir}/rows")
+    rows = result.sparkSession.read.schema(result.schema).parquet(f"{out_dir}/rows")
+    reports.write_report(rows, line, f"{out_dir}/report")
+    return rows
+
+
 def station_tmax_mean_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean TMAX per station, written as '<station> <mean>' lines."""
     result = stations.tmax_means(observations(spark, data_dir))
-    reports.write_report(result, reports.mean_line(), new_run_dir(spark, "station_tmax_mean_report"))
-    return result
+    return stored_report(result, reports.mean_line(), new_run_dir(spark, "station_tmax_mean_report"))
 
 
 def station_min_max_means_report(spark: SparkSession, data_dir: str, on_error: str = "drop") -> DataFrame:
     """Mean TMIN and TMAX per station, written as tab-separated report lines."""
     result = stations.station_means(observations(spark, data_dir, on_error))
-    reports.write_report(result, reports.min_max_line(), new_run_dir(spark, "station_min_max_means_report"))
-    return result
+    return stored_report(result, reports.min_max_line(), new_run_dir(spark, "station_min_max_means_report"))
 
 
 def station_yearly_series_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-ordered series per station, written as report lines."""
     result = stations.station_series(observations(spark, data_dir))
-    reports.write_report(result, reports.series_line(), new_run_dir(spark, "station_yearly_series_report"))
-    return result
+    return stored_report(result, reports.series_line(), new_run_dir(spark, "station_yearly_series_report"))
 
 
 def station_yearly_means_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,11 +156,6 @@ def station_yearly_means_sorted(spark: SparkSession, data_dir: str) -> DataFrame
     return spark.read.parquet(out).select("position", "station_id", "year", "mean_tmin", "mean_tmax")
 
 
-def delivery_year_summaries(obs: DataFrame) -> DataFrame:
-    """Per-station summaries of each delivery year (UTC year of ingested_at)."""
-    return stations.summarize(obs.withColumn("batch", utc_year(F.col("ingested_at"))), ["batch", "station_id"])
-
-
 def apply_summary_batch(table: VersionedTable, batch: DataFrame, label: str) -> bool:
     """Merge one batch's per-station summary into the stored summary table.
 
@@ -168,22 +172,29 @@ def apply_summary_batch(table: VersionedTable, batch: DataFrame, label: str) ->
 
 
 def summary_upsert_job(spark: SparkSession, obs: DataFrame, table_dir: str) -> DataFrame:
-    """Keep a per-station summary table current, one delivery year at a time.
-
-    The readings are summarised once per (delivery year, station) into a
-    staging table; each year is then merged into the stored table in
-    ascending order. The list of years is one value per calendar year.
+    """Merge the readings delivered since the last run into a summary table.
+
+    Each run takes the readings with a later ``ingested_at`` than all that the
+    table holds, summarises them once per delivery year (UTC) and station, and
+    merges the years in ascending order. Each merge commits the last instant it
+    covers, so a run that was stopped goes on after the last merged year, and
+    late readings of an earlier year are taken when they arrive. Readings
+    without an instant belong to the first run.
     """
-    staged_path = f"{table_dir}/_staged"
-    try:
-        staged = spark.read.parquet(staged_path)
-    except AnalysisException:
-        delivery_year_summaries(obs).write.partitionBy("batch").parquet(staged_path)
-        staged = spark.read.parquet(staged_path)
     table = VersionedTable(spark, f"{table_dir}/summary")
-    years = sorted(r.batch for r in staged.select("batch").distinct().collect())
+    last = table.latest()
+    instant = F.unix_micros("ingested_at")
+    new = obs if last is None else obs.where(instant > int(last.label))
+    batches = new.withColumns({"batch": F.coalesce(utc_year(F.col("ingested_at")), F.lit(0)), "delivered": instant})
+    staged_path = new_run_dir(spark, "summary_batches")
+    covered = F.coalesce(F.max("delivered"), F.lit(0)).alias("covered")
+    stations.summarize(batches, ["batch", "station_id"], covered).write.partitionBy("batch").parquet(staged_path)
+    staged = spark.read.schema(
+        f"station_id string, {', '.join(f'{c} {t}' for c, t in stations.SUMMARY_TYPES.items())}, covered bigint, batch int"
+    ).parquet(staged_path)
+    years = staged.groupBy("batch").agg(F.max("covered").alias("covered")).orderBy("batch").collect()  # one row a year
     for year in years:
-        apply_summary_batch(table, staged.where(F.col("batch") == year).drop("batch"), f"{year:04d}")
+        apply_summary_batch(table, staged.where(F.col("batch") == year["batch"]).drop("batch", "covered"), str(year["covered"]))
     result = table.read()
     if result is None:
         return stations.summarize(obs.limit(0))

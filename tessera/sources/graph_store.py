@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators.graph import LinkGraph
+from tessera.operators.graph import LinkGraph, clean_graph, with_degrees
 
 VERTEX_SCHEMA = "page string, out_degree bigint"
 EDGE_SCHEMA = "src string, dst string"
@@ -19,6 +19,18 @@ def save_graph(graph: LinkGraph, path: str) -> None:
     graph.edges.select("src", "dst").write.mode("errorifexists").parquet(f"{path}/edges")
 
 
+def store_clean_graph(lists: DataFrame, path: str) -> LinkGraph:
+    """Store the clean graph of page lists and return it as stored.
+
+    The links are matched with the page names once; out-degrees are counted
+    from the stored links.
+    """
+    clean_graph(lists).edges.write.mode("errorifexists").parquet(f"{path}/edges")
+    edges = lists.sparkSession.read.schema(EDGE_SCHEMA).parquet(f"{path}/edges")
+    with_degrees(lists.select("page"), edges).write.mode("errorifexists").parquet(f"{path}/vertices")
+    return load_graph(lists.sparkSession, path)
+
+
 def load_graph(spark: SparkSession, path: str) -> LinkGraph:
     return LinkGraph(
         spark.read.schema(VERTEX_SCHEMA).parquet(f"{path}/vertices"),

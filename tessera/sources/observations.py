@@ -134,13 +134,19 @@ def triage_observations(raw: DataFrame, on_error: str = "drop") -> DataFrame:
     )
 
 
+TRIAGED_SCHEMA = (
+    "station_id string, obs_date date, year int, element string, value double, m_flag string, q_flag string, s_flag string, "
+    "obs_time string, ingested_at timestamp, " + ", ".join(f"raw_{c} string" for c in _CHECKED) + ", reason string, status string"
+)
+
+
 def write_triaged(raw: DataFrame, path: str, on_error: str = "drop") -> None:
     triage_observations(raw, on_error).write.mode("errorifexists").partitionBy("status").parquet(path)
 
 
 def load_triaged(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """(typed table, quarantine table) written by ``write_triaged``."""
-    table = spark.read.parquet(path)
+    table = spark.read.schema(TRIAGED_SCHEMA).parquet(path)
     typed = table.where(F.col("status") == "valid").select(*TYPED_COLUMNS)
     quarantine = table.where(F.col("status") == "quarantine").select(
         *[F.col(f"raw_{c}").alias(c) if c in _CHECKED else F.col(c) for c in QUARANTINE_COLUMNS]

@@ -3,8 +3,8 @@
 Rows are Parquet tables (point_id, features ARRAY<DOUBLE>[, label]) or
 headerless CSV lines whose last field is the label (or, for rows to score, a
 placeholder that is not parsed). A row is usable when it has exactly the
-expected number of features and none is NaN or missing; other rows are set
-aside with a reason.
+expected number of features, none is NaN or missing, and its label, where one
+is read, is 0 or 1; other rows are set aside with a reason.
 """
 
 from __future__ import annotations
@@ -23,12 +23,25 @@ def rejection_reason(features: Column, width: int = N_FEATURES) -> Column:
     )
 
 
+def _reason(df: DataFrame, width: int) -> Column:
+    reason = rejection_reason(F.col("features"), width)
+    if "label" not in df.columns:
+        return reason
+    known = F.coalesce(F.col("label").isin(0.0, 1.0), F.lit(False))
+    return F.coalesce(reason, F.when(~known, F.lit("label is not 0 or 1")))
+
+
 def usable(df: DataFrame, width: int = N_FEATURES) -> DataFrame:
-    return df.where(rejection_reason(F.col("features"), width).isNull())
+    return df.where(_reason(df, width).isNull())
 
 
 def unusable(df: DataFrame, width: int = N_FEATURES) -> DataFrame:
-    return df.withColumn("reason", rejection_reason(F.col("features"), width)).where(F.col("reason").isNotNull())
+    return df.withColumn("reason", _reason(df, width)).where(F.col("reason").isNotNull())
+
+
+def read_points(spark: SparkSession, path: str, fmt: str = "parquet", labelled: bool = True) -> DataFrame:
+    """Feature rows as they are stored, usable or not."""
+    return _read(spark, path, fmt, labelled)
 
 
 def read_labelled_points(spark: SparkSession, path: str, fmt: str = "parquet", width: int = N_FEATURES) -> DataFrame:
