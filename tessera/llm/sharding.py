@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BUCKET_BYTES = 64 << 20
+COPIED_BUCKETS = 1_000_000  # up to so many, where each bucket starts is copied to every task, 12 bytes each
 
 
 def shard_of(id: Column, shards: int, seed: int = 0) -> Column:
@@ -73,5 +74,7 @@ def write_shuffled(
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     sizes = written.groupBy("shard", "bucket").agg(F.count("*").alias("rows"))
     starts = sizes.select("bucket", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"))
+    if shards * buckets <= COPIED_BUCKETS:
+        starts = F.broadcast(starts)  # else Spark shuffles all documents before it knows how small this is
     return written.join(starts, "bucket").select("row", "shard", (F.col("start") + F.col("place")).alias("slot"))
 
