@@ -13,37 +13,32 @@ from pyspark.sql import types as T
 from tessera.llm.texts import annotate
 
 BATCH_BYTES = 1 << 18
-LONG_TEXT = 1 << 16  # characters; longer texts are encoded in parts
+KNOWN_PARTS = 400_000
 
-# Byte-level BPE starts a new word at a blank between two letters or digits, whatever stands around them.
-_BOUNDARY = re.compile(r"(?<=\w) (?=\w)")
+# Byte-level BPE starts a new word at a single blank between other characters, whatever stands around them.
+_BOUNDARY = re.compile(r"(?<=\S)(?= \S)")
 
 
-def safe_parts(text: str, limit: int = LONG_TEXT) -> list[str]:
-    """Cut a text where a word begins anyway, so that its parts have as many tokens as the whole.
+def count_tokens(texts: list[str | None], tokenizer, known: dict[str, int], batch_bytes: int = BATCH_BYTES) -> np.ndarray:
+    """Token counts of texts.
 
-    A stretch without such a place stays in one part, however long it is.
+    Texts are cut where a word begins anyway, so their parts have as many
+    tokens as the whole. Parts that aren't ``known`` yet are encoded in batches
+    of about equal size. A stretch without a blank is one part, however long.
     """
-    parts, start = [], 0
-    while len(text) - start > limit and (cut := _BOUNDARY.search(text, start + limit)):
-        parts.append(text[start:cut.start()])
-        start = cut.start()
-    return [*parts, text[start:]]
-
-
-def count_tokens(texts: list[str], tokenizer, batch_bytes: int = BATCH_BYTES) -> np.ndarray:
-    """Token counts of texts, encoded in batches of about equal size."""
-    counts = np.zeros(len(texts), np.int64)
-    parts = [(part, k) for k, text in enumerate(texts) if text for part in safe_parts(text)]
+    parts = [_BOUNDARY.split(text) if text else [] for text in texts]
+    new = sorted({part for of in parts for part in of}.difference(known))
     i = 0
-    while i < len(parts):
+    while i < len(new):
         j, size = i, 0
-        while j < len(parts) and (size < batch_bytes or j == i):
-            size += len(parts[j][0])
+        while j < len(new) and (size < batch_bytes or j == i):
+            size += len(new[j])
             j += 1
-        lengths = map(len, tokenizer.encode_batch_fast([part for part, _ in parts[i:j]], add_special_tokens=False))
-        np.add.at(counts, [k for _, k in parts[i:j]], list(lengths))
+        known.update(zip(new[i:j], map(len, tokenizer.encode_batch_fast(new[i:j], add_special_tokens=False))))
         i = j
+    counts = np.array([sum(map(known.__getitem__, of)) for of in parts], np.int64)
+    if len(known) > KNOWN_PARTS:
+        known.clear()
     return counts
 
 
@@ -64,6 +59,7 @@ def token_counts(docs: DataFrame, tokenizer: bytes, keep: list[str], text: str =
         encoder = Tokenizer.from_buffer(shared.value)
         encoder.no_truncation()
         encoder.no_padding()
-        return lambda texts: [pa.array(count_tokens(texts.to_pylist(), encoder))]
+        known: dict[str, int] = {}
+        return lambda texts: [pa.array(count_tokens(texts.to_pylist(), encoder, known))]
 
     return annotate(docs, keep, text, begin, T.StructType([T.StructField("n_tokens", T.LongType())]))

@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 from tessera.llm.neighbours import SubstringIndex, nearest_neighbours
 from tessera.llm.pieces import read_model
 from tessera.llm.sharding import shard_of, write_shuffled
-from tessera.llm.token_counts import safe_parts, token_counts
+from tessera.llm.token_counts import count_tokens, token_counts
 from tests.llm.conftest import ODD_TEXTS
 
 
@@ -19,10 +19,7 @@ def test_token_counts_are_the_tokenizers(spark, odd_docs):
     want = [len(tokenizer.encode(t, add_special_tokens=False).ids) if t else 0 for t in texts]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     assert [r.n_tokens for r in token_counts(docs, read_model(file), ["doc_id"]).orderBy("row.doc_id").collect()] == want
-    for text, n in zip(texts, want):
-        parts = safe_parts(text or "", 7)
-        assert "".join(parts) == (text or "")
-        assert sum(len(tokenizer.encode(p, add_special_tokens=False).ids) for p in parts) == n
+    assert count_tokens(texts, tokenizer, {}, batch_bytes=20).tolist() == want
 
 
 def test_shards_hold_every_row_once_without_gaps(spark, odd_docs, scratch):
