@@ -58,8 +58,9 @@ def _open(tag: str, attributes: str, parent: int, containers: list[Container]) -
     for match in _ATTRIBUTE.finditer(attributes) if attributes else ():
         names += _NUMBERS.sub("#", (match[2] or match[3] or match[4] or "").lower()).split()
     above = containers[parent]
-    # "has-sidebar" tells of what is next to the text; so do most names of the body
-    telling = [name for name in names if tag != "body" and not name.startswith(("has-", "no-", "with-", "without-"))]
+    if tag == "body":
+        names = []  # they differ from page to page and tell of what is next to the text, as "has-sidebar" does
+    telling = [name for name in names if not name.startswith(("has-", "no-", "with-", "without-"))]
     words = {part for name in telling for part in _NAME_PARTS.findall(name)}
     page_header = tag == "header" and above.tag in ("", "body")  # others belong to an article
     other = above.other or tag in OTHER_TAGS or page_header or not OTHER_NAMES.isdisjoint(words)
