@@ -12,6 +12,7 @@ from __future__ import annotations
 import heapq
 import math
 import re
+from functools import lru_cache
 from itertools import chain
 from typing import NamedTuple
 
@@ -28,6 +29,7 @@ from tessera.llm.texts import annotate
 SEGMENTATIONS = 4
 CACHED_WORDS = 400_000
 CACHED_LENGTH = 48
+CACHED_OPTIONS = 20_000
 BLANK = "▁"  # stands for a blank in pieces
 UNRANKED = -1e8  # BPE models score pieces of blanks alone below this
 
@@ -61,11 +63,12 @@ def load_pieces(model: bytes) -> Pieces:
         ranks = {i: 2 - s if s > UNRANKED else len(scores) for i, s in scores.items()}
         total = sum(1 / rank for rank in ranks.values())
         scores = {i: -math.log(rank * total) for i, rank in ranks.items()}
-    edges = {processor.id_to_piece(i): (scores[i], (i,)) for i in usable}
+    # in units of 2 ** -20 sums are exact, so equally good ways through long runs of one character are seen as equal
+    edges = {processor.id_to_piece(i): (round(scores[i] * 2**20) / 2**20, (i,)) for i in usable}
     blanks_lead = not any(BLANK in piece.lstrip(BLANK) for piece in edges)
     alone = "".join(c for c in "\t\n\r" if not any(c in piece for piece in edges))
     words = re.compile(f"{BLANK}+[^{BLANK}{alone}]*|[^{BLANK}{alone}]+" + f"|[{alone}]" * bool(alone)) if blanks_lead else None
-    return Pieces(processor, edges, max(map(len, edges), default=1), min(scores.values(), default=0.0) - 10, words)
+    return Pieces(processor, edges, max(map(len, edges), default=1), min((score for score, _ in edges.values()), default=0.0) - 10, words)
 
 
 def _unknown_ids(character: str, processor: sentencepiece.SentencePieceProcessor) -> tuple[int, ...]:
@@ -106,8 +109,7 @@ def best_segmentations(word: str, pieces: Pieces, n: int) -> tuple[Found, ...]:
             continue
         for start, score, ids in into[at]:
             entered += 1
-            estimate = round(-(best[start] + score + behind), 9)
-            heapq.heappush(queue, (estimate, start, entered, score + behind, (ids, rest)))
+            heapq.heappush(queue, (-(best[start] + score + behind), start, entered, score + behind, (ids, rest)))
     return tuple(found)
 
 
@@ -160,6 +162,7 @@ class Encoder:
     def __init__(self, pieces: Pieces, n: int):
         self.pieces, self.n = pieces, n
         self.known = _Words(pieces)
+        self.options = lru_cache(CACHED_OPTIONS)(lambda word: best_segmentations(word, pieces, n))
 
     def encode(self, text: str) -> tuple[float, np.ndarray, list[dict]]:
         """Score and ids of the best segmentation, and how each next best one differs from it."""
@@ -172,7 +175,7 @@ class Encoder:
         loss = np.array(losses)
         # only words with the n - 1 smallest losses can differ in the n best texts
         least = np.sort(np.argsort(loss, kind="stable")[:self.n - 1] if len(loss) < 4 * self.n else np.argpartition(loss, self.n)[:self.n - 1])
-        options = {int(k): best_segmentations(words[k], self.pieces, self.n) for k in least if loss[k] < math.inf}
+        options = {int(k): self.options(words[k]) for k in least if loss[k] < math.inf}
         changes: list[tuple[float, tuple[tuple[int, int], ...]]] = [(0.0, ())]
         for k, option in options.items():
             changes = heapq.nsmallest(self.n, (
@@ -216,8 +219,7 @@ def encode_pieces(docs: DataFrame, model: bytes, keep: list[str], text: str = "t
     than ``n``. A null text has null ids, an empty one no ids.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    ids = pa.list_(pa.int32())
-    changes = pa.list_(pa.struct([("at", pa.int32()), ("length", pa.int32()), ("ids", ids)]))
+    changes = pa.list_(pa.struct([("at", pa.int32()), ("length", pa.int32()), ("ids", pa.list_(pa.int32()))]))
     alternatives = pa.list_(pa.struct([("score", pa.float64()), ("changes", changes)]))
 
     def begin():
@@ -225,13 +227,21 @@ def encode_pieces(docs: DataFrame, model: bytes, keep: list[str], text: str = "t
 
         def compute(texts: pa.Array) -> list[pa.Array]:
             scores, best, others = zip(*((None, None, None) if t is None else encoder.encode(t) for t in texts.to_pylist()))
-            return [pa.array(best, ids), pa.array(scores, pa.float64()), pa.array(others, alternatives)]
+            flat = np.concatenate([b for b in best if b is not None] or [np.zeros(0, np.int32)])
+            lists = pa.ListArray.from_arrays(pa.array(_offsets(best), pa.int32()), pa.array(flat))
+            return [lists, pa.array(scores, pa.float64()), pa.array(others, alternatives)]
 
         return compute
 
     return annotate(docs, keep, text, begin, ENCODED)
 
 
+def _offsets(lists: list[np.ndarray | None]) -> list[int | None]:
+    """Where each list begins in all values joined; null for a null list."""
+    ends = np.cumsum([0 if one is None else len(one) for one in lists]).tolist()
+    return [*(None if one is None else end - len(one) for one, end in zip(lists, ends)), ends[-1] if ends else 0]
+
+
 _encoders: dict[tuple[int, int], Encoder] = {}
 
 
@@ -256,9 +266,10 @@ def decode_pieces(encoded: DataFrame, model: bytes, keep: list[str], ids: str =
     def decode(batches):
         processor = sentencepiece.SentencePieceProcessor(model_proto=shared.value)
         for batch in batches:
-            for i in range(0, batch.num_rows, 500):
-                row, part = batch.slice(i, 500).columns
-                texts = [None if one is None else processor.decode(one) for one in part.to_pylist()]
+            for k in range(0, batch.num_rows, 500):
+                row, part = batch.slice(k, 500).columns
+                starts, values, null = part.offsets.to_numpy(), part.values.to_numpy(), part.is_null().to_pylist()
+                texts = [None if n else processor.decode(values[i:j].tolist()) for n, i, j in zip(null, starts[:-1], starts[1:])]
                 yield pa.RecordBatch.from_arrays([row, pa.array(texts, pa.string())], ["row", "text"])
 
     packed = encoded.select(F.struct(*(F.col(f"`{name}`") for name in keep)).alias("row"), F.col(ids))
