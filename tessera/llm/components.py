@@ -41,10 +41,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     the links, so no component is ever gathered in one task.
     """
     a, b = links.columns
-    now = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct()
+    now = stored(links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct(), "components")
     before = None
     while True:
-        now = stored(_small_star(_large_star(now)), "components")
+        # each step reads its links more than once
+        now = stored(_small_star(stored(_large_star(now), "components")), "components")
         state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         if state == before:
             return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
