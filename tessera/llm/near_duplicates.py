@@ -33,6 +33,7 @@ PERMUTATIONS = 84  # two signature values each
 BAND_VALUES = 6  # 28 bands: of pairs that are just similar enough, two in a million never meet
 BLOCK_SHINGLES = 100_000  # in one of the two blocks that a task compares
 COLUMNS = 4096  # shingles in one matrix product
+COPIED_KEYS = 2_000_000  # up to so many text keys, of 8 bytes, are copied to every task
 
 SIGNATURE = T.StructType([
     T.StructField("n_shingles", T.LongType()),
@@ -227,7 +228,9 @@ def near_duplicates(
     pairs = stored(families(sets.select(F.explode("bands").alias("bucket"), F.col("shingle_set").alias("member"))), "copies")
     # the full shingles of the sets to be compared, each from one of its texts
     wanted = pairs.select(F.explode(F.array("hub", "member")).alias("shingle_set")).distinct()
-    keys = sets.join(wanted, "shingle_set", "left_semi").select("text_key")
+    keys = stored(sets.join(wanted, "shingle_set", "left_semi").select("text_key"), "copies")
+    if keys.count() <= COPIED_KEYS:
+        keys = F.broadcast(keys)  # else all texts are shuffled to find these
     texts = docs.select(F.xxhash64(text).alias("text_key"), F.col(text).alias("text")).join(keys, "text_key", "left_semi")
     full = annotate(texts.dropDuplicates(["text_key"]), ["text_key"], "text", _sets(shingle_words), SHINGLES)
     full = stored(full.select("shingle_set", "shingles"), "shingles")
