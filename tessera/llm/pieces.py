@@ -174,7 +174,7 @@ class Encoder:
         score = math.fsum(scores)
         loss = np.array(losses)
         # only words with the n - 1 smallest losses can differ in the n best texts
-        least = np.sort(np.argsort(loss, kind="stable")[:self.n - 1] if len(loss) < 4 * self.n else np.argpartition(loss, self.n)[:self.n - 1])
+        least = np.sort(np.argsort(loss, kind="stable")[:self.n - 1] if len(loss) < 4 * self.n else np.argpartition(loss, self.n - 2)[:self.n - 1])
         options = {int(k): self.options(words[k]) for k in least if loss[k] < math.inf}
         changes: list[tuple[float, tuple[tuple[int, int], ...]]] = [(0.0, ())]
         for k, option in options.items():

@@ -1,6 +1,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 
 from tessera.llm.pieces import Encoder, best_segmentations, decode_pieces, encode_pieces, load_pieces, read_model, with_changes
@@ -35,6 +36,26 @@ def test_best_segmentations_are_the_best_of_all(model):
         assert all(pieces.processor.decode(with_changes(ids.tolist(), o["changes"])) == text for o in others)
 
 
+def test_best_of_long_texts_are_the_best_of_all(model, monkeypatch):
+    pieces, rng = load_pieces(model), random.Random(3)
+    partition = np.argpartition
+
+    def unordered(values, kth):
+        """Some processors leave the values below ``kth`` in order, which isn't promised."""
+        at = partition(values, kth)
+        return np.concatenate([at[:kth][::-1], at[kth:]])
+
+    monkeypatch.setattr(np, "argpartition", unordered)
+    encoder = Encoder(pieces, 4)
+    for _ in range(200):
+        text = " ".join("".join(rng.choices("thesaion", k=rng.randint(2, 7))) for _ in range(rng.randint(17, 40)))
+        want = [0.0]
+        for word in pieces.words.findall(pieces.processor.normalize(text)):
+            want = sorted((a + b for a in want for b in all_scores(word, pieces)), reverse=True)[:4]
+        score, _, others = encoder.encode(text)
+        assert [score, *(o["score"] for o in others)] == pytest.approx(want, abs=1e-6, rel=0)
+
+
 def test_documents_survive_encoding(spark, odd_docs, model):
     encoded = encode_pieces(odd_docs, model, odd_docs.columns).select("row.text", "ids")
     decoded = decode_pieces(encoded.withColumnRenamed("text", "before"), model, ["before"]).collect()
