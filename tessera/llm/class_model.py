@@ -1,14 +1,17 @@
 """Score texts with a class-based bigram model.
 
-Exchange clustering puts frequent words into classes so that the class of a word
-says most about the class of the next. A text's probability is the product, over
-its words, of the probability of the word's class after the class before it, and
-of the word within its class. Other words are classed by how frequent they are;
-after such a word, the last clustered one still says what comes next.
-
-Word counts cover the whole training corpus. Only frequent words, up to a fixed
-number, are copied to every task; counts of the others are joined to the texts
-they occur in.
+Exchange clustering puts words into classes so that the class of a word says most
+about the class of the next. A text's probability is the product, over its words,
+of the probability of the word's class after the class before it, and of the word
+within its class.
+
+The most frequent words are exchanged one by one, which gives the classes their
+first shape. Then all words of the training texts are dealt to the classes in
+parallel: each sweep counts the classes next to every word and moves the word
+where these are most likely.
+
+Frequent words, up to a fixed number, are copied to every task; counts and
+classes of the others are joined to the places where they occur.
 """
 
 from __future__ import annotations
@@ -26,24 +29,31 @@ from tessera.llm.texts import annotate, ragged, slices
 from tessera.llm.words import split_words
 
 HEAD_WORDS = 1_000_000  # frequent words copied to every task, 20 bytes each
-CLUSTERED_WORDS = 1000
+FIRST_WORDS = 1000  # exchanged one by one
 CLASSES = 40
 SWEEPS = 6
+PARALLEL_SWEEPS = 3  # over all words
 ADDED = 0.1  # to every count
 FLUSH_WORDS = 4_000_000
 END = 0  # the token after the last word
+END_CLASS, NO_CLASS, WIDTH = CLASSES, CLASSES + 1, CLASSES + 2  # unknown words have no class
 
 
-class ClassModel(NamedTuple):
-    """Frequent words in order of their hashes, and the tables to score with (log10)."""
+class Head(NamedTuple):
+    """Frequent words in order of their hashes, numbered by how frequent they are. The end has the number after the last."""
 
     words: np.ndarray
-    counts: np.ndarray
-    symbols: np.ndarray  # class number of each word
-    within: np.ndarray  # log-probability of each word in its class
-    after: np.ndarray  # of a class (column) after a clustered class (row); the last row is a text's start
-    end_class: int
-    rare_class: int
+    numbers: np.ndarray
+    counts: np.ndarray  # by number, with the end
+
+
+class ClassModel(NamedTuple):
+    """Frequent words with their classes, and the tables to score with (log10)."""
+
+    head: Head
+    of: np.ndarray  # class of each number
+    after: np.ndarray  # probability of a class (column) after another (row)
+    class_logs: np.ndarray  # occurrences of all words of a class
 
 
 def _counted(batches):
@@ -68,44 +78,149 @@ def _counted(batches):
         yield flush()
 
 
-def last_clustered(symbols: np.ndarray, first: np.ndarray, clustered: int) -> np.ndarray:
-    """For each token, the symbol of the last clustered token before it in its text, or ``clustered`` for none.
-
-    ``symbols`` has all tokens, texts one after the other; text i begins at ``first[i]``.
-    """
-    place = np.where(symbols < clustered, np.arange(1, len(symbols) + 1), 0)
-    before = np.maximum.accumulate(np.concatenate([[0], place[:-1]]))
-    start = np.repeat(first[:-1], np.diff(first))
-    return np.where(before > start, symbols[before - 1], clustered)
+def _tokens(texts: pa.Array, head: Head):
+    """Words of the texts, and all tokens with an end after each text: numbers of frequent words, hashes of others."""
+    split = split_words(texts)
+    number = split.hash.view(np.int64)
+    if len(head.words):
+        at = np.minimum(np.searchsorted(head.words, split.hash), len(head.words) - 1)
+        number = np.where(head.words[at] == split.hash, head.numbers[at], number)
+    return split, np.insert(number, split.first[1:], len(head.words))
 
 
-def _tokens(texts: pa.Array, words: np.ndarray, symbols: np.ndarray, end: int, rare: int):
-    """Words of the texts, the place of each in ``words`` (or -1), all tokens' symbols with ends, and where texts begin."""
-    split = split_words(texts)
-    at = np.minimum(np.searchsorted(words, split.hash), max(len(words) - 1, 0))
-    at = np.where(words[at] == split.hash, at, -1) if len(words) else np.full(len(split.hash), -1)
-    known = np.where(at >= 0, symbols[at], rare) if len(words) else np.full(len(at), rare)
-    tokens = np.insert(known, split.first[1:], end)
-    return split, at, tokens, split.first + np.arange(len(split.first))
+def _before(tokens: np.ndarray, end: int) -> np.ndarray:
+    """The token before each; texts begin after an end."""
+    return np.concatenate([[end], tokens[:-1]])[:len(tokens)]
 
 
-def _pair_counter(shared):
-    """Counts, in a partition, of every symbol after every clustered word."""
+def _pairs(shared):
+    """Counts, in parts of a partition, of every token after every other."""
 
     def count(batches):
-        words, symbols, clustered, end, rare = shared.value
-        width = rare + 1
-        total = np.zeros((clustered + 1) * width, np.int64)
+        head = shared.value
+        end = len(head.words)
+        parts, size = [], 0
+
+        def flush():
+            before, word = np.concatenate(parts, 1)
+            held = (before >= 0) & (before <= end) & (word >= 0) & (word <= end)
+            pair, n = np.unique(before[held] * (end + 1) + word[held], return_counts=True)
+            columns = [pair // (end + 1), before[~held]], [pair % (end + 1), word[~held]], [n, np.ones((~held).sum(), np.int64)]
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], ["before", "word", "count"])
+
         for batch in batches:
             for i, j in slices(batch, batch.column(0)):
-                _, _, tokens, first = _tokens(batch.column(0).slice(i, j - i), words, symbols, end, rare)
-                total += np.bincount(last_clustered(tokens, first, clustered) * width + tokens, minlength=len(total))
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["pair", "count"])
+                tokens = _tokens(batch.column(0).slice(i, j - i), head)[1]
+                parts.append(np.stack([_before(tokens, end), tokens]))
+                size += len(tokens)
+                if size > FLUSH_WORDS:
+                    yield flush()
+                    parts, size = [], 0
+        if size:
+            yield flush()
 
     return count
 
 
+def _joined(pairs: DataFrame, others: DataFrame, end: int) -> DataFrame:
+    """Add ``before_class``, ``word_class`` and ``word_count`` of words that aren't copied to tasks; null for the rest."""
+    for name in ("before", "word"):
+        # frequent words find nothing; a key of their own for each pair spreads them over the tasks
+        key = F.when(F.col(name).between(0, end), F.xxhash64("before", "word")).otherwise(F.col(name))
+        looked_up = ~F.col(name).between(0, end) & F.col("found").isNotNull()
+        found = others.select(F.col("word").alias("found"), F.col("class").alias("found_class"), F.col("count").alias("found_count"))
+        pairs = pairs.join(found, key == F.col("found"), "left").withColumn(f"{name}_class", F.when(looked_up, F.col("found_class")))
+        if name == "word":
+            pairs = pairs.withColumn("word_count", F.when(looked_up, F.col("found_count")))
+        pairs = pairs.drop("found", "found_class", "found_count")
+    return pairs
+
+
+def _classed(pairs: DataFrame, others: DataFrame | None, end: int) -> DataFrame:
+    """Pairs with the classes of words that aren't copied to tasks."""
+    columns = ["before", "word", "count", "before_class", "word_class"]
+    if others is None:
+        return pairs.withColumns({name: F.lit(None).cast("int") for name in columns[3:]})
+    held = F.col("before").between(0, end) & F.col("word").between(0, end)
+    return _classed(pairs.where(held), None, end).union(_joined(pairs.where(~held), others, end).select(columns))
+
+
+def _with_classes(batches, of: np.ndarray):
+    """Large parts of a partition: both tokens of each pair, their count and their classes."""
+
+    def joined(parts):
+        table = pa.Table.from_batches(parts)
+        before, word, n = (table[k].to_numpy() for k in range(3))
+        classes = []
+        for token, found in ((before, table[3]), (word, table[4])):
+            held = (token >= 0) & (token < len(of))
+            classes.append(np.where(held, of[np.where(held, token, 0)], found.fill_null(NO_CLASS).to_numpy()).astype(np.int64))
+        return before, word, n, *classes
+
+    parts, size = [], 0
+    for batch in batches:
+        parts.append(batch)
+        size += batch.num_rows
+        if size > FLUSH_WORDS:
+            yield joined(parts)
+            parts, size = [], 0
+    if size:
+        yield joined(parts)
+
+
+def _class_table(classed: DataFrame, shared) -> np.ndarray:
+    """How often each class (column) comes after each other (row)."""
+
+    def count(batches):
+        total = np.zeros(WIDTH * WIDTH)
+        for _, _, n, before, word in _with_classes(batches, shared.value):
+            total += np.bincount(before * WIDTH + word, n, WIDTH * WIDTH)
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found].astype(np.int64))], ["pair", "count"])
+
+    found = classed.mapInArrow(count, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count")).toArrow()
+    table = np.zeros(WIDTH * WIDTH)
+    table[found["pair"].to_numpy()] = found["count"].to_numpy()
+    return table.reshape(WIDTH, WIDTH)
+
+
+def _neighbours(shared):
+    """For each word in a part of a partition, how often each class comes before and after it, as count * 2 * WIDTH + place."""
+
+    def gather(batches):
+        for before, word, n, before_class, word_class in _with_classes(batches, shared.value):
+            words, at = np.unique(np.concatenate([word, before]), return_inverse=True)
+            key, at = np.unique(at * (2 * WIDTH) + np.concatenate([before_class, WIDTH + word_class]), return_inverse=True)
+            times = np.bincount(at, np.concatenate([n, n])).astype(np.int64)
+            seen = ragged(pa.array(times * (2 * WIDTH) + key % (2 * WIDTH)), np.bincount(key // (2 * WIDTH), minlength=len(words)))
+            for i in range(0, len(words), 10_000):
+                yield pa.RecordBatch.from_arrays([pa.array(words[i:i + 10_000]), seen.slice(i, 10_000)], ["word", "seen"])
+
+    return gather
+
+
+def likeliest_classes(seen: np.ndarray, first: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The class of each word in which the classes next to it are most likely.
+
+    Word i has ``seen[first[i]:first[i + 1]]``, as ``_neighbours`` gives them.
+    """
+    own = table[:, :CLASSES] + ADDED, table[:CLASSES].T + ADDED
+    logs = np.concatenate([np.log(part / part.sum(0)) for part in own])
+    return np.add.reduceat(logs[seen % (2 * WIDTH)] * (seen // (2 * WIDTH))[:, None], first[:-1]).argmax(1)
+
+
+def _dealt(table: np.ndarray):
+    def deal(batches):
+        for batch in batches:
+            seen = batch.column(1)
+            first = seen.offsets.to_numpy()
+            if batch.num_rows:
+                classes = likeliest_classes(seen.values.to_numpy()[first[0]:first[-1]], first - first[0], table)
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(classes.astype(np.int32))], ["word", "class"])
+
+    return deal
+
+
 def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) -> np.ndarray:
     """Class of each word, from the counts of one word (row) before another (column).
 
@@ -152,8 +267,8 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SW
 
 
 def _train(texts: DataFrame, counts: DataFrame) -> tuple[ClassModel, int, int, DataFrame]:
-    """The model, the number of training tokens, of distinct ones, and the counts of words it doesn't hold."""
-    spark = texts.sparkSession
+    """The model, the number of training tokens, of distinct ones, and counts and classes of the words it doesn't hold."""
+    context = texts.sparkSession.sparkContext
     sizes = counts.groupBy(F.floor(F.log2("count")).cast("int").alias("power")).agg(F.count("*").alias("words"), F.sum("count").alias("tokens")).collect()
     power, held = 0, 0  # the head is all words with at least 2 ** power occurrences
     for row in sorted(sizes, key=lambda row: -row["power"]):
@@ -162,72 +277,92 @@ def _train(texts: DataFrame, counts: DataFrame) -> tuple[ClassModel, int, int, D
             power = row["power"] + 1
             break
     frequent = (F.col("count") >= 2 ** power) | (F.col("word") == END)
-    head = counts.where(frequent).toArrow()
-    hashes, n = head["word"].to_numpy().view(np.uint64), head["count"].to_numpy()
+    table = counts.where(frequent).toArrow()
+    hashes, n = table["word"].to_numpy().view(np.uint64), table["count"].to_numpy()
     order = np.argsort(hashes)
     ends = n[hashes == END].sum()
     order = order[hashes[order] != END]
     hashes, n = hashes[order], n[order]
-
-    top = np.lexsort((hashes, -n))[:CLUSTERED_WORDS]
-    bands = int(np.log2(n.max())) + 1 if len(n) else 0
-    clustered = len(top)
-    symbols = (clustered + np.log2(n).astype(np.int64)) if len(n) else np.zeros(0, np.int64)
-    symbols[top] = np.arange(clustered)
-    end, rare = clustered + bands, clustered + bands + 1
-    shared = spark.sparkContext.broadcast((hashes, symbols, clustered, end, rare))
-    pairs = texts.mapInArrow(_pair_counter(shared), "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count")).toArrow()
-    table = np.zeros((clustered + 1) * (rare + 1))
-    table[pairs["pair"].to_numpy()] = pairs["count"].to_numpy()
-    table = table.reshape(clustered + 1, rare + 1)
-
-    of = exchange_classes(table[:clustered, :clustered]) if clustered else np.zeros(0, np.int64)
-    classes = int(of.max()) + 1 if clustered else 0
-    to_class = np.concatenate([of, np.arange(classes, classes + bands + 2)])
-    after = np.zeros((classes + 1, classes + bands + 2))
-    np.add.at(after, (np.concatenate([of, [classes]])[:, None], to_class[None]), table)
-    after = np.log10((after + ADDED) / (after + ADDED).sum(1, keepdims=True))
-    symbols = to_class[symbols] if len(symbols) else symbols
-    in_class = np.bincount(symbols, n, len(to_class))
-    model = ClassModel(hashes, n, symbols, np.log10(n / in_class[symbols]), after, classes + bands, classes + bands + 1)
+    by_count = np.lexsort((hashes, -n))
+    numbers = np.empty(len(n), np.int64)
+    numbers[by_count] = np.arange(len(n))
+    head, end = Head(hashes, numbers, np.append(n[by_count], ends)), len(n)
+    others = counts.where(~frequent) if power else None
+
+    pairs = stored(texts.mapInArrow(_pairs(context.broadcast(head)), "before long, word long, count long"), "pairs")
+    first = min(end, FIRST_WORDS)
+    among = pairs.where((F.col("before").between(0, first - 1)) & F.col("word").between(0, first - 1))
+    among = among.groupBy("before", "word").agg(F.sum("count").alias("count")).toArrow()
+    start = np.zeros((first, first))
+    start[among["before"].to_numpy(), among["word"].to_numpy()] = among["count"].to_numpy()
+    of = np.full(end + 1, NO_CLASS, np.int32)
+    of[:first] = exchange_classes(start)
+    of[end] = END_CLASS
+
+    dealt = None  # classes of the other words
+    for _ in range(PARALLEL_SWEEPS):
+        shared = context.broadcast(of)
+        classed = _classed(pairs, dealt, end)
+        table = _class_table(classed, shared)
+        seen = classed.mapInArrow(_neighbours(shared), "word long, seen array<long>").groupBy("word").agg(F.flatten(F.collect_list("seen")).alias("seen"))
+        found = stored(seen.mapInArrow(_dealt(table), "word long, class int"), "classes")
+        held = found.where(F.col("word").between(0, end - 1)).toArrow()
+        of = of.copy()
+        of[held["word"].to_numpy()] = held["class"].to_numpy()
+        if others is not None:
+            dealt = stored(found.where(~F.col("word").between(0, end)).join(others, "word"), "classes")
+    table = _class_table(_classed(pairs, dealt, end), context.broadcast(of))
+    in_class = table.sum(0)
+    table[NO_CLASS] = in_class  # after an unknown word, classes are as frequent as anywhere
+    possible = (in_class > 0) | (np.arange(WIDTH) >= END_CLASS)
+    after = table + ADDED * possible
+    after = np.log10(np.where(possible, after / after.sum(1, keepdims=True), 1))
+    model = ClassModel(head, of, after, np.log10(np.maximum(in_class, 1)))
     total = sum(row["tokens"] for row in sizes)
-    return model, total, sum(row["words"] for row in sizes), counts.where(~frequent)
+    if dealt is None:
+        dealt = counts.limit(0).withColumn("class", F.lit(0))
+    return model, total, sum(row["words"] for row in sizes), dealt
 
 
+_OTHERS = [("before", T.LongType()), ("word", T.LongType()), ("times", T.LongType())]
 SCORED = T.StructType([
     T.StructField("n_tokens", T.LongType()), T.StructField("known", T.LongType()),
     T.StructField("counts", T.DoubleType()), T.StructField("model", T.DoubleType()),
-    T.StructField("others", T.ArrayType(T.StructType([T.StructField("word", T.LongType()), T.StructField("times", T.LongType())]))),
+    T.StructField("others", T.ArrayType(T.StructType([T.StructField(*field) for field in [*_OTHERS, ("before_held", T.IntegerType()), ("word_held", T.IntegerType())]]))),
 ])
 
 
 def _scorer(shared):
     def begin():
-        model, ends = shared.value
-        clustered = len(model.after) - 1
-        count_logs = np.log10(model.counts + ADDED)
-        end_log = np.log10(ends + ADDED)
+        model = shared.value
+        end = len(model.head.words)
+        count_logs = np.log10(model.head.counts + ADDED)
+        within = np.log10(np.maximum(model.head.counts, 1)) - model.class_logs[model.of]
+        within[end] = 0
 
         def compute(texts: pa.Array) -> list[pa.Array]:
-            words, at, tokens, first = _tokens(texts, model.words, model.symbols, model.end_class, model.rare_class)
-            held = at >= 0
-            owner = np.repeat(np.arange(len(texts)), np.diff(words.first))
-            n = len(texts)
-            moves = model.after[last_clustered(tokens, first, clustered), tokens]
-            inside = np.zeros(len(at))
-            logs = np.zeros(len(at))
-            if held.any():
-                inside[held], logs[held] = model.within[at[held]], count_logs[at[held]]
-            score = np.add.reduceat(moves, first[:-1]) + np.bincount(owner, inside, n) if n else np.zeros(0)
-            # words that aren't held, each with the times it occurs in the text
-            pairs = np.stack([owner[~held], words.hash[~held].view(np.int64)], 1)
+            words, tokens = _tokens(texts, model.head)
+            before = _before(tokens, end)
+            n, size = len(texts), np.diff(words.first) + 1
+            owner = np.repeat(np.arange(n), size)
+            held, held_before = (tokens >= 0) & (tokens <= end), (before >= 0) & (before <= end)
+            both = held & held_before
+            logs, score = np.zeros(len(tokens)), np.zeros(len(tokens))
+            logs[held], score[held] = count_logs[tokens[held]], within[tokens[held]]
+            score[both] += model.after[model.of[before[both]], model.of[tokens[both]]]
+            # pairs with a word that isn't held, each with the times it occurs in the text
+            pairs = np.stack([owner, before, tokens], 1)[~both]
             pairs, times = np.unique(pairs, axis=0, return_counts=True) if len(pairs) else (pairs, np.zeros(0, np.int64))
-            others = pa.StructArray.from_arrays([pa.array(pairs[:, 1]), pa.array(times)], ["word", "times"])
+            classes = [
+                pa.array(model.of[np.where(inside, side, 0)], pa.int32(), mask=~inside)
+                for side in pairs[:, 1:].T for inside in [(side >= 0) & (side <= end)]
+            ]
+            others = pa.StructArray.from_arrays([pa.array(pairs[:, 1]), pa.array(pairs[:, 2]), pa.array(times), *classes], SCORED["others"].dataType.elementType.names)
             return [
-                pa.array(np.diff(first)),
-                pa.array(np.bincount(owner, held, n).astype(np.int64) + int(ends > 0)),
-                pa.array(np.bincount(owner, logs, n) + end_log),
-                pa.array(score),
+                pa.array(size),
+                pa.array(np.bincount(owner, held & ((tokens != end) | (model.head.counts[end] > 0)), n).astype(np.int64)),
+                pa.array(np.bincount(owner, logs, n)),
+                pa.array(np.bincount(owner, score, n)),
                 ragged(others, np.bincount(pairs[:, 0], minlength=n)),
             ]
 
@@ -252,27 +387,29 @@ def language_scores(docs: DataFrame, training: DataFrame, keep: list[str], text:
     counts = texts.mapInArrow(_counted, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
     counts = stored(counts, "words")
     model, total, distinct, others = _train(texts, counts)
-    ends = total - int(model.counts.sum()) - (others.agg(F.sum("count")).first()[0] or 0)
-    rare = others.agg(F.count("*"), F.sum("count")).first()
     base = float(np.log10(total + ADDED * (distinct + 1)))
-    rare_base = float(np.log10((rare[1] or 0) + ADDED * (rare[0] + 1)))
 
-    shared = docs.sparkSession.sparkContext.broadcast((model, ends))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
     keyed = docs.withColumn("text key", F.xxhash64(text))
     scored = stored(annotate(keyed, [*keep, "text key"], text, _scorer(shared), SCORED), "scores")
     # equal texts have equal sums: look up the words of one of them
     missing = scored.where(F.size("others") > 0).groupBy(F.col("row")["text key"].alias("key")).agg(F.first("others").alias("others"))
-    missing = missing.select("key", F.inline("others")).join(others, "word", "left").groupBy("key").agg(
-        F.sum(F.col("times") * F.log10(F.coalesce("count", F.lit(0)) + F.lit(ADDED))).alias("logs"),
-        F.sum(F.when(F.col("count").isNotNull(), F.col("times")).otherwise(0)).alias("found"),
-        F.sum("times").alias("times"),
+    missing = _joined(missing.select("key", F.inline("others")), others, len(model.head.words))
+    before, word = (F.coalesce(f"{name}_held", f"{name}_class", F.lit(NO_CLASS)) for name in ("before", "word"))
+    move = F.element_at(F.lit(model.after.ravel().tolist()), before * WIDTH + word + 1)
+    inside = F.when(F.col("word_count").isNotNull(), F.log10("word_count") - F.element_at(F.lit(model.class_logs.tolist()), word + 1)).otherwise(0.0)
+    looked_up = F.col("word_held").isNull()
+    missing = missing.groupBy("key").agg(
+        F.sum(F.when(looked_up, F.col("times") * F.log10(F.coalesce("word_count", F.lit(0)) + F.lit(ADDED))).otherwise(0.0)).alias("logs"),
+        F.sum(F.when(F.col("word_count").isNotNull(), F.col("times")).otherwise(0)).alias("found"),
+        F.sum(F.col("times") * (move + inside)).alias("moves"),
     )
-    logs, found, times = (F.coalesce(name, F.lit(0)) for name in ("logs", "found", "times"))
+    logs, found, moves = (F.coalesce(name, F.lit(0)) for name in ("logs", "found", "moves"))
     return scored.join(missing, F.col("row")["text key"] == F.col("key"), "left").select(
         F.struct(*(F.col("row")[name].alias(name) for name in keep)).alias("row"),
         "n_tokens",
         (F.col("known") + found).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("counts") + logs - F.col("n_tokens") * base).alias("base_score"),
-        (F.col("model") + logs - times * rare_base).alias("score"),
+        (F.col("model") + moves).alias("score"),
     )

@@ -38,3 +38,21 @@ def test_scores_add_up(spark, odd_docs, monkeypatch, head):
 def test_without_training_texts(spark, odd_docs):
     rows = language_scores(odd_docs, odd_docs.limit(0), ["doc_id"]).collect()
     assert len(rows) == odd_docs.count() and all(r.n_known == 0 == r.train_tokens and r.score <= 0 for r in rows)
+
+
+def order_scores(spark, head, monkeypatch):
+    """Scores of three made-up texts after training on texts in which words of two kinds alternate."""
+    rng = np.random.default_rng(1)
+    word = lambda side: f"{side}{int(300 * rng.random() ** 3)}"
+    train = [" ".join(word("ab"[k % 2]) for k in range(40)) for _ in range(150)]
+    texts = ["a1 b2 a3 b4 a5 b6", "a1 a3 a5 b2 b4 b6", "a211 b222 a233 new"]
+    frame = lambda rows: spark.createDataFrame(list(enumerate(rows)), "doc_id int, text string")
+    monkeypatch.setattr(class_model, "FIRST_WORDS", 20)
+    monkeypatch.setattr(class_model, "HEAD_WORDS", head)
+    found = {r.row.doc_id: r.score for r in language_scores(frame(texts), frame(train), ["doc_id"]).collect()}
+    return [found[i] for i in range(len(texts))]
+
+
+def test_words_outside_the_first_exchange_are_classed_by_their_neighbours(spark, monkeypatch):
+    alternating, sorted_words, _ = order_scores(spark, 1000, monkeypatch)
+    assert alternating > sorted_words + 1
