@@ -39,6 +39,7 @@ OTHER_NAMES = {
 }
 WHOLE = {"article", "main"}  # what these hold belongs together
 MOST = 0.9
+NO_HEADING = 9  # below all levels
 
 
 class Container(NamedTuple):
@@ -50,7 +51,7 @@ class Container(NamedTuple):
 
 class Page(NamedTuple):
     containers: list[Container]
-    blocks: list[tuple[int, str, bool]]  # container, text, whether it is a heading
+    blocks: list[tuple[int, str, int]]  # container, text, level of a heading or 0
 
 
 def _open(tag: str, attributes: str, parent: int, containers: list[Container]) -> Container:
@@ -70,7 +71,7 @@ def _open(tag: str, attributes: str, parent: int, containers: list[Container]) -
 def read_page(source: str) -> Page:
     """Containers and text blocks of a page, in page order. Copes with tags that aren't closed."""
     containers, blocks = [Container("", "", -1, False)], []
-    at, done, heading, parts = 0, 0, False, []
+    at, done, heading, parts = 0, 0, 0, []
 
     def end_block() -> None:
         if parts and (text := " ".join(html.unescape("".join(parts)).split())):
@@ -87,7 +88,7 @@ def read_page(source: str) -> Page:
         if tag in INLINE:
             continue
         end_block()
-        heading = not closing and tag in ("h1", "h2")
+        heading = int(tag[1]) if not closing and tag in ("h1", "h2") else 0
         if tag not in CONTAINERS:
             continue
         if not closing:
@@ -110,21 +111,28 @@ def main_container(page: Page) -> tuple[int, int]:
     """The container that holds the page's text, and how much of it.
 
     Goes down from the root as long as one container holds most of the text
-    and no heading is left behind.
+    and no heading is left behind that stands above its own. For an article,
+    more than half of the text is enough.
     """
     size, headed = [0] * len(page.containers), set()
+    level = [NO_HEADING] * len(page.containers)  # of the highest heading inside
     for at, text, heading in page.blocks:
         if not page.containers[at].other:
             size[at] += len(text)
             if heading:
                 headed.add(at)
+                level[at] = min(level[at], heading)
     for at in range(len(size) - 1, 0, -1):
-        size[page.containers[at].parent] += size[at]
+        above = page.containers[at].parent
+        size[above] += size[at]
+        level[above] = min(level[above], level[at])
     best = 0
     while page.containers[best].tag not in WHOLE and best not in headed:
         inside = [k for k in range(best + 1, len(size)) if page.containers[k].parent == best and size[k]]
-        largest = max(inside, key=lambda k: (page.containers[k].tag in WHOLE, size[k]), default=None)
-        if largest is None or size[largest] < MOST * size[best] and page.containers[largest].tag not in WHOLE:
+        largest = max(inside, key=size.__getitem__, default=None)
+        if largest is None or level[largest] > level[best]:
+            break
+        if size[largest] < MOST * size[best] and (page.containers[largest].tag not in WHOLE or 2 * size[largest] <= size[best]):
             break
         best = largest
     return best, size[best]

@@ -12,6 +12,18 @@ def test_reads_one_page():
     assert text_at(read_page(PAGE), None) == TEXT
 
 
+def test_a_small_article_beside_the_story_is_not_the_text():
+    story = "A long story. " * 20
+    card = f'<body><div class="story"><header><h1>Title</h1></header><p>{story}</p><article class="card">Next</article></div>'
+    assert text_at(read_page(card), None) == f"Title\n{story.strip()}\nNext"
+    # the title stays with a text in a container of its own
+    apart = f'<body><div class="story"><header><h1>Title</h1></header><div class="text"><h2>Part</h2><p>{story}</p></div></div>'
+    assert text_at(read_page(apart), None) == f"Title\nPart\n{story.strip()}"
+    # an article with its own title is taken from among other boxes
+    boxes = f'<body><article><h1>Title</h1><p>{story}</p></article><div class="more"><h2>More</h2>{"<p>Other things.</p>" * 8}</div>'
+    assert text_at(read_page(boxes), None) == f"Title\n{story.strip()}"
+
+
 def test_pages_follow_their_host(spark):
     # on its own, the last page would go for the long box beside its short article
     beside = '<body><div class="post-99"><p>Short.</div><div class="box">' + "<p>Other things to read.</p>" * 9 + "</div>"
