@@ -56,3 +56,8 @@ def order_scores(spark, head, monkeypatch):
 def test_words_outside_the_first_exchange_are_classed_by_their_neighbours(spark, monkeypatch):
     alternating, sorted_words, _ = order_scores(spark, 1000, monkeypatch)
     assert alternating > sorted_words + 1
+
+
+@pytest.mark.parametrize("head", [150, 60])
+def test_scores_do_not_depend_on_where_words_are_looked_up(spark, monkeypatch, head):
+    assert order_scores(spark, head, monkeypatch) == pytest.approx(order_scores(spark, 1000, monkeypatch))
