@@ -34,8 +34,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return keep_one_of_each_group(docs)
+    """One document of each group of near copies, which share at least 80 % of their shingles."""
+    return keep_one_of_each_group(docs, percent=80, band_values=5)  # two in a million such pairs never meet
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
