@@ -20,6 +20,7 @@ from tessera.llm.page_text import main_texts
 from tessera.llm.personal_data import KINDS, personal_data
 from tessera.llm.pieces import decode_pieces, encode_pieces, read_model
 from tessera.llm.quality import THRESHOLD, quality_scores, train_quality_model
+from tessera.llm.ranked_search import ranked_search
 from tessera.llm.sharding import shard_of, write_shuffled
 from tessera.llm.token_counts import token_counts
 from tessera.session import new_run_dir, table_path
@@ -138,3 +139,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_scores(docs, docs.where("NOT held_out"), ["doc_id", "held_out"]).select(
         "row.*", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that answer each benchmark item best."""
+    return ranked_search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
