@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tessera.llm.class_model import language_scores
 from tessera.llm.decontaminate import find_benchmark_passages, is_contaminated
+from tessera.llm.merkle import build_manifest, folded, proof_digest, prove, record_digest
+from tessera.llm.metric_join import similar_documents
 from tessera.llm.near_duplicates import near_duplicates
 from tessera.llm.neighbours import nearest_neighbours
 from tessera.llm.page_text import main_texts
@@ -144,3 +146,24 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that answer each benchmark item best."""
     return ranked_search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A proof for every document, checked again after one in seven was altered."""
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    altered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    docs = _table(spark, data_dir, "documents").select(*columns, record_digest(*columns).alias("leaf"))
+    docs = docs.withColumn("n_chars", F.col("n_chars") + altered.cast("int")).select("doc_id", "lang", "leaf", record_digest(*columns).alias("now"))
+    manifest = build_manifest(docs, "leaf", "lang", ["doc_id"], ["doc_id", "now"])
+    proofs = prove(manifest).withColumn("folded_root", folded(F.col("row.now")))
+    return proofs.select(
+        "row.doc_id", F.col("digest").alias("leaf"), "subroot", F.lit(manifest.root).alias("root"), proof_digest().alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == manifest.root).alias("verified"),
+    )
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that share four fifths of their shingles with others, and the groups that these links form."""
+    return similar_documents(_table(spark, data_dir, "documents"), ["doc_id"]).select(
+        "row.doc_id", "n_shingles", "component_id", "n_links", F.col("shingle_set").alias("class_id"),
+    )

@@ -128,7 +128,7 @@ def best_documents(segment: Segment, terms: np.ndarray, weights: np.ndarray, k:
     return sorted([*known, *((-int(found[i]), segment.ids[docs[i]]) for i in top if found[i] > 0)])[:k]
 
 
-def _searcher(searches, n_vocabulary: int, n_docs: int, n_terms: int, k: int):
+def _searcher(searches, n_vocabulary: int, n_docs: int, n_terms: int, k: int, segment_entries: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best: list[list] = [[] for _ in searches.value]
         held: list[pa.RecordBatch] = []
@@ -148,7 +148,7 @@ def _searcher(searches, n_vocabulary: int, n_docs: int, n_terms: int, k: int):
             at = 0
             ends = batch.column("terms").offsets.to_numpy()
             while at < batch.num_rows:
-                room = SEGMENT_ENTRIES - sum(len(b.column("terms").flatten()) for b in held)
+                room = segment_entries - sum(len(b.column("terms").flatten()) for b in held)
                 upto = max(at + 1, int(np.searchsorted(ends, ends[at] + room, "right")) - 1)
                 held.append(batch.slice(at, upto - at))
                 at = upto
@@ -173,6 +173,7 @@ def ranked_search(
     item_id: str = "item_id",
     item_text: str = "text",
     block_bytes: int = BLOCK_BYTES,
+    segment_entries: int = SEGMENT_ENTRIES,
 ) -> DataFrame:
     """The ``k`` documents with the highest score above 0 for each text of ``queries``.
 
@@ -190,14 +191,14 @@ def ranked_search(
     items = queries.select(F.col(item_id).alias("item"), F.col(item_text).alias("text")).where("text IS NOT NULL").distinct()
     size = items.agg(F.sum(F.octet_length("text")).alias("bytes")).first()["bytes"] or 0
     blocks = max(1, -(-size // block_bytes))
-    found = [_search_block(docs, items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == b), k, id, text) for b in range(blocks)]
+    found = [_search_block(docs, items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == b), k, id, text, segment_entries) for b in range(blocks)]
     every = found[0]
     for more in found[1:]:
         every = every.union(more)
     return every.select(F.col("item").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
 
 
-def _search_block(docs: DataFrame, items: DataFrame, k: int, id: str, text: str) -> DataFrame:
+def _search_block(docs: DataFrame, items: DataFrame, k: int, id: str, text: str, segment_entries: int) -> DataFrame:
     spark = docs.sparkSession
     texts: dict[object, list[str]] = {}
     for row in items.collect():  # about block_bytes of text
@@ -214,7 +215,7 @@ def _search_block(docs: DataFrame, items: DataFrame, k: int, id: str, text: str)
     terms = [np.searchsorted(vocabulary, of) for of in words]
     searches = spark.sparkContext.broadcast([(of, weight[of]) for of in terms])
 
-    run = _searcher(searches, len(vocabulary), total["docs"], total["terms"] or 1, k)
+    run = _searcher(searches, len(vocabulary), total["docs"], total["terms"] or 1, k, segment_entries)
     lists = counted.select(F.col("row")[id].alias("id"), "n_terms", "terms", "times").where("id IS NOT NULL AND size(terms) > 0")
     schema = T.StructType([T.StructField("search", T.IntegerType()), T.StructField("id", docs.schema[id].dataType), T.StructField("score", T.LongType())])
     order = Window.partitionBy("search").orderBy(F.desc("score"), "id")

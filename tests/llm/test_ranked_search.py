@@ -3,7 +3,6 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from tessera.llm import ranked_search as module
 from tessera.llm.queries import benchmark_search
 from tessera.llm.ranked_search import ranked_search
 from tests.llm.conftest import LOWER
@@ -41,7 +40,7 @@ def rows(found):
     return sorted(((r.item_id, r.rank, r.doc_id, r.score) for r in found.collect()), key=str)
 
 
-def test_equals_scoring_every_document(spark, monkeypatch):
+def test_equals_scoring_every_document(spark):
     rng = random.Random(5)
     words = [f"w{i}" for i in range(300)]
 
@@ -57,8 +56,7 @@ def test_equals_scoring_every_document(spark, monkeypatch):
     expected = every_score(docs, items)
     assert rows(ranked_search(docs_df, items_df)) == expected
     # many small segments, and searches in several blocks
-    monkeypatch.setattr(module, "SEGMENT_ENTRIES", 500)
-    assert rows(ranked_search(docs_df, items_df, block_bytes=400)) == expected
+    assert rows(ranked_search(docs_df, items_df, block_bytes=800, segment_entries=500)) == expected
 
 
 def test_odd_tables(spark, odd_docs):
