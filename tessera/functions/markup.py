@@ -54,6 +54,45 @@ def xml_body_links(html: str, container_id: str = CONTAINER_ID, container_tag: s
     return links
 
 
+def xml_body_text(html: str, container_id: str = CONTAINER_ID, container_tag: str = CONTAINER_TAG) -> str:
+    """Character data inside the container, reading the page as XML.
+
+    A line break stands for every tag, so words on both sides stay apart. Text
+    before the first well-formedness error is kept.
+    """
+    wanted = container_id.lower()
+    tag_name = container_tag.lower()
+    parts: list[str] = []
+    stack: list[bool] = []
+    inside = 0
+
+    def start(tag, attrs):
+        nonlocal inside
+        opens = tag.lower() == tag_name and (attrs.get("id") or "").lower() == wanted
+        stack.append(opens)
+        inside += opens
+        parts.append("\n")
+
+    def end(tag):
+        nonlocal inside
+        inside -= stack.pop()
+        parts.append("\n")
+
+    def text(data):
+        if inside:
+            parts.append(data)
+
+    parser = expat.ParserCreate(encoding="UTF-8")
+    parser.StartElementHandler = start
+    parser.EndElementHandler = end
+    parser.CharacterDataHandler = text
+    try:
+        parser.Parse(html.encode("utf-8"), True)
+    except expat.ExpatError:
+        pass
+    return "".join(parts).strip("\n")
+
+
 class _BodyLinks(HTMLParser):
     def __init__(self, container_id: str, container_tag: str):
         super().__init__(convert_charrefs=True)

@@ -36,15 +36,15 @@ def bootstrap_sample(df: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int
     return df.sample(withReplacement=True, fraction=fraction, seed=seed)
 
 
-def forest(seed: int, prediction_col: str = "prediction") -> RandomForestClassifier:
+def forest(seed: int, prediction_col: str = "prediction", **changed) -> RandomForestClassifier:
     return RandomForestClassifier(
-        featuresCol=VECTOR_COL, labelCol="label", predictionCol=prediction_col, seed=seed, **FOREST_PARAMS
+        featuresCol=VECTOR_COL, labelCol="label", predictionCol=prediction_col, seed=seed, **(FOREST_PARAMS | changed)
     )
 
 
-def train_forest(df: DataFrame, seed: int = 0, prediction_col: str = "prediction") -> RandomForestClassificationModel:
-    """One forest on labelled rows (features, label)."""
-    model = forest(seed, prediction_col).fit(with_vectors(df))
+def train_forest(df: DataFrame, seed: int = 0, prediction_col: str = "prediction", **changed) -> RandomForestClassificationModel:
+    """One forest on labelled rows (features, label); ``changed`` replaces settings of ``FOREST_PARAMS``."""
+    model = forest(seed, prediction_col, **changed).fit(with_vectors(df))
     return model.setRawPredictionCol("").setProbabilityCol("")
 
 
@@ -103,3 +103,31 @@ def accuracy(scored: DataFrame, prediction: str = "prediction", label: str = "la
     return scored.agg(F.count(F.lit(1)).alias("n"), F.count_if(correct).alias("n_correct")).select(
         "n", "n_correct", F.try_divide(F.col("n_correct") * F.lit(100.0), F.col("n")).alias("accuracy_pct")
     )
+
+
+def cross_validated(df: DataFrame, candidates: list[tuple[int, int]], folds: int = 5) -> DataFrame:
+    """(max_depth, n_trees, n, n_correct, accuracy_pct, chosen) for each candidate pair of depth and tree count.
+
+    Folds are remainders of ``point_id``, so copies of a row share one. Each fold
+    is predicted by forests trained on the others, in one pass for all candidates.
+    The most correct predictions win, then the smaller depth, then fewer trees.
+    """
+    rows = with_vectors(df).withColumn("fold", F.pmod("point_id", F.lit(folds))).persist(StorageLevel.MEMORY_AND_DISK)
+    names = [f"candidate_{i}" for i in range(len(candidates))]
+    estimator = forest(0)
+    settings = [
+        {estimator.maxDepth: depth, estimator.numTrees: trees, estimator.predictionCol: name} for (depth, trees), name in zip(candidates, names)
+    ]
+    n, correct = 0, [0] * len(candidates)
+    for fold in [r["fold"] for r in rows.select("fold").distinct().collect()]:
+        models = estimator.fit(rows.where(F.col("fold") != fold), settings)
+        scored = PipelineModel([m.setRawPredictionCol("").setProbabilityCol("") for m in models]).transform(rows.where(F.col("fold") == fold))
+        counts = scored.agg(F.count("*"), *(F.count_if(F.col(name) == F.col("label")) for name in names)).first()
+        n += counts[0]
+        correct = [a + b for a, b in zip(correct, counts[1:])]
+    rows.unpersist()
+    best = min(range(len(candidates)), key=lambda i: (-correct[i], candidates[i]))
+    return df.sparkSession.createDataFrame(
+        [(*pair, n, right, 100.0 * right / n if n else None, i == best) for i, (pair, right) in enumerate(zip(candidates, correct))],
+        "max_depth int, n_trees int, n bigint, n_correct bigint, accuracy_pct double, chosen boolean",
+    )

@@ -130,3 +130,34 @@ def attach_ranks(adjacency: DataFrame, ranks: DataFrame, how: str = "full") -> D
     NULL), ``'inner'`` only names on both, ``'left'`` every adjacency row.
     """
     return adjacency.join(ranks.select("page", "rank"), "page", how).select("page", "rank", "outlinks")
+
+
+DELTA_SCHEMA = "change string, page string, target string"
+
+
+def graph_delta(old: LinkGraph, new: LinkGraph) -> DataFrame:
+    """(change, page, target): pages and links that only one of two graphs has.
+
+    ``change`` is page_added, page_removed, link_added or link_removed.
+    """
+
+    def rows(graph: LinkGraph, side: int) -> DataFrame:
+        pages = graph.vertices.select("page", F.lit(None).cast("string").alias("target"))
+        return pages.unionByName(graph.edges.select(F.col("src").alias("page"), F.col("dst").alias("target"))).withColumn("side", F.lit(side))
+
+    # what both have adds up to nothing
+    sides = rows(old, -1).unionByName(rows(new, 1)).groupBy("page", "target").agg(F.sum("side").alias("side")).where("side != 0")
+    kind = F.when(F.col("target").isNull(), F.lit("page")).otherwise(F.lit("link"))
+    return sides.select(F.concat(kind, F.when(F.col("side") > 0, "_added").otherwise("_removed")).alias("change"), "page", "target")
+
+
+def apply_delta(graph: LinkGraph, delta: DataFrame) -> LinkGraph:
+    """The graph with the changes of ``graph_delta`` made to it."""
+
+    def renewed(now: DataFrame, kind: str, *columns: str) -> DataFrame:
+        changed = delta.select("change", F.col("page").alias(columns[0]), *(F.col("target").alias(c) for c in columns[1:]))
+        gone, added = (changed.where(F.col("change") == f"{kind}_{how}").select(*columns) for how in ("removed", "added"))
+        return now.select(*columns).join(gone, list(columns), "left_anti").unionByName(added)
+
+    edges = renewed(graph.edges, "link", "src", "dst")
+    return LinkGraph(with_degrees(renewed(graph.vertices, "page", "page"), edges), edges)

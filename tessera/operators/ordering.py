@@ -69,6 +69,36 @@ def with_positions(
     )
 
 
+def with_running_totals(df: DataFrame, group: Sequence[str], order: Sequence[str | Column], totals: dict[str, str]) -> DataFrame:
+    """Add sums over all rows of a group up to and including each row.
+
+    ``totals`` maps new columns to those they add up. ``order`` must tell the
+    rows of a group apart. Rows are summed within range partitions, and each
+    partition starts from what comes before it, so a large group or a single
+    one is spread over many tasks.
+    """
+    n = shuffle_partitions(df.sparkSession)
+    parted = cut_lineage(df.repartitionByRange(n, *group, *order).withColumn("_part", F.spark_partition_id()))
+    own = parted.groupBy("_part", *group).agg(*(F.sum(c).alias(f"_own_{t}") for t, c in totals.items()))
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # a row for each partition and group that meet: few, as groups are in order
+    starts = own.select("_part", *group, *(F.coalesce(F.sum(f"_own_{t}").over(before), F.lit(0)).alias(f"_start_{t}") for t in totals))
+    within = Window.partitionBy("_part", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = parted.select("*", *(F.sum(c).over(within).alias(f"_within_{t}") for t, c in totals.items()))
+    return summed.join(starts, ["_part", *group]).select(
+        *df.columns, *((F.col(f"_start_{t}") + F.col(f"_within_{t}")).alias(t) for t in totals)
+    )
+
+
+def with_shared_positions(df: DataFrame, score: Column, name: str = "position") -> DataFrame:
+    """Positions from 1 by descending ``score``; equal scores share one, and the next comes after all of them."""
+    scored = df.withColumn("_score", score)
+    levels = scored.groupBy("_score").agg(F.count("*").alias("_level")).withColumn("_order", -F.col("_score"))
+    counted = with_running_totals(levels, [], ["_order"], {"_upto": "_level"})
+    places = counted.select("_score", (F.col("_upto") - F.col("_level") + 1).cast("bigint").alias(name))
+    return scored.join(places, "_score").select(*df.columns, name)
+
+
 def sort_within_groups(
     df: DataFrame, group: Sequence[str], order: Sequence[str], num_partitions: int | None = None,
     layout: str = "hash",

@@ -213,9 +213,9 @@ def pagerank(vertices: DataFrame, edges: DataFrame | None, key: str = "page", it
     return ranks.select(key, "rank")
 
 
-def pagerank_to_fixed_point(vertices: DataFrame, edges: DataFrame, key: str = "page",
+def pagerank_to_fixed_point(vertices: DataFrame, edges: DataFrame | None, key: str = "page",
                             teleport: float = TELEPORT, rel_tol: float = 1e-6,
-                            max_iterations: int = 1000) -> DataFrame:
+                            max_iterations: int = 1000, links: DataFrame | None = None) -> DataFrame:
     """Ranks within relative ``rel_tol`` of the fixed point of the update.
 
     The update is a contraction by (1 - a) in the L1 norm, so after a round
@@ -226,7 +226,7 @@ def pagerank_to_fixed_point(vertices: DataFrame, edges: DataFrame, key: str = "p
     rounds the bound holds without being measured; on very large graphs, where
     rounding hides such small changes, the rounds end there.
     """
-    it = RankIteration(vertices, edges, key, teleport=teleport)
+    it = RankIteration(vertices, edges, key, teleport=teleport, links=links)
     ranks = it.start()
     bound = rel_tol * teleport / max(it.n, 1)
     enough = math.ceil(math.log(2 / bound) / -math.log(1.0 - teleport))
@@ -303,15 +303,15 @@ def pagerank_lists(lists: DataFrame, unresolved: str = "drop", iterations: int =
     return pagerank(graph.vertices, graph.edges, "page", iterations, teleport)
 
 
-def convergence_profile(vertices: DataFrame, edges: DataFrame, key: str = "page", iterations: int = ITERATIONS,
-                        teleport: float = TELEPORT) -> DataFrame:
+def convergence_profile(vertices: DataFrame, edges: DataFrame | None, key: str = "page", iterations: int = ITERATIONS,
+                        teleport: float = TELEPORT, links: DataFrame | None = None) -> DataFrame:
     """Per update: round number, L1 change of the rank vector, rank sum and
     the dangling mass the round started from.
 
     Each row is a one-row aggregate over two checkpointed vectors; the rows
     are combined by a union, so no vector passes through the driver.
     """
-    it = RankIteration(vertices, edges, key, teleport=teleport)
+    it = RankIteration(vertices, edges, key, teleport=teleport, links=links)
     ranks = it.start()
     rows = None
     for i in range(1, iterations + 1):

@@ -127,6 +127,18 @@ def station_series(obs: DataFrame) -> DataFrame:
     )
 
 
+def station_reports(yearly: DataFrame) -> DataFrame:
+    """(station_id, mean_tmin, mean_tmax, series) from summaries per station and year.
+
+    The overall means are those of all readings, so years weigh by their readings.
+    """
+    entry = F.struct("year", "mean_tmin", "mean_tmax")
+    totals = with_means(yearly).groupBy("station_id").agg(
+        *(F.sum(c).alias(c) for c in SUMMARY_COLUMNS), F.sort_array(F.collect_list(entry)).alias("series"),
+    )
+    return with_means(totals).select("station_id", "mean_tmin", "mean_tmax", "series")
+
+
 def sort_within_station(obs: DataFrame, num_partitions: int | None = None, layout: str = "hash") -> DataFrame:
     """TMIN and TMAX readings laid out so that each station's rows sit
     together, ascending by year: in one partition (``layout='hash'``) or over

@@ -3,14 +3,18 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import classify as c
+from tessera.operators import drift
 from tessera.sources import reports
 from tessera.sources.points import read_labelled_points, read_points, read_unlabelled_points, unusable
 from tessera.session import new_run_dir, table_path
 
+# (depth, trees) of the forests that forest_selection compares
+FOREST_CANDIDATES = [(3, 15), (3, 50), (5, 15), (5, 50), (10, 15), (10, 50)]
 TRAIN, HOLDOUT, SCORE = "train_points", "holdout_points", "score_points"
 
 
@@ -74,6 +78,18 @@ def batch_predict_job(spark: SparkSession, model_dir: str, score_path: str, out_
     return scored
 
 
+def train_score_job(spark: SparkSession, train_path: str, holdout_path: str, score_path: str, out_dir: str,
+                    fmt: str = "csv", id_field: int | None = -1) -> DataFrame:
+    """Train, save and validate an ensemble, then score new rows with the saved one.
+
+    Unusable rows of all inputs are counted by reason, in ``out_dir/training/rejected``
+    and ``out_dir/rejected``.
+    """
+    train_validate_job(spark, train_path, holdout_path, f"{out_dir}/training", fmt)
+    unusable(read_points(spark, score_path, fmt, False, id_field)).groupBy("reason").count().write.parquet(f"{out_dir}/rejected")
+    return batch_predict_job(spark, f"{out_dir}/training/model", score_path, f"{out_dir}/scoring", fmt, id_field)
+
+
 def ensemble_batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole scoring job: train and save a model, then score with the reloaded one."""
     model_dir = trained_model_dir(spark, data_dir)
@@ -132,3 +148,30 @@ def predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score rows with every input column and the ensemble's vote."""
     ensemble = c.train_ensemble(training_rows(spark, data_dir))
     return c.predict(ensemble, score_rows(spark, data_dir)).select("point_id", "features", "prediction")
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the distribution of each feature has moved between the training rows and the rows to score."""
+    return drift.distribution_drift(training_rows(spark, data_dir), score_rows(spark, data_dir))
+
+
+def forest_selection_job(spark: SparkSession, train_path: str, holdout_path: str, out_dir: str, fmt: str = "parquet",
+                         candidates: list[tuple[int, int]] = FOREST_CANDIDATES) -> DataFrame:
+    """Choose a forest's depth and size by cross-validation, then fit it on all training rows.
+
+    Saves the forest to ``out_dir/model`` and writes its holdout accuracy as a
+    one-number text file.
+    """
+    train = read_labelled_points(spark, train_path, fmt)
+    result = c.cross_validated(train, candidates)
+    chosen = result.where("chosen").first()
+    model = PipelineModel([c.train_forest(train, 0, "vote_1", maxDepth=chosen["max_depth"], numTrees=chosen["n_trees"])])
+    c.save_ensemble(model, f"{out_dir}/model")
+    right = c.accuracy(c.predict(c.load_ensemble(f"{out_dir}/model"), read_labelled_points(spark, holdout_path, fmt)))
+    reports.write_ordered(right, F.col("accuracy_pct").cast("string"), "n", f"{out_dir}/accuracy")
+    return result
+
+
+def forest_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of six forest settings over five folds; the best is fitted and saved."""
+    return forest_selection_job(spark, table_path(data_dir, TRAIN), table_path(data_dir, HOLDOUT), new_run_dir(spark, "forest_selection"))

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from tessera.operators import graph as g
 from tessera.operators import links as lk
+from tessera.operators import page_words as pw
+from tessera.operators import related_pages as rp
 from tessera.operators.pagerank import RankIteration, multiply, weighted_links
-from tessera.sources.graph_store import load_matrix_snapshot, save_matrix_snapshot, store_clean_graph
+from tessera.sources.graph_store import DICTIONARY_SCHEMA, RANKS_SCHEMA, load_matrix_snapshot, save_graph, save_matrix_snapshot, store_clean_graph
 from tessera.sources.page_dump import invalid_lines, read_page_dump, read_page_lines, split_records
 from tessera.session import new_run_dir, table_path
 
-PAGE_TABLE = "page_dump"
+PAGE_TABLE, NEXT_PAGE_TABLE = "page_dump", "page_dump_next"
 
 
 def records(spark: SparkSession, data_dir: str, on_error: str = "drop") -> DataFrame:
@@ -192,18 +194,33 @@ def complete_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class MatrixForm:
-    """Dictionary, id vertices and transition matrix of the clean graph."""
+    """Name dictionary, out-degrees and transition matrix of a graph, stored once below a folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        out = new_run_dir(spark, "matrix")
-        self.lists = stored_page_lists(spark, data_dir, out)
-        self.graph = store_clean_graph(self.lists, f"{out}/graph")
-        g.assign_ids(self.graph.vertices).write.parquet(f"{out}/dictionary")
-        self.dictionary = spark.read.parquet(f"{out}/dictionary")
-        self.degrees = g.id_vertices(self.graph, self.dictionary)
-        g.encode_edges(self.graph.edges, self.dictionary).write.parquet(f"{out}/encoded")
-        self.encoded = spark.read.parquet(f"{out}/encoded")
-        self.matrix = g.transition_matrix(self.encoded, self.degrees)
+    def __init__(self, spark: SparkSession, path: str):
+        self.dictionary, self.matrix, start = load_matrix_snapshot(spark, path)
+        self.degrees = start.select("id", "out_degree")
+
+    @property
+    def encoded(self) -> DataFrame:
+        """Links as (src_id, dst_id)."""
+        return self.matrix.select(F.col("col_id").alias("src_id"), F.col("row_id").alias("dst_id"))
+
+
+def stored_matrix(graph: g.LinkGraph, path: str) -> MatrixForm:
+    """Give the pages of a graph dense ids, and store everything that ranking needs as numbers."""
+    spark = graph.vertices.sparkSession
+    g.assign_ids(graph.vertices).write.mode("errorifexists").parquet(f"{path}/dictionary")
+    names = spark.read.schema(DICTIONARY_SCHEMA).parquet(f"{path}/dictionary")
+    degrees = g.id_vertices(graph, names)
+    g.initial_ranks(degrees, names.count()).write.mode("errorifexists").parquet(f"{path}/ranks")
+    degrees = spark.read.schema(RANKS_SCHEMA).parquet(f"{path}/ranks").select("id", "out_degree")
+    g.transition_matrix(g.encode_edges(graph.edges, names), degrees).write.mode("errorifexists").parquet(f"{path}/matrix")
+    return MatrixForm(spark, path)
+
+
+def clean_matrix(spark: SparkSession, data_dir: str) -> MatrixForm:
+    """The clean graph of the folder's dump in matrix form."""
+    return stored_matrix(stored_clean_graph(spark, data_dir), new_run_dir(spark, "matrix"))
 
 
 def assign_page_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,24 +230,23 @@ def assign_page_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links of the chosen lists as id pairs; links with an unknown end dropped."""
-    m = MatrixForm(spark, data_dir)
-    return g.encode_edges(lk.to_edges(m.lists), m.dictionary)
+    return clean_matrix(spark, data_dir).encoded
 
 
 def decode_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encoded links turned back into names."""
-    m = MatrixForm(spark, data_dir)
-    return g.decode_ids(g.encode_edges(lk.to_edges(m.lists), m.dictionary), m.dictionary)
+    m = clean_matrix(spark, data_dir)
+    return g.decode_ids(m.encoded, m.dictionary)
 
 
 def transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparse link matrix: one cell per link, weight 1/out-degree of the source."""
-    return MatrixForm(spark, data_dir).matrix
+    return clean_matrix(spark, data_dir).matrix
 
 
 def initial_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Starting rank vector: 1/N and the out-degree per id."""
-    m = MatrixForm(spark, data_dir)
+    m = clean_matrix(spark, data_dir)
     n = m.degrees.count()
     return g.initial_ranks(m.degrees, n)
 
@@ -276,7 +292,7 @@ def _unit_vector(m: MatrixForm) -> tuple[DataFrame, int]:
 
 def matvec_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link matrix times the 1/N vector, the vector copied to tasks when small enough."""
-    m = MatrixForm(spark, data_dir)
+    m = clean_matrix(spark, data_dir)
     vector, n = _unit_vector(m)
     links = m.matrix.select(F.col("col_id").alias("src"), F.col("row_id").alias("dst"), "weight")
     return multiply(links, vector, "id", "broadcast", n).select(F.col("dst").alias("id"), F.col("incoming").alias("value"))
@@ -284,7 +300,7 @@ def matvec_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matvec_shuffle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link matrix times the 1/N vector, the vector partitioned."""
-    m = MatrixForm(spark, data_dir)
+    m = clean_matrix(spark, data_dir)
     vector, n = _unit_vector(m)
     links = m.matrix.select(F.col("col_id").alias("src"), F.col("row_id").alias("dst"), "weight")
     return multiply(links, vector, "id", "shuffle", n).select(F.col("dst").alias("id"), F.col("incoming").alias("value"))
@@ -293,7 +309,7 @@ def matvec_shuffle(spark: SparkSession, data_dir: str) -> DataFrame:
 def graph_snapshot_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store dictionary, matrix and starting ranks; reload them and return the
     matrix cells with both names attached."""
-    m = MatrixForm(spark, data_dir)
+    m = clean_matrix(spark, data_dir)
     vector, _ = _unit_vector(m)
     path = new_run_dir(spark, "graph_snapshot")
     save_matrix_snapshot(m.dictionary, m.matrix, vector, path)
@@ -303,3 +319,45 @@ def graph_snapshot_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.join(src, "col_id").join(dst, "row_id").select("row_id", "col_id", "src", "dst", "weight")
 
 
+# --- texts, related pages and later dumps -----------------------------------
+
+def page_search_index_job(spark: SparkSession, dump_path: str, out_dir: str, on_error: str = "drop", fmt: str = "parquet") -> DataFrame:
+    """Index the words of a dump's article texts.
+
+    ``out_dir/index`` holds the rows in order of words, so a lookup reads only
+    the row groups that can hold its words (see ``find_words``).
+    """
+    chosen = pw.one_record_per_page(lk.filter_pages(read_page_dump(spark, dump_path, on_error, fmt)))
+    pw.count_words(pw.article_texts(chosen)).write.mode("errorifexists").parquet(f"{out_dir}/counts")
+    counts = spark.read.parquet(f"{out_dir}/counts")
+    return pw.write_index(pw.word_scores(counts), f"{out_dir}/index")
+
+
+def page_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of the article texts with a relevance score per page."""
+    return page_search_index_job(spark, table_path(data_dir, PAGE_TABLE), new_run_dir(spark, "page_search_index"))
+
+
+def related_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most related pages of every page, by how many pages link to both."""
+    m = clean_matrix(spark, data_dir)
+    related = rp.most_related(m.encoded, m.degrees)
+    names = m.dictionary.select(F.col("id").alias("related_id"), F.col("page").alias("related"))
+    return related.join(m.dictionary, "id").join(names, "related_id").select("page", "position", "related", "n_common", "similarity")
+
+
+def link_graph_delta_job(spark: SparkSession, old: g.LinkGraph, new: g.LinkGraph, out_dir: str) -> DataFrame:
+    """Write what changed between two graphs, and the old graph brought up to date with it."""
+    g.graph_delta(old, new).write.mode("errorifexists").parquet(f"{out_dir}/delta")
+    delta = spark.read.schema(g.DELTA_SCHEMA).parquet(f"{out_dir}/delta")
+    save_graph(g.apply_delta(old, delta), f"{out_dir}/graph")
+    return delta
+
+
+def link_graph_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages and links added or removed between the folder's two dumps."""
+    out = new_run_dir(spark, "link_graph_delta")
+    old, new = (
+        page_dump_to_graph_job(spark, table_path(data_dir, table), f"{out}/{table}") for table in (PAGE_TABLE, NEXT_PAGE_TABLE)
+    )
+    return link_graph_delta_job(spark, old, new, out)

@@ -11,14 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.observations import utc_year
+from tessera.functions.observations import utc_date
 from tessera.operators import stations
 from tessera.operators.ordering import with_positions
 from tessera.sources import reports
 from tessera.sources.observations import (
     load_triaged,
+    quarantined_observations,
     read_observations,
     read_raw_observations,
+    type_observations,
     write_triaged,
 )
 from tessera.sources.versioned import VersionedTable
@@ -171,38 +173,42 @@ def apply_summary_batch(table: VersionedTable, batch: DataFrame, label: str) ->
     return True
 
 
+def delivery_month(ingested_at: Column) -> Column:
+    """Month of delivery (UTC) as yyyymm; 0 where the instant isn't known."""
+    day = utc_date(ingested_at)
+    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
+
+
 def summary_upsert_job(spark: SparkSession, obs: DataFrame, table_dir: str) -> DataFrame:
-    """Merge the readings delivered since the last run into a summary table.
-
-    Each run takes the readings with a later ``ingested_at`` than all that the
-    table holds, summarises them once per delivery year (UTC) and station, and
-    merges the years in ascending order. Each merge commits the last instant it
-    covers, so a run that was stopped goes on after the last merged year, and
-    late readings of an earlier year are taken when they arrive. Readings
-    without an instant belong to the first run.
+    """Bring a stored summary table up to date with the readings delivered by now.
+
+    The table has a part for each month of delivery (UTC) and station. Every part
+    knows how many readings it stands for, and a checksum of them. Months whose
+    readings are no longer those that the table has seen are summarised again and
+    their parts replaced, so it doesn't matter when a reading arrives or which
+    instant it carries, and none counts twice. A run commits all its changes at
+    once; one that was stopped before has changed nothing.
     """
     table = VersionedTable(spark, f"{table_dir}/summary")
-    last = table.latest()
-    instant = F.unix_micros("ingested_at")
-    new = obs if last is None else obs.where(instant > int(last.label))
-    batches = new.withColumns({"batch": F.coalesce(utc_year(F.col("ingested_at")), F.lit(0)), "delivered": instant})
-    staged_path = new_run_dir(spark, "summary_batches")
-    covered = F.coalesce(F.max("delivered"), F.lit(0)).alias("covered")
-    stations.summarize(batches, ["batch", "station_id"], covered).write.partitionBy("batch").parquet(staged_path)
-    staged = spark.read.schema(
-        f"station_id string, {', '.join(f'{c} {t}' for c, t in stations.SUMMARY_TYPES.items())}, covered bigint, batch int"
-    ).parquet(staged_path)
-    years = staged.groupBy("batch").agg(F.max("covered").alias("covered")).orderBy("batch").collect()  # one row a year
-    for year in years:
-        apply_summary_batch(table, staged.where(F.col("batch") == year["batch"]).drop("batch", "covered"), str(year["covered"]))
-    result = table.read()
-    if result is None:
-        return stations.summarize(obs.limit(0))
-    return result.select("station_id", *stations.SUMMARY_COLUMNS)
+    readings = stations.select_elements(obs).withColumn("month", delivery_month(F.col("ingested_at")))
+    digest = F.xxhash64("station_id", "obs_date", "element", "value", "ingested_at").cast("decimal(20,0)")
+    seen = F.count("*").alias("readings"), F.sum(digest).cast("decimal(38,0)").alias("checksum")
+    parts = table.read()
+    if parts is None:
+        table.commit(stations.summarize(readings, ["month", "station_id"], *seen), "0")
+        return stations.merge_summaries([table.read()])
+    now = readings.groupBy("month").agg(*seen)
+    before = parts.groupBy("month").agg(F.sum("readings").alias("old_readings"), F.sum("checksum").cast("decimal(38,0)").alias("old_checksum"))
+    same = F.col("readings").eqNullSafe(F.col("old_readings")) & F.col("checksum").eqNullSafe(F.col("old_checksum"))
+    changed = [row["month"] for row in now.join(before, "month", "full").where(~same).select("month").collect()]  # months at most
+    if changed:
+        renewed = stations.summarize(readings.where(F.col("month").isin(changed)), ["month", "station_id"], *seen)
+        table.commit(parts.where(~F.col("month").isin(changed)).unionByName(renewed), str(int(table.latest().label) + 1))
+    return stations.merge_summaries([table.read()])
 
 
 def station_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-station summary table kept current one delivery year at a time."""
+    """Per-station summary table, kept current as readings are delivered."""
     return summary_upsert_job(spark, observations(spark, data_dir), new_run_dir(spark, "station_summary_upsert"))
 
 
@@ -216,3 +222,17 @@ def station_element_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days per station and year with TMIN, TMAX and both, to find gaps in
     the temperature series."""
     return stations.element_coverage(observations(spark, data_dir))
+
+
+def station_reports_job(spark: SparkSession, obs_path: str, out_dir: str, on_error: str = "drop", fmt: str = "csv") -> DataFrame:
+    """Overall means and yearly series per station from files of readings.
+
+    Under ``on_error='drop'`` the invalid lines are counted by reason in
+    ``out_dir/rejected``; under ``'fail'`` the first one stops the job. The
+    report has one text line per station.
+    """
+    raw = read_raw_observations(spark, obs_path, fmt)
+    if on_error == "drop":
+        quarantined_observations(raw).groupBy("reason").count().write.parquet(f"{out_dir}/rejected")
+    yearly = stations.summarize(type_observations(raw, on_error), ["station_id", "year"])
+    return stored_report(stations.station_reports(yearly), reports.series_line(), out_dir)

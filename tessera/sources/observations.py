@@ -41,15 +41,13 @@ def read_raw_observations(spark: SparkSession, path: str, fmt: str = "parquet")
     ``fmt='parquet'`` reads a table with the columns of ``RAW_SCHEMA``;
     ``fmt='csv'`` reads headerless comma-separated lines (plain or compressed)
     whose first eight fields are taken by position; later fields are ignored.
+    Fields may be quoted; an empty one without quotes is missing.
     """
     if fmt == "parquet":
         return spark.read.schema(RAW_SCHEMA).parquet(path)
     if fmt == "csv":
-        fields = F.split(F.col("value"), ",")
-        return spark.read.text(path).select(
-            *[F.get(fields, i).alias(name) for i, name in enumerate(RAW_TEXT_FIELDS)],
-            F.lit(None).cast("timestamp").alias("ingested_at"),
-        )
+        schema = ", ".join(f"{name} string" for name in RAW_TEXT_FIELDS)
+        return spark.read.csv(path, schema, escape='"').withColumn("ingested_at", F.lit(None).cast("timestamp"))
     raise ValueError(f"unknown format {fmt!r}")
 
 

@@ -39,9 +39,9 @@ def unusable(df: DataFrame, width: int = N_FEATURES) -> DataFrame:
     return df.withColumn("reason", _reason(df, width)).where(F.col("reason").isNotNull())
 
 
-def read_points(spark: SparkSession, path: str, fmt: str = "parquet", labelled: bool = True) -> DataFrame:
+def read_points(spark: SparkSession, path: str, fmt: str = "parquet", labelled: bool = True, id_field: int | None = None) -> DataFrame:
     """Feature rows as they are stored, usable or not."""
-    return _read(spark, path, fmt, labelled)
+    return _read(spark, path, fmt, labelled, id_field)
 
 
 def read_labelled_points(spark: SparkSession, path: str, fmt: str = "parquet", width: int = N_FEATURES) -> DataFrame:
@@ -53,7 +53,8 @@ def read_unlabelled_points(spark: SparkSession, path: str, fmt: str = "parquet",
                            id_field: int | None = None) -> DataFrame:
     """(point_id, features) of usable rows; no label is read. For CSV input,
     ``id_field`` names the 0-based field that holds the row id (it is not a
-    feature); without it ids are generated."""
+    feature), or is -1 where the id stands in place of the label; without it ids
+    are generated."""
     return usable(_read(spark, path, fmt, labelled=False, id_field=id_field), width)
 
 
@@ -65,6 +66,8 @@ def _read(spark: SparkSession, path: str, fmt: str, labelled: bool, id_field: in
         fields = F.split(F.col("value"), ",")
         if id_field is None:
             point_id = F.monotonically_increasing_id()
+        elif id_field == -1:
+            point_id = F.trim(F.element_at(fields, -1)).try_cast("bigint")
         else:
             point_id = F.trim(F.get(fields, id_field)).try_cast("bigint")
             fields = F.filter(fields, lambda x, i: i != id_field)

@@ -33,7 +33,9 @@ class VersionedTable:
         if self._log is None:
             try:
                 rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":  # a log that can't be read isn't an empty one
+                    raise
                 rows = []
             self._log = sorted(rows, key=lambda r: r.seq)
         return self._log

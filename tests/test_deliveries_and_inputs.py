@@ -14,6 +14,7 @@ from tessera.operators.pagerank import convergence_profile, pagerank_to_fixed_po
 from tessera.plans import weather
 from tessera.sources import reports
 from tessera.sources.observations import RAW_SCHEMA, type_observations
+from tessera.sources.versioned import VersionedTable
 from tessera.sources.points import unusable, usable
 
 
@@ -29,29 +30,41 @@ def at(year, month):
 
 
 def test_later_deliveries_are_merged_once(spark, scratch):
-    first = [("ZXW1", "20180101", "10", at(2018, 1)), ("ZXW1", "20190101", "20", at(2019, 2))]
-    late = [("ZXW1", "20180105", "30", at(2019, 6)), ("ZXW2", "20200101", "5", at(2020, 1))]
+    first = [("ZXW1", "20180101", "10", at(2018, 1)), ("ZXW1", "20190101", "20", at(2019, 2)), ("ZXW1", "20190101", "7", None)]
+    late = [
+        ("ZXW1", "20180105", "30", at(2019, 6)), ("ZXW2", "20200101", "5", at(2020, 1)),
+        ("ZXW1", "20180102", "40", at(2018, 1)),  # an instant that the table has seen
+        ("ZXW3", "20170102", "50", at(2017, 3)),  # an earlier one
+        ("ZXW1", "20190101", "20", at(2019, 2)),  # a repeated reading counts again
+    ]
     weather.summary_upsert_job(spark, readings(spark, first), scratch)
     for _ in range(2):  # the second run finds nothing new
         got = weather.summary_upsert_job(spark, readings(spark, first + late), scratch)
         want = stations.summarize(readings(spark, first + late))
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert len(VersionedTable(spark, f"{scratch}/summary").log()) == 2
 
 
-def test_stopped_run_goes_on_after_the_last_merged_year(spark, scratch, monkeypatch):
-    rows = readings(spark, [("ZXW1", "20180101", "10", at(2018, 1)), ("ZXW1", "20190101", "20", at(2019, 2))])
-    merge = weather.apply_summary_batch
+def test_stopped_run_changes_nothing_and_the_next_one_goes_on(spark, scratch, monkeypatch):
+    first = [("ZXW1", "20180101", "10", at(2018, 1))]
+    more = first + [("ZXW1", "20190101", "20", at(2019, 2)), ("ZXW1", "20180103", "1", at(2018, 1))]
+    weather.summary_upsert_job(spark, readings(spark, first), scratch)
+
+    def write_and_stop(table, parts, label):
+        parts.write.parquet(f"{scratch}/summary/unfinished")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(VersionedTable, "commit", write_and_stop)
+        weather.summary_upsert_job(spark, readings(spark, more), scratch)
+    assert VersionedTable(spark, f"{scratch}/summary").read().count() == 1
+    assert [tuple(r) for r in weather.summary_upsert_job(spark, readings(spark, more), scratch).collect()] == [("ZXW1", 0.0, 0, 31.0, 3)]
 
-    def stop_at_second(table, batch, label):
-        if table.labels():
-            raise RuntimeError("stopped")
-        return merge(table, batch, label)
 
-    monkeypatch.setattr(weather, "apply_summary_batch", stop_at_second)
-    with pytest.raises(RuntimeError):
-        weather.summary_upsert_job(spark, rows, scratch)
-    monkeypatch.setattr(weather, "apply_summary_batch", merge)
-    assert [tuple(r) for r in weather.summary_upsert_job(spark, rows, scratch).collect()] == [("ZXW1", 0.0, 0, 30.0, 2)]
+def test_unreadable_log_is_not_taken_for_an_empty_table(spark, scratch):
+    spark.range(1).selectExpr("CAST(id AS string)").write.text(f"{scratch}/_log")
+    with pytest.raises(Exception):
+        VersionedTable(spark, scratch).log()
 
 
 def test_report_lines_are_the_returned_rows(spark, scratch):

@@ -6,8 +6,8 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from tessera.functions.markup import xml_body_links
 from tessera.plans import pages, ranking
+from tests.plain_pages import article
 
 HEX = set("0123456789abcdefABCDEF")
 
@@ -55,7 +55,7 @@ def python_lists(path):
         name = name.strip(" ")
         if not name or "~" in name:
             continue
-        targets = {t for t in map(target, xml_body_links(html)) if t is not None and t != name}
+        targets = {t for t in map(target, article(html)[0]) if t is not None and t != name}
         cand = (len(targets), sorted(targets, key=lambda x: x.encode("utf-8")))
         if name not in best or cand > best[name]:
             best[name] = cand
