@@ -18,11 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.llm.components import stored
 from tessera.llm.texts import annotate
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|title)\b.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.S | re.I,
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|button|select|svg|iframe|title)\b.*?(?:</\1\s*>|\Z)"
+    # a quote opens a value only after an equals sign; nothing is read twice, however many tags aren't closed
+    r"|<[!?][^<>]*+>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?>[^<>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>", re.S | re.I,
 )
 _ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _NUMBERS = re.compile(r"\d+")
@@ -30,6 +32,7 @@ _NAME_PARTS = re.compile(r"[a-z]+")
 
 CONTAINERS = {"body", "head", "div", "article", "section", "main", "nav", "aside", "header", "footer", "form", "table", "ul", "ol", "dl", "figure", "blockquote"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "em", "font", "i", "img", "kbd", "label", "mark", "q", "s", "small", "span", "strong", "sub", "sup", "time", "u", "var", "wbr"}
+EMPTY = {"area", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Containers that hold no article text, by their tag and by the words in their class, id or role
 OTHER_TAGS = {"head", "nav", "aside", "footer", "form"}
 OTHER_NAMES = {
@@ -37,6 +40,11 @@ OTHER_NAMES = {
     "footer", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "promotion", "related",
     "replies", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "widget",
 }
+READERS = {"comment", "comments", "disqus", "replies"}  # never the article, however long
+ADVERTS = {"ad", "ads", "advert", "advertisement", "promo", "promotion", "sponsor", "sponsored"}  # these count for any tag
+# Beginnings of class names that tell of what is next to a text, or what it is about
+ABOUT = ("has-", "no-", "with-", "without-", "category-", "tag-", "topic-", "format-", "type-")
+COPIED_BYTES = 32 << 20  # of hosts and their paths, up to which they are copied to every task
 WHOLE = {"article", "main"}  # what these hold belongs together
 MOST = 0.9
 NO_HEADING = 9  # below all levels
@@ -47,6 +55,7 @@ class Container(NamedTuple):
     tag: str
     parent: int
     other: bool
+    named: bool = False  # only its name speaks against it
 
 
 class Page(NamedTuple):
@@ -54,24 +63,47 @@ class Page(NamedTuple):
     blocks: list[tuple[int, str, int]]  # container, text, level of a heading or 0
 
 
-def _open(tag: str, attributes: str, parent: int, containers: list[Container]) -> Container:
+def _names(attributes: str) -> tuple[list[str], set[str]]:
+    """Generalised classes, ids and roles of a tag, and the words in those that tell of its purpose."""
     names = []
     for match in _ATTRIBUTE.finditer(attributes) if attributes else ():
         names += _NUMBERS.sub("#", (match[2] or match[3] or match[4] or "").lower()).split()
+    return names, {part for name in names if not name.startswith(ABOUT) for part in _NAME_PARTS.findall(name)}
+
+
+def _open(tag: str, attributes: str, parent: int, containers: list[Container]) -> Container:
+    names, words = _names(attributes) if tag != "body" else ([], set())  # a body's names differ from page to page
     above = containers[parent]
-    if tag == "body":
-        names = []  # they differ from page to page and tell of what is next to the text, as "has-sidebar" does
-    telling = [name for name in names if not name.startswith(("has-", "no-", "with-", "without-"))]
-    words = {part for name in telling for part in _NAME_PARTS.findall(name)}
     page_header = tag == "header" and above.tag in ("", "body")  # others belong to an article
-    other = above.other or tag in OTHER_TAGS or page_header or not OTHER_NAMES.isdisjoint(words)
-    return Container(f"{above.path}/{'.'.join([tag, *sorted(set(names))])}", tag, parent, other)
+    other = above.other or tag in OTHER_TAGS or tag not in CONTAINERS or page_header or not READERS.isdisjoint(words)
+    return Container(f"{above.path}/{'.'.join([tag, *sorted(set(names))])}", tag, parent, other, not OTHER_NAMES.isdisjoint(words))
+
+
+def _judge_names(page: Page) -> Page:
+    """Leave out containers named like menus or adverts, unless one holds the page's title and most of its text."""
+    if not any(c.named for c in page.containers):
+        return page
+    size, titled = [0] * len(page.containers), [False] * len(page.containers)
+    for at, text, heading in page.blocks:
+        if not page.containers[at].other:
+            size[at] += len(text)
+            titled[at] |= heading == 1
+    for at in range(len(size) - 1, 0, -1):
+        above = page.containers[at].parent
+        size[above] += size[at]
+        titled[above] |= titled[at]
+    judged: list[Container] = []
+    for at, c in enumerate(page.containers):
+        holds_text = 2 * size[at] > size[0] and (titled[at] or size[at] == size[0])
+        judged.append(c._replace(other=c.other or c.named and not holds_text or c.parent >= 0 and judged[c.parent].other))
+    return Page(judged, page.blocks)
 
 
 def read_page(source: str) -> Page:
     """Containers and text blocks of a page, in page order. Copes with tags that aren't closed."""
     containers, blocks = [Container("", "", -1, False)], []
     at, done, heading, parts = 0, 0, 0, []
+    advert, opened = "", 0  # an advert within a line: its tag, and how many like it are open
 
     def end_block() -> None:
         if parts and (text := " ".join(html.unescape("".join(parts)).split())):
@@ -79,17 +111,27 @@ def read_page(source: str) -> Page:
         parts.clear()
 
     for match in _TOKEN.finditer(source):
-        if match.start() > done:
+        if match.start() > done and not advert:
             parts.append(source[done:match.start()])
         done = match.end()
         if not match[3]:
             continue
         closing, tag = match[2], match[3].lower()
+        promotes = not closing and match[4] and tag not in EMPTY and tag not in CONTAINERS and not ADVERTS.isdisjoint(_names(match[4])[1])
         if tag in INLINE:
+            if advert == tag:
+                opened += -1 if closing else 1
+                advert = advert if opened else ""
+            elif promotes and not advert:
+                advert, opened = tag, 1
             continue
+        advert = ""
         end_block()
         heading = int(tag[1]) if not closing and tag in ("h1", "h2") else 0
-        if tag not in CONTAINERS:
+        box = containers[at].tag  # only an advert's box has a tag that isn't a container's
+        if not closing and box and box not in CONTAINERS and box in ("p", tag):
+            at = containers[at].parent
+        if tag not in CONTAINERS and not promotes and not (closing and tag == box):
             continue
         if not closing:
             if tag == "body":
@@ -102,9 +144,10 @@ def read_page(source: str) -> Page:
             above = containers[above].parent
         if above:
             at = containers[above].parent
-    parts.append(source[done:])
+    if not advert:
+        parts.append(source[done:])
     end_block()
-    return Page(containers, blocks)
+    return _judge_names(Page(containers, blocks))
 
 
 def main_container(page: Page) -> tuple[int, int]:
@@ -181,7 +224,9 @@ def main_texts(pages: DataFrame, keep: list[str], url: str = "url", source: str
     pages = pages.select(*(F.col(f"`{name}`").alias(f"kept {name}") for name in keep), F.col(source).alias("source"), F.nullif(host, F.lit("")).alias("host"))
     votes = annotate(pages.where("host IS NOT NULL"), ["host"], "source", _vote, T.StructType([T.StructField("path", T.StringType()), T.StructField("size", T.LongType())]))
     votes = votes.groupBy("row.host", "path").agg(F.sum("size").alias("size")).where("size > 0")
-    agreed = votes.groupBy("host").agg(F.max(F.struct("size", "path"))["path"].alias("path"))
+    agreed = stored(votes.groupBy("host").agg(F.max(F.struct("size", "path"))["path"].alias("path")), "hosts")
+    if (agreed.agg(F.sum(F.octet_length("host") + F.octet_length("path"))).first()[0] or 0) <= COPIED_BYTES:
+        agreed = F.broadcast(agreed)  # else the pages are shuffled by host
     found = annotate(
         pages.join(agreed, "host", "left"), [f"kept {name}" for name in keep], "source", _extract, T.StructType([T.StructField("text", T.StringType())]), ("path",)
     )

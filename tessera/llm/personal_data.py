@@ -29,7 +29,11 @@ _IP = re.compile(r"([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _ADDRESS = re.compile(r"(?:[^\s/@<>\"']*@)?[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+(?::[0-9]+)?(?:[/?#][^\s<>\"']*)?")
-_ACCOUNT = re.compile(r"(?:[ _-](?:number|no|nr|id|key))?\.?[ \t]{0,3}[:=#]?[ \t]{0,3}[\"']?([A-Za-z0-9]+(?:[ /_-]?[A-Z0-9]+)*)")
+# What may stand between a cue and its number, and the number: each part of it holds a digit.
+_ANNOUNCED = re.compile(r"((?:[ _-](?:number|no|nr|id|key)\b\.?)?)[ \t]{0,3}([:=#]?)[ \t]{0,3}[\"']?")
+_NUMBER = re.compile(r"(?=[A-Za-z]*[/_-]?[0-9])[A-Za-z0-9]+(?:[/_-][A-Z0-9]+)*")
+_NUMBER_IN_GROUPS = re.compile(r"(?=[A-Za-z]*[/_-]?[0-9])[A-Za-z0-9]+(?:[ /_-]?[A-Z0-9]*[0-9][A-Z0-9]*)*")
+_GROUP = re.compile(r"[A-Za-z0-9]+")
 
 Span = tuple[str, int, int]
 
@@ -54,6 +58,32 @@ def passes_luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(doubled)) % 10 == 0
 
 
+def passes_iban(account: str) -> bool:
+    """Whether an international account number has the length and check digits of one."""
+    if not 15 <= len(account) <= 34 or not account[:2].isalpha() or not account[2:4].isdigit():
+        return False
+    return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+
+
+def _account(text: str, cue: str, at: int) -> tuple[int, int] | None:
+    """The number that a cue ending at ``at`` announces.
+
+    It follows at once or after a separator; only a separator, or a word such as
+    "number", may announce one written in groups.
+    """
+    said = _ANNOUNCED.match(text, at)
+    match = (_NUMBER_IN_GROUPS if said[1] or said[2] else _NUMBER).match(text, said.end())
+    if said.end() == at or not match:
+        return None
+    if cue == "iban":
+        groups = [(g.end(), g[0]) for g in _GROUP.finditer(match[0])]
+        for n in range(len(groups), 0, -1):  # what follows an account number may look like a part of it
+            if passes_iban("".join(part for _, part in groups[:n])):
+                return match.start(), match.start() + groups[n - 1][0]
+        return None
+    return match.span() if len(match[0]) >= 6 and _count_digits(match[0]) >= 4 else None
+
+
 def _count_digits(text: str) -> int:
     return sum(c.isdigit() for c in text)
 
@@ -99,9 +129,9 @@ def _expand(text: str, anchors: ahocorasick.Automaton) -> Iterator[Span]:
                 end = match.end() - len(match[0]) + len(match[0].rstrip(".,;:!?)'"))
                 after["address"] = end
                 yield "address", at, end
-        elif (match := _ACCOUNT.match(text, last + 1)) and len(match[1]) >= 6 and _count_digits(match[1]) >= 4:
-            after["account"] = match.end(1)
-            yield "account", match.start(1), match.end(1)
+        elif found := _account(text, text[at:last + 1].lower(), last + 1):
+            after["account"] = found[1]
+            yield "account", *found
 
 
 def cover(text: str, spans: list[Span]) -> str:

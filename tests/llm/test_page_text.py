@@ -1,3 +1,5 @@
+import time
+
 from tessera.llm.page_text import main_texts, read_page, text_at
 
 PAGE = """<!DOCTYPE html><html><head><title>t</title><style>p{}</style><body class="has-sidebar"><header><h1>Site</h1></header>
@@ -24,6 +26,35 @@ def test_a_small_article_beside_the_story_is_not_the_text():
     assert text_at(read_page(boxes), None) == f"Title\n{story.strip()}"
 
 
+def text_of(body):
+    return text_at(read_page(f"<html><body>{body}"), None)
+
+
+def test_an_article_is_not_dropped_for_its_name():
+    for opening, closing in (("article class='post category-social'", "article"), ("div class='entry tag-advertisement'", "div"), ("div class='widget'", "div")):
+        assert text_of(f"<nav>Menu</nav><{opening}><h1>Title</h1><p>The story.</p></{closing}><div class=sidebar>Side</div>") == "Title\nThe story."
+    # readers' words and side bars stay out, even when they are longer
+    assert text_of("<div class=a><h1>Title</h1><p>Short.</p></div><div class=comments>" + "<p>I say so.</p>" * 20 + "</div>") == "Title\nShort."
+    assert text_of("<div class=a><h1>Title</h1><p>Short.</p></div><div class=sidebar><h2>More</h2>" + "<p>Other story.</p>" * 20 + "</div>") == "Title\nShort."
+
+
+def test_stray_quotes_and_small_adverts():
+    assert text_of("<p title=it's>One.</p><p>Two.</p><p title='x'>Three.</p>") == "One.\nTwo.\nThree."
+    assert text_of('<p class="a"">One.</p><p data-x="a>b">Two.</p>') == "One.\nTwo."
+    body = (
+        "<p>One <span class='ad'>buy <span>now</span></span>two.</p><p class=advert>Buy!<p>Three.</p><button>Press</button><select><option>x</select>"
+        "<ul><li class=sponsored><div>Cheap</div></li><li>Four.</li></ul><p class='tag-ads'>Five.</p>"
+    )
+    assert text_of(body) == "One two.\nThree.\nFour.\nFive."
+
+
+def test_unclosed_tags_take_no_longer_than_others():
+    for piece in ("<", "<p ", "<a b=\"", "<a b=' c", "<!", "<a b=\"1\" c='2' "):
+        started = time.perf_counter()
+        read_page(piece * (1_000_000 // len(piece)))
+        assert time.perf_counter() - started < 10, piece  # a second or so; hours if it grew with the square
+
+
 def test_pages_follow_their_host(spark):
     # on its own, the last page would go for the long box beside its short article
     beside = '<body><div class="post-99"><p>Short.</div><div class="box">' + "<p>Other things to read.</p>" * 9 + "</div>"

@@ -39,6 +39,21 @@ def test_covers_addresses_and_accounts():
     assert cover(text, find_spans(text, _anchors())) == 'See [address]). IBAN: [account], token = "[account]" account of 2 people.'
 
 
+def test_leaves_harmless_words_alone():
+    anchors = _anchors()
+    for text in (
+        "on account of 2023 floods", "the customer in 2019 paid", "customer 2019 BMW 320", "secret of 1984 and 2001", "a token 2020 figure",
+        "IBAN: DE88 3704 0044 0532 0130 00", "accounting 123456 entries", "account: In 2023 and 2024",
+    ):
+        assert find_spans(text, anchors) == [], text
+    # made-up numbers
+    for text, number in {
+        "customer no. 4711-0815 paid": "4711-0815", "Account #12 3456 789 is": "12 3456 789", "passport C01X00T478": "C01X00T478",
+        "IBAN DE89370400440532013000 BIC": "DE89370400440532013000", "iban: GB82 WEST 1234 5698 7654 32 X1": None,
+    }.items():
+        assert [text[i:j] for kind, i, j in find_spans(text, anchors) if kind == "account"] == ([number] if number else []), text
+
+
 def test_odd_documents(spark, odd_docs):
     assert all(r.spans == [] for r in personal_data(odd_docs, ["doc_id"]).collect())
     covered = cover_personal_data(odd_docs)
