@@ -80,9 +80,12 @@ def _first_regions(sets: DataFrame, percent: int) -> DataFrame:
     least = F.floor((F.col("n_shingles") * percent + 99) / 100)  # shingles that any partner has too
     firsts = sets.select("member", F.explode(F.slice("shingles", F.lit(1), (F.col("n_shingles") - least + 1).cast("int"))).alias("shingle"))
     pivots = firsts.groupBy("shingle").agg(F.min("member").alias("pivot"), F.max("member").alias("last")).where("pivot < last")
-    met = firsts.join(pivots, "shingle").groupBy("member").agg(F.array_sort(F.collect_set("pivot")).alias("pivots"))
-    return sets.join(met, "member").select("*", F.explode("pivots").alias("region")).select(
-        "region", "member", "n_shingles", "shingles", F.filter("pivots", lambda p: p < F.col("region")).alias("earlier"),
+    met = stored(firsts.join(pivots, "shingle").select("member", "pivot").distinct(), "regions")
+    # a pivot that lies in the region of a smaller one leaves its own region to it, so copies of a text meet once
+    under = met.groupBy(F.col("member").alias("pivot")).agg(F.min("pivot").alias("region"))
+    placed = met.join(under, "pivot").groupBy("member").agg(F.array_sort(F.collect_set("region")).alias("regions"))
+    return sets.join(placed, "member").select("*", F.explode("regions").alias("region")).select(
+        "region", "member", "n_shingles", "shingles", F.filter("regions", lambda r: r < F.col("region")).alias("earlier"),
     )
 
 
@@ -105,8 +108,8 @@ def divide_regions(regions: DataFrame, percent: int, members: int = REGION_MEMBE
         if large.isEmpty():
             return regions if settled is None else settled.union(regions)
         by_chance = Window.partitionBy("region").orderBy(F.xxhash64("region", "member"), "member")
-        chosen = regions.join(large, "region").withColumn("n", F.row_number().over(by_chance)).where(F.col("n") <= pivots)
-        chosen = chosen.groupBy("region").agg(F.collect_list("shingles").alias("of_pivots"))  # ``pivots`` sets for a region
+        chosen = regions.select("region", "member").join(large, "region").withColumn("n", F.row_number().over(by_chance)).where(F.col("n") <= pivots)
+        chosen = regions.join(stored(chosen.select("region", "member"), "regions"), ["region", "member"], "left_semi").groupBy("region").agg(F.collect_list("shingles").alias("of_pivots"))  # ``pivots`` sets for a region
         far = regions.join(chosen, "region").withColumn("far", F.transform("of_pivots", lambda p: _distance(F.col("shingles"), F.col("n_shingles"), p)))
         near = F.filter(F.transform("far", lambda d, i: F.when(d <= F.array_min("far") + window, i)), lambda i: i.isNotNull())
         near = stored(far.select("region", "member", near.alias("near")), "regions")
@@ -146,7 +149,8 @@ def _shared(lists: pa.ListArray) -> np.ndarray:
 
 def _compare(table: pa.Table, percent: int) -> pa.Table:
     """For each member the number of its partners here, and the smallest member it is joined with."""
-    table = table.sort_by("member")
+    _, once = np.unique(table["member"].to_numpy(), return_index=True)
+    table = table.take(pa.array(once))  # in the order of members
     size, part = table["n_shingles"].to_numpy(), table["part"].to_numpy()
     shared = _shared(table["shingles"].combine_chunks())
     linked = 100 * shared >= percent * (size[:, None] + size[None] - shared)
@@ -215,7 +219,10 @@ def similar_documents(
     texts = keyed.select("key", "text").join(keys, "key", "left_semi")
     full = stored(annotate(texts, [], "text", _sets(shingle_words, None), SHINGLES).select("member", F.size("shingles").alias("n_shingles"), "shingles"), "shingles")
     every = full.select("member", F.explode("shingles").alias("shingle"))
-    likely = stored(_may_have_partners(full, every, percent).dropDuplicates(["member"]), "shingles")
+    names = stored(_may_have_partners(full.select("member", "n_shingles").distinct(), every, percent).select("member"), "shingles")
+    if names.count() <= COPIED_KEYS:
+        names = F.broadcast(names)
+    likely = stored(full.join(names, "member", "left_semi"), "shingles")  # repeated rows give a set more than once
 
     regions = divide_regions(stored(_first_regions(likely, percent), "regions"), percent, region_members)
     compared = stored(compare_regions(regions, percent, part_shingles), "links")
