@@ -5,21 +5,21 @@ gives two values, the smallest and the largest. Documents that agree in a band
 of values meet in a bucket, and links are confirmed on the full shingle sets.
 
 Each bucket has a hub: the member that meets the most others in all bands. All
-that meet the same hub form its family, and each is compared with the hub. Most
-families are joined by that alone. Where members are left over, the family is
-cut into blocks of bounded size, and pairs of blocks are searched for further
-links as matrix products. A task holds two blocks, whatever the family's size,
-and returns just enough links to join what belongs together.
+that meet the same hub form its family. A family's texts are dealt into parts
+of bounded size, each with the hub, whose shingles are compared as matrix
+products. Most families have one part and are done by that. In larger ones,
+members that nothing joins to the hub are compared with all other parts too. A
+task holds two parts at most, whatever the family's size. Texts are moved, not
+their shingles, which take more space.
 """
 
 from __future__ import annotations
 
 import hashlib
-import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,7 +31,7 @@ SHINGLE_WORDS = 5
 PERCENT = 85  # of shared shingles among all shingles of two documents
 PERMUTATIONS = 84  # two signature values each
 BAND_VALUES = 6  # 28 bands: of pairs that are just similar enough, two in a million never meet
-BLOCK_SHINGLES = 100_000  # in one of the two blocks that a task compares
+PART_SHINGLES = 100_000  # in one of the two parts that a task compares
 COLUMNS = 4096  # shingles in one matrix product
 COPIED_KEYS = 2_000_000  # up to so many text keys, of 8 bytes, are copied to every task
 
@@ -40,7 +40,6 @@ SIGNATURE = T.StructType([
     T.StructField("shingle_set", T.LongType()),
     T.StructField("bands", T.ArrayType(T.LongType())),
 ])
-SHINGLES = T.StructType([T.StructField("shingle_set", T.LongType()), T.StructField("shingles", T.ArrayType(T.LongType()))])
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray, list[int | None]]:
@@ -81,17 +80,6 @@ def _signatures(shingle_words: int, permutations: int, band_values: int):
     return begin
 
 
-def _sets(shingle_words: int):
-    def begin():
-        def compute(texts: pa.Array) -> list[pa.Array]:
-            hashes, counts, names = shingle_sets(texts, shingle_words)
-            return [pa.array(names, pa.int64()), ragged(pa.array(hashes), counts)]
-
-        return compute
-
-    return begin
-
-
 def families(bands: DataFrame) -> DataFrame:
     """Pairs (``hub``, ``member``) of sets that meet in a bucket.
 
@@ -105,8 +93,8 @@ def families(bands: DataFrame) -> DataFrame:
     return crowded.join(hubs, "bucket").where("hub != member").select("hub", "member").distinct()
 
 
-def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Positions of similar sets, linked no more often than it takes to join them."""
+def joined(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set the position of the first one that similar sets join it to."""
     size = np.array([len(s) for s in sets])
     flat, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), size)
     order = np.argsort(flat, kind="stable")
@@ -123,74 +111,80 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
         part[owner[low:high], column[low:high] - start] = 1
         shared += part @ part.T
     linked = 100 * shared >= percent * (size[:, None] + size[None] - shared)
-    found, left = [], np.ones(len(sets), bool)
+    root, left = np.arange(len(sets)), np.ones(len(sets), bool)
     while left.any():
-        front = [int(np.argmax(left))]
-        left[front[0]] = False
+        first = int(np.argmax(left))
+        left[first] = False
+        front = [first]
         while front:
-            at = front.pop()
-            for other in np.flatnonzero(linked[at] & left).tolist():
-                left[other] = False
-                found.append((at, other))
-                front.append(other)
-    return found
+            near = np.flatnonzero(linked[front.pop()] & left)
+            left[near] = False
+            root[near] = first
+            front.extend(near.tolist())
+    return root
 
 
-def _links_in_blocks(members: DataFrame, percent: int) -> DataFrame:
-    """Links within families, searched block by block.
-
-    ``members`` has ``hub``, ``member``, ``shingles`` and ``size``. Sets whose
-    sizes differ too much can't be similar, so blocks are made within ranges of
-    size and meet only those of the same and the next range.
-    """
-    layer = F.floor(F.log("size") / math.log(101 / percent)).cast("int")
-    members = members.withColumn("layer", layer)
-    blocks = members.groupBy("hub", "layer").agg(F.ceil(F.sum(F.col("size") + 100) / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    above = blocks.select("hub", (F.col("layer") - 1).alias("layer"), F.col("blocks").alias("above"))
-    below = blocks.select("hub", (F.col("layer") + 1).alias("layer"), F.col("blocks").alias("below"))
-    counts = blocks.join(above, ["hub", "layer"], "left").join(below, ["hub", "layer"], "left").fillna(0)
-    own = F.pmod(F.xxhash64("member"), F.col("blocks")).cast("int")
-
-    def pairs(layer: Column, first: Column | None, second: Column | None, n: str) -> Column:
-        """One pair of blocks for each of the ``n`` blocks that the own block meets."""
-        numbers = F.when(F.col(n) > 0, F.sequence(F.lit(0), F.col(n) - 1)).otherwise(F.array().cast("array<int>"))
-        return F.transform(numbers, lambda k: F.struct(
-            layer.alias("layer"), (k if first is None else first).alias("first"), (k if second is None else second).alias("second"),
-        ))
-
-    same = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(
-        (2 * F.col("layer")).alias("layer"), F.least(k, own).alias("first"), F.greatest(k, own).alias("second"),
-    ))
-    meets = F.concat(same, pairs(2 * F.col("layer") + 1, own, None, "above"), pairs(2 * F.col("layer") - 1, None, own, "below"))
-    dealt = members.join(counts, ["hub", "layer"]).select("hub", F.explode(meets).alias("pair"), "member", "shingles")
+def _compare(dealt: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """What each ``member`` of a ``part`` of a ``hub``'s family is joined to: the hub if possible, else another ``root``."""
 
     def search(table: pa.Table) -> pa.Table:
-        member = table["member"].to_numpy()
-        shingles = table["shingles"].combine_chunks()
-        ends, values = shingles.offsets.to_numpy(), shingles.values.to_numpy()
-        found = spanning_links([values[i:j] for i, j in zip(ends[:-1], ends[1:])], percent)
-        a, b = np.array(found, np.int64).reshape(-1, 2).T
-        return pa.table({"hub": member[a], "member": member[b]})
-
-    return dealt.groupBy("hub", "pair").applyInArrow(search, "hub long, member long")
+        hubs, members = table["hub"].to_numpy(), table["member"].to_numpy()
+        rows = np.unique(members, return_index=True)[1]
+        rows = rows[np.argsort(members[rows] != hubs[0], kind="stable")]  # the hub leads
+        hashes, counts, _ = shingle_sets(table["text"].take(pa.array(rows)).combine_chunks(), shingle_words)
+        root = joined(np.split(hashes, np.cumsum(counts)[:-1]), percent)
+        return pa.table({"hub": hubs[rows], "member": members[rows], "root": members[rows][root]})
+
+    return dealt.join(texts, "text_key").select("hub", "part", "member", "text").groupBy("hub", "part").applyInArrow(
+        search, "hub long, member long, root long",
+    )
 
 
-def similar_sets(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links that join all similar sets of the same family.
+def similar_sets(pairs: DataFrame, sets: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Pairs (``root``, ``member``) that join all similar sets of the same family.
 
-    ``pairs`` has ``hub`` and ``member``, ``sets`` the ``shingles`` of each
-    ``shingle_set`` in ascending order.
+    ``pairs`` has ``hub`` and ``member``; ``sets`` has ``shingle_set``,
+    ``n_shingles`` and ``text_key``, the key of a text in ``docs`` with that set.
     """
-    hub = sets.select(F.col("shingle_set").alias("hub"), F.col("shingles").alias("of_hub"))
-    member = sets.select(F.col("shingle_set").alias("member"), "shingles")
-    shared = F.size(F.array_intersect("shingles", "of_hub"))
-    compared = stored(pairs.join(hub, "hub").join(member, "member").select(
-        "hub", "member", (100 * shared >= percent * (F.size("of_hub") + F.size("shingles") - shared)).alias("linked"),
-    ), "copies")
-    unsettled = compared.groupBy("hub").agg(F.count("*").alias("members"), F.min("linked").alias("settled")).where("members > 1 AND NOT settled")
-    rest = compared.join(unsettled.select("hub"), "hub", "left_semi").select("hub", "member")
-    blocks = _links_in_blocks(rest.join(member, "member").withColumn("size", F.size("shingles")), percent)
-    return compared.where("linked").select("hub", "member").union(blocks)
+    about = sets.select(F.col("shingle_set").alias("member"), "text_key", (F.col("n_shingles") + 100).alias("size"))
+    family = stored(pairs.union(pairs.select("hub", "hub").distinct()).join(about, "member"), "copies")
+
+    def parts_of(members: DataFrame, name: str) -> DataFrame:
+        return members.groupBy("hub").agg(F.ceil(F.sum("size") / PART_SHINGLES).alias(name))
+
+    def numbers(count: str):
+        return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
+
+    def own(count: str):
+        return F.pmod(F.xxhash64("member"), F.col(count))
+
+    parts = parts_of(family, "parts")
+    dealt = family.join(parts, "hub").withColumn("part", F.explode(F.when(F.col("hub") == F.col("member"), numbers("parts")).otherwise(F.array(own("parts")))))
+    found = stored(_compare(dealt, _texts(docs, family), shingle_words, percent), "copies")
+    links = found.where("root != member").select("root", "member")
+
+    apart = found.where("root != hub").select("hub", "member").join(parts.where("parts > 1"), "hub")
+    apart = stored(apart.join(family, ["hub", "member"]), "copies")
+    if apart.isEmpty():
+        return links
+    # every part of those left over meets every part of the family
+    family = family.join(parts, "hub").join(parts_of(apart, "apart"), "hub")
+    apart = apart.join(parts_of(apart, "apart"), "hub")
+    number = F.col("first") * F.col("parts") + F.col("second")
+    columns = ["hub", "member", "text_key", number.alias("part")]
+    dealt = family.withColumns({"first": F.explode(numbers("apart")), "second": own("parts")}).select(columns).union(
+        apart.withColumns({"first": own("apart"), "second": F.explode(numbers("parts"))}).select(columns)
+    )
+    more = _compare(dealt, _texts(docs, family), shingle_words, percent)
+    return links.union(more.where("root != member").select("root", "member"))
+
+
+def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each text whose ``text_key`` is wanted, once."""
+    keys = stored(wanted.select("text_key").distinct(), "copies")
+    if keys.count() <= COPIED_KEYS:
+        keys = F.broadcast(keys)  # else all texts are shuffled to find these
+    return docs.select("text_key", "text").join(keys, "text_key", "left_semi").dropDuplicates(["text_key"])
 
 
 def near_duplicates(
@@ -216,36 +210,28 @@ def near_duplicates(
     empty text has none, is linked with nothing, has a null ``component`` and
     its own id. Null ids are passed over when the smallest is taken.
     """
+    kept = F.struct(*(F.col(f"`{name}`") for name in keep)).alias("kept")
+    docs = docs.select(kept, F.col(id).alias("id"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
     begin = _signatures(shingle_words, permutations, band_values)
-    keyed = docs.withColumns({"text key": F.xxhash64(text), "row id": F.col(id)})
-    signed = stored(annotate(keyed, [*keep, "text key", "row id"], text, begin, SIGNATURE), "signatures")
+    signed = stored(annotate(docs, ["kept", "id", "text_key"], "text", begin, SIGNATURE), "signatures")
     sets = signed.where("shingle_set IS NOT NULL").groupBy("shingle_set").agg(
-        F.min("row.row id").alias("first_id"), F.min(F.col("row")["text key"]).alias("text_key"),
-        F.first("bands").alias("bands"),
+        F.min("row.id").alias("first_id"), F.min("row.text_key").alias("text_key"),
+        F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"),
     )
     sets = stored(sets, "signatures")
 
     pairs = stored(families(sets.select(F.explode("bands").alias("bucket"), F.col("shingle_set").alias("member"))), "copies")
-    # the full shingles of the sets to be compared, each from one of its texts
-    wanted = pairs.select(F.explode(F.array("hub", "member")).alias("shingle_set")).distinct()
-    keys = stored(sets.join(wanted, "shingle_set", "left_semi").select("text_key"), "copies")
-    if keys.count() <= COPIED_KEYS:
-        keys = F.broadcast(keys)  # else all texts are shuffled to find these
-    texts = docs.select(F.xxhash64(text).alias("text_key"), F.col(text).alias("text")).join(keys, "text_key", "left_semi")
-    full = annotate(texts.dropDuplicates(["text_key"]), ["text_key"], "text", _sets(shingle_words), SHINGLES)
-    full = stored(full.select("shingle_set", "shingles"), "shingles")
-
-    groups = connected_components(similar_sets(pairs, full, percent))
+    groups = connected_components(similar_sets(pairs, sets, docs, shingle_words, percent))
     groups = sets.select("shingle_set", "first_id").join(groups.withColumnRenamed("node", "shingle_set"), "shingle_set", "left").select(
         "shingle_set", "first_id", F.coalesce("component", "shingle_set").alias("component")
     )
     least = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
     member = groups.select("shingle_set", "component").join(least, "component")
     return signed.join(member, "shingle_set", "left").select(
-        F.struct(*(F.col("row")[name].alias(name) for name in keep)).alias("row"),
+        F.col("row.kept").alias("row"),
         "n_shingles",
         "component",
-        F.when(F.col("shingle_set").isNull(), F.col("row")["row id"]).otherwise(F.col("component_id")).alias("component_id"),
+        F.when(F.col("shingle_set").isNull(), F.col("row.id")).otherwise(F.col("component_id")).alias("component_id"),
     )
 
 
@@ -256,10 +242,12 @@ def keep_one_of_each_group(docs: DataFrame, id: str = "doc_id", text: str = "tex
     without an id stays only if none of its group has one.
     """
     has_words = F.coalesce(F.col(text).rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    keyed = docs.withColumn("row key", F.xxhash64(id, text))
-    grouped = near_duplicates(keyed.where(has_words), ["row key", id], id, text, **options)
-    first = F.min(F.struct(F.col("row")[id].isNull(), F.col("row")[id], F.col("row")["row key"].alias("row key")))
-    chosen = grouped.groupBy("component").agg(first["row key"].alias("row key")).select("row key")
+    row_key = F.xxhash64(id, text).alias("row_key")
+    worded = docs.where(has_words)
+    grouped = near_duplicates(worded.select(row_key, F.col(id).alias("id"), F.col(text).alias("text")), ["row_key", "id"], "id", "text", **options)
+    first = F.min(F.struct(F.col("row.id").isNull(), F.col("row.id"), F.col("row.row_key").alias("row_key")))
+    chosen = grouped.groupBy("component").agg(first["row_key"].alias("row_key")).select("row_key")
     # one shuffle by the key serves both steps
-    kept = keyed.where(has_words).join(chosen, "row key", "left_semi").dropDuplicates(["row key"])
-    return kept.select(*docs.columns).union(docs.where(~has_words))
+    kept = worded.select(row_key, F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("doc"))
+    kept = kept.join(chosen, "row_key", "left_semi").dropDuplicates(["row_key"])
+    return kept.select("doc.*").union(docs.where(~has_words))

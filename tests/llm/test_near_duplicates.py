@@ -52,3 +52,22 @@ def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (200, 201), (201, 200)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "x long, y long")).collect()}
     assert got == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 130)}, 200: 200, 201: 200}
+
+
+def test_families_of_many_parts_are_joined_whole(spark, monkeypatch):
+    monkeypatch.setattr("tessera.llm.near_duplicates.PART_SHINGLES", 1500)  # about six texts
+    rng = random.Random(5)
+    text = [f"v{rng.randrange(10**6)}" for _ in range(150)]
+    docs = []
+    for _ in range(60):  # each copy differs a little more from the first
+        docs.append(" ".join(text))
+        text[rng.randrange(150)] = f"v{rng.randrange(10**6)}"
+    docs = list(enumerate(docs))
+    found = near_duplicates(spark.createDataFrame(docs, "doc_id int, text string"), ["doc_id"])
+    assert sorted((r.row.doc_id, r.n_shingles, r.component_id) for r in found.collect()) == groups(docs)
+
+
+def test_columns_may_have_the_names_used_inside(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f", 5, 6), (2, "a b c d e f", 7, 8)], "doc_id int, text string, row_key int, text_key int")
+    assert keep_one_of_each_group(docs).collect() == [(1, "a b c d e f", 5, 6)]
+    assert {r.row.text_key for r in near_duplicates(docs, ["text_key"]).collect()} == {6, 8}
