@@ -8,6 +8,7 @@ any length is scanned block by block, never broadcast as a whole.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -32,16 +33,42 @@ HITS = T.StructType([
 
 
 class WindowTable(NamedTuple):
-    """Windows of one length, sorted by hash. ``text[start:end]`` are a window's words, joined by blanks."""
+    """Different windows of one length, sorted by hash.
+
+    ``text[start:end]`` are a window's words, joined by blanks, and
+    ``items[owners]`` the items that have it.
+    """
 
     words: int
     hash: np.ndarray
     start: np.ndarray
     end: np.ndarray
-    item: np.ndarray
+    owners: np.ndarray
+    items: list[tuple[int, ...]]
     text: bytes
 
 
+def _merged(hashes: np.ndarray, item: np.ndarray, words: Callable[[int], bytes], items: int) -> tuple[np.ndarray, np.ndarray, list[tuple[int, ...]]]:
+    """The first row of each different window, where its items are listed, and the lists.
+
+    Items often share a long passage. All its windows then have one list, so a
+    text that holds the passage is compared once, not once for every item.
+    """
+    lists = {(i,): i for i in range(items)}
+    first, owners = np.ones(len(hashes), bool), item.copy()
+    start = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+    end = np.append(start[1:], len(hashes))
+    for i, j in zip(start[end - start > 1].tolist(), end[end - start > 1].tolist()):
+        rows = defaultdict(list)
+        for row in range(i, j):
+            rows[words(row)].append(row)
+        first[i:j] = False
+        for same in rows.values():
+            first[same[0]] = True
+            owners[same[0]] = lists.setdefault(tuple(sorted({*item[same].tolist()})), len(lists))
+    return np.flatnonzero(first), owners[first], list(lists)
+
+
 def _joined(words: Words) -> tuple[bytes, np.ndarray, np.ndarray]:
     """All words joined by blanks, and where each begins and ends."""
     length = words.end - words.start
@@ -69,8 +96,10 @@ def window_tables(texts: list[str | None], n: int = WINDOW_WORDS) -> list[Window
         at, hashes, item = at[used], hashes[used], item[used]
         if len(at):
             order = np.argsort(hashes, kind="stable")
-            at = at[order]
-            tables.append(WindowTable(length, hashes[order], start[at], end[at + length - 1], item[order].astype(np.int32), text))
+            at, hashes = at[order], hashes[order]
+            low, high = start[at], end[at + length - 1]
+            rows, owners, items = _merged(hashes, item[order].astype(np.int32), lambda row: text[low[row]:high[row]], len(texts))
+            tables.append(WindowTable(length, hashes[rows], low[rows], high[rows], owners, items, text))
     return tables
 
 
@@ -93,11 +122,14 @@ def scan(words: Words, tables: list[WindowTable]) -> tuple[np.ndarray, list[set[
         found = np.flatnonzero(table.hash[np.minimum(low, len(table.hash) - 1)] == hashes)
         owner = np.searchsorted(words.first, at[found], "right") - 1
         high = np.searchsorted(table.hash, hashes[found], "right")
+        lists: dict[int, set[int]] = defaultdict(set)
         for first, text, i, j in zip(at[found].tolist(), owner.tolist(), low[found].tolist(), high.tolist()):
             if same := [row for row in range(i, j) if _same_words(words, first, table, row)]:
                 covered[first] += 1
                 covered[first + table.words] -= 1
-                met[text].update(table.item[same].tolist())
+                lists[text].update(table.owners[same].tolist())
+        for text, numbers in lists.items():
+            met[text].update(*(table.items[k] for k in numbers))
     return np.cumsum(covered[:-1]) > 0, met
 
 

@@ -162,7 +162,11 @@ class Encoder:
     def __init__(self, pieces: Pieces, n: int):
         self.pieces, self.n = pieces, n
         self.known = _Words(pieces)
-        self.options = lru_cache(CACHED_OPTIONS)(lambda word: best_segmentations(word, pieces, n))
+        self.frequent = lru_cache(CACHED_OPTIONS)(lambda word: best_segmentations(word, pieces, n))
+
+    def options(self, word: str) -> tuple[Found, ...]:
+        """The best segmentations of a word. Those of long ones aren't kept: in texts without blanks, a word is the whole text."""
+        return self.frequent(word) if len(word) <= CACHED_LENGTH else best_segmentations(word, self.pieces, self.n)
 
     def encode(self, text: str) -> tuple[float, np.ndarray, list[dict]]:
         """Score and ids of the best segmentation, and how each next best one differs from it."""

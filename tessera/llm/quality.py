@@ -107,10 +107,11 @@ def train_quality_model(
     """
     known = labels.where(trainable if trainable is not None else F.lit(True)).where(F.col(label).isin(0, 1))
     known = known.select(F.col(id).alias("labelled"), F.col(label).cast("int").alias("label")).distinct()
-    described = annotate(docs, [id], text, _describe, T.StructType([T.StructField("features", T.ArrayType(T.DoubleType()))]))
     parts = 1_000_000
     chosen = known.where(F.pmod(F.xxhash64("labelled"), F.lit(parts)) < parts * max_rows // max(known.count(), max_rows))
-    sample = described.join(chosen, F.col("row")[id] == F.col("labelled")).select("labelled", "label", "features").toPandas()
+    labelled = docs.select(F.col(id).alias("labelled"), F.col(text).alias("text")).join(F.broadcast(chosen), "labelled")  # about max_rows
+    features = T.StructType([T.StructField("features", T.ArrayType(T.DoubleType()))])
+    sample = annotate(labelled, ["labelled", "label"], "text", _describe, features).select("row.*", "features").toPandas()
     sample = sample.sort_values(["labelled", "label"])  # rows arrive in any order; the model shouldn't depend on it
     features = np.stack(sample["features"]) if len(sample) else np.zeros((0, len(FEATURES)))
     return fit(features.astype(float), sample["label"].to_numpy(float))

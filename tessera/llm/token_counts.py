@@ -14,6 +14,7 @@ from tessera.llm.texts import annotate
 
 BATCH_BYTES = 1 << 18
 KNOWN_PARTS = 400_000
+KNOWN_LENGTH = 64  # longer parts rarely come again and would fill the memory
 
 # Byte-level BPE starts a new word at a single blank between other characters, whatever stands around them.
 _BOUNDARY = re.compile(r"(?<=\S)(?= \S)")
@@ -24,7 +25,8 @@ def count_tokens(texts: list[str | None], tokenizer, known: dict[str, int], batc
 
     Texts are cut where a word begins anyway, so their parts have as many
     tokens as the whole. Parts that aren't ``known`` yet are encoded in batches
-    of about equal size. A stretch without a blank is one part, however long.
+    of about equal size in bytes, and short ones are kept there. A stretch
+    without a blank is one part, however long.
     """
     parts = [_BOUNDARY.split(text) if text else [] for text in texts]
     new = sorted({part for of in parts for part in of}.difference(known))
@@ -32,11 +34,14 @@ def count_tokens(texts: list[str | None], tokenizer, known: dict[str, int], batc
     while i < len(new):
         j, size = i, 0
         while j < len(new) and (size < batch_bytes or j == i):
-            size += len(new[j])
+            size += len(new[j].encode())
             j += 1
         known.update(zip(new[i:j], map(len, tokenizer.encode_batch_fast(new[i:j], add_special_tokens=False))))
         i = j
     counts = np.array([sum(map(known.__getitem__, of)) for of in parts], np.int64)
+    for part in new:
+        if len(part) > KNOWN_LENGTH:
+            del known[part]
     if len(known) > KNOWN_PARTS:
         known.clear()
     return counts

@@ -68,3 +68,13 @@ def test_neighbours_against_all_pairs(spark):
     assert hits >= 0.9 * 300
     assert [i for i, _ in found[500]] == list(range(501, 511))
     assert nearest_neighbours(table.limit(0), F.lit(True)).isEmpty()
+
+
+def test_long_parts_are_counted_but_not_kept():
+    tokenizer = Tokenizer.from_file(os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.json")
+    texts = ["\u6587\u5b57" * 500, "x" * 3000 + " word", "word word", "x" * 3000]
+    known = {}
+    want = [len(tokenizer.encode(text, add_special_tokens=False)) for text in texts]
+    assert count_tokens(texts, tokenizer, known).tolist() == want
+    assert set(known) == {"word", " word"}
+    assert count_tokens(texts, tokenizer, known).tolist() == want

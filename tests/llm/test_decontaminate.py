@@ -1,6 +1,9 @@
 import random
 
-from tessera.llm.decontaminate import find_benchmark_passages, is_contaminated, remove_contaminated, remove_passages
+import pyarrow as pa
+
+from tessera.llm.decontaminate import find_benchmark_passages, is_contaminated, remove_contaminated, remove_passages, scan, window_tables
+from tessera.llm.words import ALPHANUMERIC, split_words
 from tests.llm.conftest import LOWER, re
 
 WORDS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -55,3 +58,13 @@ def test_removes_documents_or_passages(spark, odd_docs):
 def test_a_twentieth_of_the_words_is_enough(spark):
     rows = spark.createDataFrame([(20, [1]), (21, [1]), (0, [])], "n_words long, hit_words array<int>")
     assert [r[0] for r in rows.select(is_contaminated()).collect()] == [True, False, False]
+
+
+def test_a_passage_shared_by_many_items_is_one_entry():
+    shared = " ".join(f"w{k}" for k in range(30))
+    items = [f"{shared} own{i}" for i in range(500)] + [shared, "short one", "short one"]
+    (short, long) = window_tables(items)
+    assert (len(short.hash), len(long.hash)) == (1, 18 + 500)
+    hit, met = scan(split_words(pa.array([f"x {shared} y", "a short one", f"{shared} own7", "w1 w2"]), ALPHANUMERIC), [short, long])
+    assert met == [set(range(501)), {501, 502}, set(range(501)), set()]
+    assert hit.tolist() == [False, *[True] * 30, False, False, True, True, *[True] * 31, False, False]

@@ -61,3 +61,10 @@ def test_documents_survive_encoding(spark, odd_docs, model):
     decoded = decode_pieces(encoded.withColumnRenamed("text", "before"), model, ["before"]).collect()
     assert len(decoded) == odd_docs.count()
     assert all(r.text == r.row.before for r in decoded)
+
+
+def test_long_words_are_not_kept(model):
+    encoder = Encoder(load_pieces(model), 3)
+    first = encoder.encode("ab" * 400)
+    assert encoder.frequent.cache_info().currsize == 0 and not encoder.known
+    assert encoder.encode("ab" * 400)[2] == first[2]
