@@ -14,6 +14,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.ordering import with_positions
+from tessera.sources.points import N_FEATURES
+
 # Forest settings: 15 trees, Gini impurity, depth 5, 50 bins, square-root
 # feature subsets per node, all features continuous.
 FOREST_PARAMS = dict(numTrees=15, maxDepth=5, maxBins=50, impurity="gini", featureSubsetStrategy="sqrt")
@@ -105,6 +108,28 @@ def accuracy(scored: DataFrame, prediction: str = "prediction", label: str = "la
     )
 
 
+def feature_importance(ensemble: PipelineModel, df: DataFrame, width: int = N_FEATURES) -> DataFrame:
+    """How many correct votes the ensemble loses when one feature's values change places between rows.
+
+    Returns feature, n, n_correct, n_correct_shuffled and importance (in
+    percentage points, NULL without rows) for each of the ``width`` features.
+    Rows are put in an order of hashes and take the values of the row half the
+    table away: copies of a row lie side by side, so they get other rows' values.
+    """
+    rows = with_positions(df.select("features", "label"), [F.xxhash64("features", "label")], start=0)
+    n = rows.count()
+    other = rows.select(F.pmod(F.col("position") + n // 2, F.lit(max(n, 1))).alias("position"), F.col("features").alias("other"))
+    # feature -1 stands for the unchanged row
+    changed = rows.join(other, "position").withColumn("feature", F.explode(F.sequence(F.lit(-1), F.lit(width - 1)))).withColumn(
+        "features", F.transform("features", lambda value, i: F.when(i == F.col("feature"), F.get("other", i)).otherwise(value)),
+    )
+    scored = predict(ensemble, changed.select("feature", "features", "label"))
+    correct = {r["feature"]: r["n"] for r in scored.groupBy("feature").agg(F.count_if(F.col("prediction") == F.col("label")).alias("n")).collect()}
+    whole = correct.get(-1, 0)
+    lost = [(i, n, whole, correct.get(i, 0), 100 * (whole - correct.get(i, 0)) / n if n else None) for i in range(width)]
+    return df.sparkSession.createDataFrame(lost, "feature int, n bigint, n_correct bigint, n_correct_shuffled bigint, importance double")
+
+
 def cross_validated(df: DataFrame, candidates: list[tuple[int, int]], folds: int = 5) -> DataFrame:
     """(max_depth, n_trees, n, n_correct, accuracy_pct, chosen) for each candidate pair of depth and tree count.
 

@@ -7,7 +7,7 @@ join than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.stations import SUMMARY_COLUMNS, select_elements, summarize, with_means
@@ -78,6 +78,36 @@ def neighbour_check(compared: DataFrame) -> DataFrame:
     return used.join(departures, "station_id")
 
 
+def station_breaks(compared: DataFrame) -> DataFrame:
+    """The year from which a station reads differently against its neighbours, as after a move or with a new instrument.
+
+    A station's years are split in two so that each side lies closest to its own
+    mean; ``shift`` is the later mean less the earlier. Stations compared in
+    fewer than three years are left out. Of equally good splits the first counts.
+    """
+    yearly = neighbour_departures(compared).groupBy("station_id", F.year("obs_date").alias("year")).agg(F.avg("departure").alias("value"))
+    station = Window.partitionBy("station_id")  # one row a year
+    before = station.orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    # sums of values around zero keep their last digits
+    splits = yearly.withColumn("value", F.col("value") - F.avg("value").over(station)).select(
+        "station_id", "year",
+        F.count("*").over(station).alias("n_years"), F.count("*").over(before).alias("n_earlier"),
+        F.sum("value").over(station).alias("total"), F.sum("value").over(before).alias("earlier"),
+        F.sum(F.col("value") * F.col("value")).over(station).alias("squares"),
+    ).where("n_years >= 3 AND n_earlier > 0")
+    n_later, later = F.col("n_years") - F.col("n_earlier"), F.col("total") - F.col("earlier")
+    unexplained = F.col("squares") - F.pow("earlier", F.lit(2)) / F.col("n_earlier") - F.pow(later, F.lit(2)) / n_later
+    shift = F.round(later / n_later - F.col("earlier") / F.col("n_earlier"), 6)
+    best = F.min(F.struct(F.round(unexplained, 6).alias("unexplained"), "year", "n_years", shift.alias("shift"))).alias("best")
+    return splits.groupBy("station_id").agg(best).select("station_id", "best.n_years", F.col("best.year").alias("break_year"), "best.shift")
+
+
+def station_breaks_of(obs: DataFrame, stations: DataFrame) -> DataFrame:
+    """``station_breaks`` of plausible daily TMAX values, against stations within 100 km."""
+    days = cut_lineage(daily_values(obs.where(F.col("value").between(*PLAUSIBLE))))
+    return station_breaks(neighbour_values(days, nearby_pairs(stations)))
+
+
 def _median(sorted_values: Column) -> Column:
     """Median of an array in ascending order."""
     n = F.size(sorted_values)

@@ -155,6 +155,11 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.distribution_drift(training_rows(spark, data_dir), score_rows(spark, data_dir))
 
 
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much holdout accuracy the trained ensemble owes to each feature."""
+    return c.feature_importance(c.train_ensemble(training_rows(spark, data_dir)), holdout_rows(spark, data_dir))
+
+
 def forest_selection_job(spark: SparkSession, train_path: str, holdout_path: str, out_dir: str, fmt: str = "parquet",
                          candidates: list[tuple[int, int]] = FOREST_CANDIDATES) -> DataFrame:
     """Choose a forest's depth and size by cross-validation, then fit it on all training rows.

@@ -21,6 +21,11 @@ def station_neighbour_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.neighbour_check_of(observations(spark, data_dir), station_list(spark, data_dir))
 
 
+def station_break_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The year in which each station's TMAX shifted most clearly against its neighbours, and by how much."""
+    return climate.station_breaks_of(observations(spark, data_dir), station_list(spark, data_dir))
+
+
 def station_temperature_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Robust trend of the yearly mean TMIN and TMAX of each station, per year."""
     return climate.temperature_trends(observations(spark, data_dir))

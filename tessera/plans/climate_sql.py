@@ -3,10 +3,7 @@ dialect), used to test the Spark jobs."""
 
 from tessera.plans.weather_sql import VALID_OBSERVATIONS
 
-STATION_NEIGHBOUR_CHECK_SQL = f"""
-WITH {VALID_OBSERVATIONS},
-days AS (SELECT station_id, obs_date, avg(value) AS value FROM obs WHERE element = 'TMAX' GROUP BY ALL),
-pairs AS (
+_DEPARTURES = """pairs AS (
   SELECT a.station_id, b.station_id AS neighbour_id
   FROM stations a JOIN stations b ON a.station_id <> b.station_id
   WHERE 2 * 6371 * asin(least(1, sqrt(
@@ -17,12 +14,34 @@ compared AS (
   SELECT d.station_id, d.obs_date, d.value, o.station_id AS neighbour_id, o.value AS other
   FROM days d JOIN pairs p USING (station_id) JOIN days o ON o.station_id = p.neighbour_id AND o.obs_date = d.obs_date
 ),
-departures AS (SELECT station_id, obs_date, any_value(value) - median(other) AS departure FROM compared GROUP BY ALL)
+departures AS (SELECT station_id, obs_date, any_value(value) - median(other) AS departure FROM compared GROUP BY ALL)"""
+
+STATION_NEIGHBOUR_CHECK_SQL = f"""
+WITH {VALID_OBSERVATIONS},
+days AS (SELECT station_id, obs_date, avg(value) AS value FROM obs WHERE element = 'TMAX' GROUP BY ALL),
+{_DEPARTURES}
 SELECT station_id, n_neighbours, CAST(count(*) AS BIGINT) AS n_days, median(departure) AS median_departure, max(abs(departure)) AS max_departure
 FROM departures JOIN (SELECT station_id, CAST(count(DISTINCT neighbour_id) AS BIGINT) AS n_neighbours FROM compared GROUP BY station_id) USING (station_id)
 GROUP BY station_id, n_neighbours
 """
 
+STATION_BREAK_YEARS_SQL = f"""
+WITH {VALID_OBSERVATIONS},
+days AS (SELECT station_id, obs_date, avg(value) AS value FROM obs WHERE element = 'TMAX' AND value BETWEEN -1000 AND 1000 GROUP BY ALL),
+{_DEPARTURES},
+yearly AS (SELECT station_id, year(obs_date) AS year, avg(departure) AS value FROM departures GROUP BY ALL),
+sides AS (
+  SELECT a.station_id, a.year, b.year >= a.year AS later, avg(b.value) AS mean, var_pop(b.value) * count(*) AS squares, count(*) AS n
+  FROM yearly a JOIN yearly b ON a.station_id = b.station_id GROUP BY ALL
+),
+splits AS (
+  SELECT e.station_id, e.year, e.n + l.n AS n_years, round(e.squares + l.squares, 6) AS unexplained, round(l.mean - e.mean, 6) AS shift
+  FROM sides e JOIN sides l ON e.station_id = l.station_id AND e.year = l.year AND l.later AND NOT e.later
+)
+SELECT station_id, CAST(n_years AS BIGINT) AS n_years, CAST(year AS INTEGER) AS break_year, shift FROM splits WHERE n_years >= 3
+QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY unexplained, year) = 1
+"""
+
 STATION_TEMPERATURE_TRENDS_SQL = f"""
 WITH {VALID_OBSERVATIONS},
 yearly AS (SELECT station_id, element, year, avg(value) AS mean FROM temps GROUP BY ALL),

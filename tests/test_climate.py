@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from tessera.operators.climate import nearby_pairs
+from tessera.operators.climate import nearby_pairs, station_breaks
 from tessera.plans import climate
 from tessera.plans import climate_sql as sql
 from tests.test_weather_sql import folders
@@ -14,6 +14,7 @@ from tests.util import compare_rows, duck_rows, spark_rows
 
 CASES = {
     "station_neighbour_check": sql.STATION_NEIGHBOUR_CHECK_SQL,
+    "station_break_years": sql.STATION_BREAK_YEARS_SQL,
     "station_temperature_trends": sql.STATION_TEMPERATURE_TRENDS_SQL,
     "gridded_temperature_anomalies": sql.GRIDDED_TEMPERATURE_ANOMALIES_SQL,
     "region_elevation_climate": sql.REGION_ELEVATION_CLIMATE_SQL,
@@ -46,3 +47,11 @@ def test_neighbours_across_the_date_line_and_at_the_poles(spark):
     found = nearby_pairs(spark.createDataFrame(places, "station_id string, latitude double, longitude double")).collect()
     assert {(r.station_id, r.neighbour_id) for r in found} == expected and len(found) == len(expected)
     assert ("east", "west") in expected and ("pole", "beyond") in expected
+
+
+def test_a_moved_station_is_found(spark):
+    yearly = {"moved": [1, 2, 1, 21, 22, 21], "steady": [5, 5, 5], "short": [1, 90]}  # made-up departures from the neighbours
+    rows = [(s, f"{2000 + y}-07-0{day}", 100.0 + v, n, 100.0) for s, values in yearly.items() for y, v in enumerate(values) for day in (1, 2) for n in "ab"]
+    compared = spark.createDataFrame(rows, "station_id string, obs_date string, value double, neighbour_id string, neighbour_value double")
+    found = station_breaks(compared.selectExpr("station_id", "date(obs_date) AS obs_date", "value", "neighbour_id", "neighbour_value"))
+    assert sorted(map(tuple, found.collect())) == [("moved", 6, 2003, 20.0), ("steady", 3, 2001, 0.0)]

@@ -37,3 +37,19 @@ def test_trains_and_scores_csv_lines(spark, scratch):
     assert {r.prediction for r in found.collect()} == {0, 1}
     assert spark.read.parquet(f"{scratch}/job/rejected").agg({"count": "sum"}).first()[0] == 3
     assert spark.read.parquet(f"{scratch}/job/training/rejected").agg({"count": "sum"}).first()[0] == 4
+
+
+def test_features_that_decide_are_important(spark):
+    schema = "point_id long, features array<double>, label double"
+
+    def table(n, seed):
+        return spark.createDataFrame([(i, [*f[:19], 4.0], label) for i, f, label in made_up_points(n, seed)], schema)
+
+    ensemble, holdout = c.train_ensemble(table(1500, 1)), table(300, 2).union(table(1, 3)).union(table(1, 3))
+    found = c.feature_importance(ensemble, holdout).collect()
+    right = c.accuracy(c.predict(ensemble, holdout)).first()
+    assert [r.feature for r in found] == list(range(20))
+    assert {(r.n, r.n_correct) for r in found} == {(302, right.n_correct)}
+    assert all(r.importance == 100 * (r.n_correct - r.n_correct_shuffled) / r.n for r in found) and found[19].importance == 0
+    assert {r.feature for r in sorted(found, key=lambda r: -r.importance)[:2]} == {3, 7}
+    assert [r.importance for r in c.feature_importance(ensemble, holdout.limit(0)).collect()] == [None] * 20
