@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from tessera.operators import graph as g
 from tessera.operators import links as lk
+from tessera.operators import page_search as ps
 from tessera.operators import page_words as pw
 from tessera.operators import related_pages as rp
 from tessera.operators.pagerank import RankIteration, multiply, weighted_links
+from tessera.operators.structure import parts_around_core
 from tessera.sources.graph_store import DICTIONARY_SCHEMA, RANKS_SCHEMA, load_matrix_snapshot, save_graph, save_matrix_snapshot, store_clean_graph
 from tessera.sources.page_dump import invalid_lines, read_page_dump, read_page_lines, split_records
 from tessera.session import new_run_dir, table_path
@@ -346,6 +348,28 @@ def related_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return related.join(m.dictionary, "id").join(names, "related_id").select("page", "position", "related", "n_common", "similarity")
 
 
+def link_suggestions_job(spark: SparkSession, dump_path: str, out_dir: str, on_error: str = "drop", fmt: str = "parquet") -> DataFrame:
+    """Find pages that a dump's texts name without linking to them, and store them as ``out_dir/suggestions``."""
+    graph = page_dump_to_graph_job(spark, dump_path, f"{out_dir}/parse", on_error, fmt)
+    texts = pw.article_texts(pw.one_record_per_page(lk.filter_pages(read_page_dump(spark, dump_path, on_error, fmt))))
+    ps.link_suggestions(ps.mentioned_pages(texts, graph.vertices), graph.edges).write.mode("errorifexists").parquet(f"{out_dir}/suggestions")
+    return spark.read.parquet(f"{out_dir}/suggestions")
+
+
+def link_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages that a text names without linking to them, as suggestions for its editors."""
+    return link_suggestions_job(spark, table_path(data_dir, PAGE_TABLE), new_run_dir(spark, "link_suggestions"))
+
+
+def link_graph_core(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages all reach each other, and which lie before, behind or apart from them."""
+    m = clean_matrix(spark, data_dir)
+    names = m.dictionary.select(F.col("id").alias("component"), F.col("page").alias("component_name"))
+    edges = m.encoded.select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"))
+    placed = parts_around_core(m.degrees, edges).join(m.dictionary, "id").join(names, "component")
+    return placed.select("page", F.col("component_name").alias("component"), "n_pages", "part")
+
+
 def link_graph_delta_job(spark: SparkSession, old: g.LinkGraph, new: g.LinkGraph, out_dir: str) -> DataFrame:
     """Write what changed between two graphs, and the old graph brought up to date with it."""
     g.graph_delta(old, new).write.mode("errorifexists").parquet(f"{out_dir}/delta")

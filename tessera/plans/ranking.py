@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from tessera.operators import graph as g
 from tessera.operators import pagerank as pr
 from tessera.operators.ordering import top_k, with_shared_positions
+from tessera.operators.page_search import FOUND, best_pages, searches_for
+from tessera.operators.page_words import INDEX_SCHEMA
 from tessera.plans.pages import (
     NEXT_PAGE_TABLE,
     PAGE_TABLE,
     MatrixForm,
     clean_matrix,
     page_dump_to_graph_job,
+    page_search_index_job,
     stored_matrix,
     stored_page_lists,
 )
@@ -251,3 +254,23 @@ def rank_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return sides[0].join(sides[1], "page", "full").select(
         "page", "old_rank", "new_rank", "old_position", "new_position", (F.col("old_position") - F.col("new_position")).alias("climb"),
     )
+
+
+def prepare_search_job(spark: SparkSession, dump_path: str, out_dir: str, on_error: str = "drop", fmt: str = "parquet") -> None:
+    """Store what searches need, a word index and the ranks of all pages, in ``out_dir``."""
+    page_search_index_job(spark, dump_path, out_dir, on_error, fmt)
+    m = stored_matrix(page_dump_to_graph_job(spark, dump_path, f"{out_dir}/parse", on_error, fmt), f"{out_dir}/ids")
+    _named(_matrix_ranks(m), m).write.mode("errorifexists").parquet(f"{out_dir}/page_ranks")
+
+
+def search_job(spark: SparkSession, prepared_dir: str, texts: DataFrame, column: str, k: int = FOUND) -> DataFrame:
+    """Answer a batch of searches, the texts in ``column``, from what ``prepare_search_job`` stored."""
+    index = spark.read.schema(INDEX_SCHEMA).parquet(f"{prepared_dir}/index")
+    return best_pages(index, spark.read.parquet(f"{prepared_dir}/page_ranks"), searches_for(texts, column), k)
+
+
+def page_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search the article texts for the words of every page name, the most important pages first."""
+    out = new_run_dir(spark, "page_search")
+    prepare_search_job(spark, table_path(data_dir, PAGE_TABLE), out)
+    return search_job(spark, out, spark.read.parquet(f"{out}/page_ranks"), "page")

@@ -18,9 +18,10 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.observations import MICROS_PER_DAY, station_key
 from tessera.operators import classify as c
 from tessera.operators import links as lk
 from tessera.operators import stations
@@ -30,6 +31,7 @@ from tessera.sources.points import usable
 from tessera.session import new_run_dir
 
 POINT_SCHEMA = "point_id bigint, features array<double>"
+OUTAGE_MICROS = 30 * MICROS_PER_DAY  # a station may be silent for 30 days
 
 
 def file_stream(spark: SparkSession, folder: str, schema, glob: str | None = None,
@@ -135,6 +137,43 @@ def streaming_yearly_means(spark: SparkSession, data_dir: str) -> DataFrame:
                          ["station_id", "year"])
 
 
+def delivery_spans(readings: DataFrame, silence: int = OUTAGE_MICROS) -> DataFrame:
+    """(station_id, period, first_delivery, last_delivery) for periods as long as the silence allowed.
+
+    No outage fits into one period, so its first and last delivery are all that
+    has to be kept, in whatever order readings arrive.
+    """
+    station, period = station_key(F.col("station_id")), F.floor(F.unix_micros("ingested_at") / F.lit(silence))
+    delivered = readings.where((station != "") & F.col("ingested_at").isNotNull())
+    return delivered.groupBy(station.alias("station_id"), period.alias("period")).agg(
+        F.min("ingested_at").alias("first_delivery"), F.max("ingested_at").alias("last_delivery"),
+    )
+
+
+def outages(spans: DataFrame, silence: int = OUTAGE_MICROS) -> DataFrame:
+    """(station_id, last_delivery, next_delivery) of every longer silence; one that still lasts has no next delivery."""
+    latest = spans.agg(F.max("last_delivery").alias("latest")).scalar()
+    following = F.lead("first_delivery").over(Window.partitionBy("station_id").orderBy("period"))
+    gaps = spans.withColumn("next_delivery", following).withColumn("until", F.coalesce("next_delivery", latest))
+    return gaps.where(F.unix_micros("until") - F.unix_micros("last_delivery") > silence).select("station_id", "last_delivery", "next_delivery")
+
+
+def station_outages(spark: SparkSession, folder: str, glob: str | None, state_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Takes in the readings that have arrived in ``folder`` and returns all outages known by then.
+
+    Run again on the same ``state_dir``, it reads new files only; an outage
+    that was still open is completed once its station has returned.
+    """
+    stream = file_stream(spark, folder, RAW_SCHEMA, glob, files_per_batch)
+    run_keyed_updates(delivery_spans(stream), f"{state_dir}/changes", f"{state_dir}/checkpoint")
+    return outages(current_rows(spark, f"{state_dir}/changes", ["station_id", "period"]))
+
+
+def streaming_station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations that fell silent for more than 30 days, from the table read as a stream."""
+    return station_outages(spark, data_dir, "weather_obs.parquet", new_run_dir(spark, "streaming_station_outages"))
+
+
 def adjacency_stream(stream: DataFrame) -> DataFrame:
     """Chosen outlink list per page name over a stream of dump lines."""
     records = lk.record_outlinks(lk.extract_links(lk.filter_pages(split_records(stream, "drop"))))

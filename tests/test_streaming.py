@@ -64,3 +64,28 @@ def test_summary_upsert_skips_applied_batches(spark, scratch):
     got = {r.station_id: tuple(r)[1:] for r in restarted.read().collect()}
     want = {r.station_id: tuple(r)[1:] for r in stations.summarize(obs1.unionByName(obs2)).collect()}
     assert got == want
+
+
+def test_outages_are_reported_and_then_completed(spark, scratch):
+    def deliver(name, *rows):
+        days = [(station, T0 + datetime.timedelta(days=day)) for station, day in rows]
+        spark.createDataFrame([Row(s, None, "SNOW", *[None] * 5, at) for s, at in days], RAW_SCHEMA).coalesce(1).write.parquet(f"{scratch}/in/{name}")
+        found = jobs.station_outages(spark, f"{scratch}/in/*", None, f"{scratch}/state").collect()
+        return {(r.station_id, (r.last_delivery - T0).days, r.next_delivery and (r.next_delivery - T0).days) for r in found}
+
+    assert deliver("a", ("S1", 0), (" S1", 0), ("S2", 0), ("S2", 30), ("", 5)) == set()  # 30 days are no outage
+    assert deliver("b", ("S2", 55)) == {("S1", 0, None)}
+    assert deliver("c", ("S1 ", 70), ("S1", 70)) == {("S1", 0, 70)}
+    assert deliver("d", ("S1", 29), ("S2", 100)) == {("S1", 29, 70), ("S2", 55, 100)}  # a late file
+
+
+def test_outages_of_the_whole_table(spark, small_dir):
+    times = {}
+    for r in spark.read.parquet(f"{small_dir}/weather_obs.parquet").select("station_id", "ingested_at").collect():
+        if station := r.station_id.strip(" "):
+            times.setdefault(station, set()).add(r.ingested_at)
+    month, latest, expected = datetime.timedelta(days=30), max(map(max, times.values())), set()
+    for station, at in times.items():
+        at = sorted(at)
+        expected |= {(station, a, b) for a, b in zip(at, [*at[1:], None]) if (b or latest) - a > month}
+    assert {tuple(r) for r in jobs.streaming_station_outages(spark, small_dir).collect()} == expected and expected
