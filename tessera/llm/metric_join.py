@@ -38,6 +38,7 @@ PIVOTS = 8  # new regions at a time
 PART_SHINGLES = 200_000  # of a region in one of the two parts that a task compares
 COLUMNS = 4096  # shingles in one matrix product
 COPIED_KEYS = 2_000_000  # up to so many row keys, of 8 bytes, are copied to every task
+COPIED_SHINGLES = 4_000_000  # of all pivots together, in the same way
 
 SUMMARY = T.StructType([
     T.StructField("n_shingles", T.LongType()),
@@ -89,6 +90,11 @@ def _first_regions(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _copied(keys: DataFrame, n: int, limit: int = COPIED_KEYS) -> DataFrame:
+    """A table that is copied to every task of a join if its ``n`` values are few, so that the other side stays where it is."""
+    return F.broadcast(keys) if n <= limit else keys
+
+
 def _distance(shingles: Column, size: Column, other: Column) -> Column:
     shared = F.size(F.array_intersect(shingles, other))
     return 1 - shared / (size + F.size(other) - shared)
@@ -105,22 +111,28 @@ def divide_regions(regions: DataFrame, percent: int, members: int = REGION_MEMBE
     while True:
         sizes = regions.groupBy("region").agg(F.count("*").alias("size"))
         large = stored(sizes.where(F.col("size") > members), "regions")
-        if large.isEmpty():
+        n = large.count()
+        if not n:
             return regions if settled is None else settled.union(regions)
+        large = _copied(large, n)
         by_chance = Window.partitionBy("region").orderBy(F.xxhash64("region", "member"), "member")
-        chosen = regions.select("region", "member").join(large, "region").withColumn("n", F.row_number().over(by_chance)).where(F.col("n") <= pivots)
-        chosen = regions.join(stored(chosen.select("region", "member"), "regions"), ["region", "member"], "left_semi").groupBy("region").agg(F.collect_list("shingles").alias("of_pivots"))  # ``pivots`` sets for a region
-        far = regions.join(chosen, "region").withColumn("far", F.transform("of_pivots", lambda p: _distance(F.col("shingles"), F.col("n_shingles"), p)))
+        picked = regions.select("region", "member").join(large, "region").withColumn("n", F.row_number().over(by_chance)).where(F.col("n") <= pivots)
+        picked = _copied(stored(picked.select("region", "member"), "regions"), 2 * n * pivots)
+        sets = stored(regions.join(picked, ["region", "member"], "left_semi").select("region", "n_shingles", "shingles"), "regions")
+        chosen = sets.groupBy("region").agg(F.collect_list("shingles").alias("of_pivots"))  # ``pivots`` sets for a region
+        chosen = _copied(chosen, sets.agg(F.sum("n_shingles")).first()[0], COPIED_SHINGLES)
+        crowded = regions.join(large.select("region"), "region", "left_semi")
+        far = crowded.join(chosen, "region").withColumn("far", F.transform("of_pivots", lambda p: _distance(F.col("shingles"), F.col("n_shingles"), p)))
         near = F.filter(F.transform("far", lambda d, i: F.when(d <= F.array_min("far") + window, i)), lambda i: i.isNotNull())
         near = stored(far.select("region", "member", near.alias("near")), "regions")
         parts = near.select("region", F.explode("near").alias("part")).groupBy("region", "part").count()
         effort = parts.groupBy("region").agg(F.sum(F.col("count") * F.col("count")).alias("effort"))
-        divided = stored(large.join(effort, "region").where("2 * effort < size * size").select("region"), "regions")
+        divided = _copied(stored(large.join(effort, "region").where("2 * effort < size * size").select("region"), "regions"), n)
 
         def name(i: Column) -> Column:
             return F.xxhash64("region", i)
 
-        new = regions.join(near.join(divided, "region"), ["region", "member"]).select("*", F.posexplode("near").alias("at", "part")).select(
+        new = regions.join(divided, "region", "left_semi").join(near, ["region", "member"]).select("*", F.posexplode("near").alias("at", "part")).select(
             name(F.col("part")).alias("region"), "member", "n_shingles", "shingles",
             F.concat("earlier", F.transform(F.slice("near", F.lit(1), F.col("at")), name)).alias("earlier"),
         )
