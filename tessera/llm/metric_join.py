@@ -35,7 +35,8 @@ PERCENT = 80  # of shared shingles among all shingles of two texts
 SAMPLED_HASHES = -(1 << 63) + (1 << 62)  # the lowest quarter of all hashes is looked at first
 REGION_MEMBERS = 200  # larger regions are divided
 PIVOTS = 8  # new regions at a time
-PART_SHINGLES = 200_000  # of a region in one of the two parts that a task compares
+PART_SHINGLES = 1_000_000  # of a region in one of the two parts that are compared at a time
+MEMBER_SHINGLES = 500  # what a member counts for besides its own, so a part has 2,000 members at most
 COLUMNS = 4096  # shingles in one matrix product
 COPIED_KEYS = 2_000_000  # up to so many row keys, of 8 bytes, are copied to every task
 COPIED_SHINGLES = 4_000_000  # of all pivots together, in the same way
@@ -183,12 +184,15 @@ def _compare(table: pa.Table, percent: int) -> pa.Table:
 
 def compare_regions(regions: DataFrame, percent: int, part_shingles: int = PART_SHINGLES) -> DataFrame:
     """Compare all members of each region; see ``_compare`` for what comes back."""
-    parts = regions.groupBy("region").agg(F.ceil(F.sum(F.col("n_shingles") + 100) / part_shingles).cast("int").alias("parts"), F.count("*").alias("members"))
+    counted = regions.groupBy("region").agg(F.ceil(F.sum(F.col("n_shingles") + MEMBER_SHINGLES) / part_shingles).cast("int").alias("parts"))
+    several = stored(counted.where("parts > 1"), "regions")
     own = F.pmod(F.xxhash64("member"), F.col("parts")).cast("int").alias("part")
-    dealt = regions.join(parts.where("members > 1"), "region").select("*", own)
+    dealt = regions.join(_copied(several, several.count()), "region", "left").withColumn("parts", F.coalesce("parts", F.lit(1))).select("*", own)
     dealt = dealt.select(
         "region", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"), "part", "member", "n_shingles", "shingles", "earlier",
     ).withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+    # the parts of a large region go to different tasks
+    dealt = dealt.repartition("region", "low", "high")
     return dealt.groupBy("region", "low", "high").applyInArrow(lambda table: _compare(table, percent), "member long, joined long, links long")
 
 
