@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from tessera.llm.components import stored
 from tessera.llm.texts import annotate, ragged, slices
-from tessera.llm.words import split_words
+from tessera.llm.words import split_words, text_bytes
 
 HEAD_WORDS = 1_000_000  # frequent words copied to every task, 20 bytes each
 FIRST_WORDS = 1000  # exchanged one by one
@@ -34,7 +34,8 @@ CLASSES = 40
 SWEEPS = 6
 PARALLEL_SWEEPS = 3  # over all words
 ADDED = 0.1  # to every count
-FLUSH_WORDS = 4_000_000
+FLUSH_WORDS = 2_000_000  # added up at a time in a task, with some 100 bytes each
+FLUSH_PAIRS = 1_000_000  # in the same way
 END = 0  # the token after the last word
 END_CLASS, NO_CLASS, WIDTH = CLASSES, CLASSES + 1, CLASSES + 2  # unknown words have no class
 
@@ -93,33 +94,23 @@ def _before(tokens: np.ndarray, end: int) -> np.ndarray:
     return np.concatenate([[end], tokens[:-1]])[:len(tokens)]
 
 
-def _pairs(shared):
-    """Counts, in parts of a partition, of every token after every other."""
+def _numbered(shared):
+    """The tokens of each slice of texts as packed numbers, -1 for words that aren't held; and a row for each pair with such a word."""
 
-    def count(batches):
+    def number(batches):
         head = shared.value
         end = len(head.words)
-        parts, size = [], 0
-
-        def flush():
-            before, word = np.concatenate(parts, 1)
-            held = (before >= 0) & (before <= end) & (word >= 0) & (word <= end)
-            pair, n = np.unique(before[held] * (end + 1) + word[held], return_counts=True)
-            columns = [pair // (end + 1), before[~held]], [pair % (end + 1), word[~held]], [n, np.ones((~held).sum(), np.int64)]
-            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], ["before", "word", "count"])
-
         for batch in batches:
             for i, j in slices(batch, batch.column(0)):
                 tokens = _tokens(batch.column(0).slice(i, j - i), head)[1]
-                parts.append(np.stack([_before(tokens, end), tokens]))
-                size += len(tokens)
-                if size > FLUSH_WORDS:
-                    yield flush()
-                    parts, size = [], 0
-        if size:
-            yield flush()
+                held = (tokens >= 0) & (tokens <= end)
+                rare = ~(held & _before(held, True))
+                before, word = _before(tokens, end)[rare], tokens[rare]
+                packed = np.where(held, tokens, -1).astype(np.int32).tobytes()
+                yield pa.RecordBatch.from_arrays([pa.array([packed]), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64())], ["tokens", "before", "word"])
+                yield pa.RecordBatch.from_arrays([pa.nulls(len(word), pa.binary()), pa.array(before), pa.array(word)], ["tokens", "before", "word"])
 
-    return count
+    return number
 
 
 def _joined(pairs: DataFrame, others: DataFrame, end: int) -> DataFrame:
@@ -136,65 +127,107 @@ def _joined(pairs: DataFrame, others: DataFrame, end: int) -> DataFrame:
     return pairs
 
 
-def _classed(pairs: DataFrame, others: DataFrame | None, end: int) -> DataFrame:
+def _classed(rare: DataFrame, others: DataFrame | None, end: int) -> DataFrame:
     """Pairs with the classes of words that aren't copied to tasks."""
-    columns = ["before", "word", "count", "before_class", "word_class"]
+    classes = ["before_class", "word_class"]
     if others is None:
-        return pairs.withColumns({name: F.lit(None).cast("int") for name in columns[3:]})
-    held = F.col("before").between(0, end) & F.col("word").between(0, end)
-    return _classed(pairs.where(held), None, end).union(_joined(pairs.where(~held), others, end).select(columns))
+        return rare.withColumns({name: F.lit(None).cast("int") for name in classes})
+    return stored(_joined(rare, others, end).select("before", "word", *classes), "pairs")
 
 
-def _with_classes(batches, of: np.ndarray):
-    """Large parts of a partition: both tokens of each pair, their count and their classes."""
+def _packed_pairs(batches, of: np.ndarray):
+    """Both tokens of each pair of held ones, and their classes, a slice of texts at a time."""
+    for batch in batches:
+        for packed in batch.column(0):
+            word = np.frombuffer(packed.as_buffer(), np.int32)
+            before = _before(word, len(of) - 1)
+            both = (word >= 0) & (before >= 0)
+            before, word = before[both], word[both]
+            yield before, word, of[before], of[word]
 
-    def joined(parts):
-        table = pa.Table.from_batches(parts)
-        before, word, n = (table[k].to_numpy() for k in range(3))
-        classes = []
-        for token, found in ((before, table[3]), (word, table[4])):
-            held = (token >= 0) & (token < len(of))
-            classes.append(np.where(held, of[np.where(held, token, 0)], found.fill_null(NO_CLASS).to_numpy()).astype(np.int64))
-        return before, word, n, *classes
 
-    parts, size = [], 0
+def _rare_pairs(batches, of: np.ndarray):
+    """The same for pairs with a word that isn't held, whose class was joined."""
     for batch in batches:
-        parts.append(batch)
-        size += batch.num_rows
-        if size > FLUSH_WORDS:
-            yield joined(parts)
-            parts, size = [], 0
-    if size:
-        yield joined(parts)
+        before, word = (batch.column(k).to_numpy() for k in range(2))
+        classes = []
+        for token, found in ((before, batch.column(2)), (word, batch.column(3))):
+            held = (token >= 0) & (token < len(of))
+            classes.append(np.where(held, of[np.where(held, token, 0)], found.fill_null(NO_CLASS).to_numpy()))
+        yield before, word, *classes
 
 
-def _class_table(classed: DataFrame, shared) -> np.ndarray:
+def _class_table(packed: DataFrame, rare: DataFrame, shared) -> np.ndarray:
     """How often each class (column) comes after each other (row)."""
 
-    def count(batches):
-        total = np.zeros(WIDTH * WIDTH)
-        for _, _, n, before, word in _with_classes(batches, shared.value):
-            total += np.bincount(before * WIDTH + word, n, WIDTH * WIDTH)
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found].astype(np.int64))], ["pair", "count"])
+    def counting(pairs):
+        def count(batches):
+            total = np.zeros(WIDTH * WIDTH, np.int64)
+            for _, _, before, word in pairs(batches, shared.value):
+                total += np.bincount(before * WIDTH + word, minlength=WIDTH * WIDTH)
+            found = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["pair", "count"])
+
+        return count
 
-    found = classed.mapInArrow(count, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count")).toArrow()
+    found = packed.mapInArrow(counting(_packed_pairs), "pair long, count long").union(rare.mapInArrow(counting(_rare_pairs), "pair long, count long"))
+    found = found.groupBy("pair").agg(F.sum("count").alias("count")).toArrow()
     table = np.zeros(WIDTH * WIDTH)
     table[found["pair"].to_numpy()] = found["count"].to_numpy()
     return table.reshape(WIDTH, WIDTH)
 
 
-def _neighbours(shared):
-    """For each word in a part of a partition, how often each class comes before and after it, as count * 2 * WIDTH + place."""
+def _first_pairs(packed: DataFrame, first: int) -> np.ndarray:
+    """How often each of the ``first`` words (column) comes after each other (row)."""
+
+    def count(batches):
+        total = np.zeros(first * first, np.int64)
+        for batch in batches:
+            for tokens in batch.column(0):
+                word = np.frombuffer(tokens.as_buffer(), np.int32).astype(np.int64)
+                before = _before(word, -1)
+                both = (word >= 0) & (word < first) & (before >= 0) & (before < first)
+                total += np.bincount(before[both] * first + word[both], minlength=first * first)
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["pair", "count"])
+
+    found = packed.mapInArrow(count, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count")).toArrow()
+    table = np.zeros(first * first)
+    table[found["pair"].to_numpy()] = found["count"].to_numpy()
+    return table.reshape(first, first)
+
+
+def _neighbours(pairs, shared):
+    """For each word in a part of a partition, how often each class comes before and after it, as packed numbers count * 2 * WIDTH + place."""
+
+    def gathered(parts):
+        before, word, before_class, word_class = (np.concatenate(side) for side in zip(*parts))
+        at = np.concatenate([word, before]).astype(np.int64)
+        names = None
+        if len(at) and (at.min() < 0 or at.max() >= len(shared.value)):  # hashes
+            names, at = np.unique(at, return_inverse=True)
+        at *= 2 * WIDTH
+        at[:len(word)] += before_class
+        at[len(word):] += WIDTH + word_class
+        key, times = np.unique(at, return_counts=True)
+        word, place = np.divmod(key, 2 * WIDTH)
+        first = np.flatnonzero(np.diff(word, prepend=-1))
+        start = (8 * np.append(first, len(key))).astype(np.int32)
+        seen = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(start), pa.py_buffer(times * (2 * WIDTH) + place)])
+        word = word[first] if names is None else names[word[first]]
+        for i in range(0, len(word), 10_000):
+            yield pa.RecordBatch.from_arrays([pa.array(word[i:i + 10_000]), seen.slice(i, 10_000)], ["word", "seen"])
 
     def gather(batches):
-        for before, word, n, before_class, word_class in _with_classes(batches, shared.value):
-            words, at = np.unique(np.concatenate([word, before]), return_inverse=True)
-            key, at = np.unique(at * (2 * WIDTH) + np.concatenate([before_class, WIDTH + word_class]), return_inverse=True)
-            times = np.bincount(at, np.concatenate([n, n])).astype(np.int64)
-            seen = ragged(pa.array(times * (2 * WIDTH) + key % (2 * WIDTH)), np.bincount(key // (2 * WIDTH), minlength=len(words)))
-            for i in range(0, len(words), 10_000):
-                yield pa.RecordBatch.from_arrays([pa.array(words[i:i + 10_000]), seen.slice(i, 10_000)], ["word", "seen"])
+        parts, size = [], 0
+        for part in pairs(batches, shared.value):
+            parts.append(part)
+            size += len(part[0])
+            if size > FLUSH_PAIRS:
+                yield from gathered(parts)
+                parts, size = [], 0
+        if size:
+            yield from gathered(parts)
 
     return gather
 
@@ -206,16 +239,19 @@ def likeliest_classes(seen: np.ndarray, first: np.ndarray, table: np.ndarray) ->
     """
     own = table[:, :CLASSES] + ADDED, table[:CLASSES].T + ADDED
     logs = np.concatenate([np.log(part / part.sum(0)) for part in own])
-    return np.add.reduceat(logs[seen % (2 * WIDTH)] * (seen // (2 * WIDTH))[:, None], first[:-1]).argmax(1)
+    words = len(first) - 1
+    times, place = np.divmod(seen, 2 * WIDTH)
+    near = np.bincount(np.repeat(np.arange(words) * (2 * WIDTH), np.diff(first)) + place, times, words * 2 * WIDTH)
+    return (near.reshape(words, 2 * WIDTH) @ logs).argmax(1)
 
 
 def _dealt(table: np.ndarray):
     def deal(batches):
         for batch in batches:
-            seen = batch.column(1)
-            first = seen.offsets.to_numpy()
             if batch.num_rows:
-                classes = likeliest_classes(seen.values.to_numpy()[first[0]:first[-1]], first - first[0], table)
+                offsets = batch.column(1).offsets.to_numpy()
+                packed, start = text_bytes(batch.column(1).flatten().cast(pa.binary()))
+                classes = likeliest_classes(packed.view(np.int64), start[offsets - offsets[0]] // 8, table)
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(classes.astype(np.int32))], ["word", "class"])
 
     return deal
@@ -289,12 +325,11 @@ def _train(texts: DataFrame, counts: DataFrame) -> tuple[ClassModel, int, int, D
     head, end = Head(hashes, numbers, np.append(n[by_count], ends)), len(n)
     others = counts.where(~frequent) if power else None
 
-    pairs = stored(texts.mapInArrow(_pairs(context.broadcast(head)), "before long, word long, count long"), "pairs")
+    numbered = stored(texts.mapInArrow(_numbered(context.broadcast(head)), "tokens binary, before long, word long"), "tokens")
+    packed = numbered.where("tokens IS NOT NULL").select("tokens")
+    rare = numbered.where("tokens IS NULL").select("before", "word")
     first = min(end, FIRST_WORDS)
-    among = pairs.where((F.col("before").between(0, first - 1)) & F.col("word").between(0, first - 1))
-    among = among.groupBy("before", "word").agg(F.sum("count").alias("count")).toArrow()
-    start = np.zeros((first, first))
-    start[among["before"].to_numpy(), among["word"].to_numpy()] = among["count"].to_numpy()
+    start = _first_pairs(packed, first)
     of = np.full(end + 1, NO_CLASS, np.int32)
     of[:first] = exchange_classes(start)
     of[end] = END_CLASS
@@ -302,16 +337,18 @@ def _train(texts: DataFrame, counts: DataFrame) -> tuple[ClassModel, int, int, D
     dealt = None  # classes of the other words
     for _ in range(PARALLEL_SWEEPS):
         shared = context.broadcast(of)
-        classed = _classed(pairs, dealt, end)
-        table = _class_table(classed, shared)
-        seen = classed.mapInArrow(_neighbours(shared), "word long, seen array<long>").groupBy("word").agg(F.flatten(F.collect_list("seen")).alias("seen"))
+        classed = _classed(rare, dealt, end)
+        table = _class_table(packed, classed, shared)
+        seen = packed.mapInArrow(_neighbours(_packed_pairs, shared), "word long, seen binary").union(
+            classed.mapInArrow(_neighbours(_rare_pairs, shared), "word long, seen binary")
+        ).groupBy("word").agg(F.collect_list("seen").alias("seen"))
         found = stored(seen.mapInArrow(_dealt(table), "word long, class int"), "classes")
         held = found.where(F.col("word").between(0, end - 1)).toArrow()
         of = of.copy()
         of[held["word"].to_numpy()] = held["class"].to_numpy()
         if others is not None:
             dealt = stored(found.where(~F.col("word").between(0, end)).join(others, "word"), "classes")
-    table = _class_table(_classed(pairs, dealt, end), context.broadcast(of))
+    table = _class_table(packed, _classed(rare, dealt, end), context.broadcast(of))
     in_class = table.sum(0)
     table[NO_CLASS] = in_class  # after an unknown word, classes are as frequent as anywhere
     possible = (in_class > 0) | (np.arange(WIDTH) >= END_CLASS)
@@ -352,7 +389,9 @@ def _scorer(shared):
             score[both] += model.after[model.of[before[both]], model.of[tokens[both]]]
             # pairs with a word that isn't held, each with the times it occurs in the text
             pairs = np.stack([owner, before, tokens], 1)[~both]
-            pairs, times = np.unique(pairs, axis=0, return_counts=True) if len(pairs) else (pairs, np.zeros(0, np.int64))
+            pairs = pairs[np.lexsort(pairs.T[::-1])]
+            once = np.flatnonzero(np.append(True, (pairs[1:] != pairs[:-1]).any(axis=1))[:len(pairs)])
+            pairs, times = pairs[once], np.diff(once, append=len(pairs))
             classes = [
                 pa.array(model.of[np.where(inside, side, 0)], pa.int32(), mask=~inside)
                 for side in pairs[:, 1:].T for inside in [(side >= 0) & (side <= end)]

@@ -1,7 +1,10 @@
 import math
+import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tessera.llm import class_model
@@ -61,3 +64,20 @@ def test_words_outside_the_first_exchange_are_classed_by_their_neighbours(spark,
 @pytest.mark.parametrize("head", [150, 60])
 def test_scores_do_not_depend_on_where_words_are_looked_up(spark, monkeypatch, head):
     assert order_scores(spark, head, monkeypatch) == pytest.approx(order_scores(spark, 1000, monkeypatch))
+
+
+def test_neighbours_are_counted_in_little_memory():
+    """Made-up numbers of six million words: a task adds up a bounded part of them at a time."""
+    rng = np.random.default_rng(2)
+    of = rng.integers(0, class_model.CLASSES, 1001).astype(np.int32)
+    slices = [rng.integers(0, 1000, 500_000).astype(np.int32) for _ in range(12)]
+    batches = (pa.RecordBatch.from_arrays([pa.array([part.tobytes()])], ["tokens"]) for part in slices)
+    tracemalloc.start()
+    try:
+        found = 0
+        for batch in class_model._neighbours(class_model._packed_pairs, SimpleNamespace(value=of))(batches):
+            found += sum((np.frombuffer(seen, np.int64) // (2 * class_model.WIDTH)).sum() for seen in batch.column(1).to_pylist())
+        assert found == 2 * 6_000_000  # each pair counts for both of its words
+        assert tracemalloc.get_traced_memory()[1] < 200 << 20
+    finally:
+        tracemalloc.stop()
