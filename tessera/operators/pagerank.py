@@ -62,8 +62,9 @@ def multiply(links: DataFrame, ranks: DataFrame, key: str, method: str = "auto",
 
 
 def update(vertices: DataFrame, incoming: DataFrame, key: str, n: int, dangling,
-           teleport: float = TELEPORT) -> DataFrame:
-    """The next rank vector: every vertex, including those with no link in.
+           teleport: float = TELEPORT, *keep: str) -> DataFrame:
+    """The next rank vector: every vertex, including those with no link in,
+    with the columns ``keep`` of ``vertices``.
 
     ``dangling`` is the dangling mass, a number or a scalar column (such as
     ``dangling_scalar(ranks)``, evaluated by Spark as a subquery).
@@ -75,6 +76,7 @@ def update(vertices: DataFrame, incoming: DataFrame, key: str, n: int, dangling,
         vertices[key].alias(key),
         "out_degree",
         (base + F.lit(1.0 - teleport) * F.coalesce(F.col("incoming"), F.lit(0.0))).alias("rank"),
+        *keep,
     )
 
 
@@ -180,10 +182,17 @@ class RankIteration:
         vertices, so it needs no checkpoint of its own."""
         return self.vertices.select(self.key, "out_degree", F.lit(1.0 / max(self.n, 1)).alias("rank"))
 
-    def step(self, ranks: DataFrame) -> DataFrame:
+    def step(self, ranks: DataFrame, with_change: bool = False) -> DataFrame:
+        """The next vector; ``with_change`` adds by how much each rank has changed."""
         dangling = dangling_scalar(ranks)
         incoming = self.table.incoming(ranks, self.key, self.method, self.vector_bytes, self.broadcast_limit)
-        return cut_lineage(update(self.vertices, incoming, self.key, self.n, dangling, self.teleport))
+        if self.method == "shuffle":
+            incoming = incoming.hint("merge")
+        if not with_change:
+            return cut_lineage(update(self.vertices, incoming, self.key, self.n, dangling, self.teleport))
+        last = ranks.select(F.col(self.key), "out_degree", F.col("rank").alias("last"))
+        new = update(last, incoming, self.key, self.n, dangling, self.teleport, "last")
+        return cut_lineage(new.select(self.key, "out_degree", "rank", F.abs(F.col("rank") - F.col("last")).alias("change")))
 
     def run(self, iterations: int = ITERATIONS, ranks: DataFrame | None = None, first_round: int = 1,
             on_round: Callable[[int, DataFrame], None] | None = None) -> DataFrame:
@@ -226,15 +235,14 @@ def pagerank_to_fixed_point(vertices: DataFrame, edges: DataFrame | None, key: s
     rounds the bound holds without being measured; on very large graphs, where
     rounding hides such small changes, the rounds end there.
     """
-    it = RankIteration(vertices, edges, key, teleport=teleport, links=links)
+    # over so many rounds, copies of the vector would add up on the driver
+    it = RankIteration(vertices, edges, key, teleport=teleport, method="shuffle", links=links)
     ranks = it.start()
     bound = rel_tol * teleport / max(it.n, 1)
     enough = math.ceil(math.log(2 / bound) / -math.log(1.0 - teleport))
     for done in range(1, max_iterations + 1):
-        new = it.step(ranks)
-        prev = ranks.select(F.col(key).alias("_k"), F.col("rank").alias("_prev"))
-        change = new.join(prev, new[key] == prev["_k"]).agg(F.sum(F.abs(F.col("rank") - F.col("_prev")))).first()[0]
-        ranks = new
+        ranks = it.step(ranks, with_change=True)
+        change = ranks.agg(F.sum("change")).first()[0]
         if (change or 0.0) * (1.0 - teleport) / teleport <= bound or done >= enough:
             it.release()
             return ranks.select(key, "rank")

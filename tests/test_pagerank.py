@@ -169,3 +169,18 @@ def test_empty_graph_gives_empty_ranks(spark):
     assert pr.pagerank_pruned(empty, iterations=2).count() == 0
     assert g.assign_ids(graph.vertices).count() == 0
     assert top_k(pr.pagerank(graph.vertices, graph.edges, iterations=1), "rank", "page").count() == 0
+
+
+def test_fixed_point_never_copies_the_vector_through_the_driver(spark, monkeypatch):
+    plans, cut_lineage = [], pr.cut_lineage
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return cut_lineage(df)
+
+    monkeypatch.setattr(pr, "cut_lineage", noted)
+    ring = spark.createDataFrame([(i, (i + 1) % 50) for i in range(50)], "src long, dst long")
+    vertices = ring.select(F.col("src").alias("id"), F.lit(1).cast("long").alias("out_degree"))
+    ranks = pr.pagerank_to_fixed_point(vertices, None, "id", links=ring.withColumn("weight", F.lit(1.0))).collect()
+    assert len(ranks) == 50 and all(abs(r["rank"] - 0.02) < 1e-9 for r in ranks)
+    assert plans and not any("Broadcast" in plan for plan in plans)
