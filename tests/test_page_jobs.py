@@ -73,6 +73,14 @@ def test_pages_with_very_many_links_count_in_full(spark):
     assert found.where("id = 50 AND related_id = 2").first().n_common == 2
 
 
+def test_pages_that_very_many_link_to_count_in_full(spark):
+    edges = spark.createDataFrame([(s, d) for s in range(20) for d in (100, 101 + s % 3, 110 + s % 7)], "src_id long, dst_id long")
+    degrees = spark.createDataFrame([(s, 3) for s in range(20)], "id long, out_degree long")
+    expected = sorted(map(tuple, most_related(edges, degrees).collect()))
+    assert sorted(map(tuple, most_related(edges, degrees, linked_often=5).collect())) == expected
+    assert [row[3] for row in expected if row[0] == 100] == [7, 7, 6, 3, 3, 3, 3, 3, 3, 2]
+
+
 def test_delta_brings_the_old_graph_up_to_date(spark, folder):
     old, new = (clean_links(f"{folder}/{table}.parquet") for table in ("page_dump", "page_dump_next"))
     sides = [{(p, None) for p in links} | {(p, t) for p, ts in links.items() for t in ts} for links in (old, new)]
