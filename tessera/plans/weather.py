@@ -39,7 +39,7 @@ def observations(spark: SparkSession, data_dir: str, on_error: str = "drop") ->
 
 def ingest_observations(spark: SparkSession, raw: DataFrame, out_dir: str,
                         on_error: str = "drop") -> tuple[DataFrame, DataFrame]:
-    """Type raw readings in one scan and write the typed table and the
+    """Type raw readings and write the typed table and the
     quarantine table as the two ``status`` partitions of ``out_dir/readings``.
 
     Under ``on_error='fail'`` the first invalid row stops the job before

@@ -105,7 +105,7 @@ def triage_observations(raw: DataFrame, on_error: str = "drop") -> DataFrame:
     Valid rows carry the typed columns; quarantined rows carry their raw
     text in ``raw_*`` columns and a ``reason`` (typed columns NULL). Written
     partitioned by ``status``, this gives the typed table and the quarantine
-    table from a single scan. Under ``on_error='fail'`` the first invalid
+    table. Under ``on_error='fail'`` the first invalid
     row stops the job instead.
     """
     if on_error not in ON_ERROR_MODES:
@@ -139,7 +139,13 @@ TRIAGED_SCHEMA = (
 
 
 def write_triaged(raw: DataFrame, path: str, on_error: str = "drop") -> None:
-    triage_observations(raw, on_error).write.mode("errorifexists").partitionBy("status").parquet(path)
+    """Write the ``status`` partitions one after the other: rows stream through, where one partitioned write would sort each task's."""
+    rows = triage_observations(raw, on_error)
+    if on_error == "fail":  # all rows are valid, or the job stops
+        rows.drop("status").write.mode("errorifexists").parquet(f"{path}/status=valid")
+        return
+    for status in ("valid", "quarantine"):
+        rows.where(F.col("status") == status).drop("status").write.mode("errorifexists").parquet(f"{path}/status={status}")
 
 
 def load_triaged(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:

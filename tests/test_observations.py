@@ -141,3 +141,12 @@ def test_ingest_job_law_on_table(spark, data_root, scratch):
     assert set(bad.columns) >= set(raw.columns)
     with pytest.raises(Exception):
         ingest_observations(spark, raw, f"{scratch}/ingest_fail", on_error="fail")
+
+
+def test_both_tables_are_written_even_without_invalid_rows(spark, scratch):
+    """Each status is a write of its own, whose rows aren't sorted."""
+    from tessera.sources.observations import write_triaged
+
+    raw = spark.createDataFrame([Row("S1", "20190101", "TMAX", "5", None, None, None, None, None)], RAW_SCHEMA)
+    write_triaged(raw, f"{scratch}/readings")
+    assert [spark.read.parquet(f"{scratch}/readings/status={s}").count() for s in ("valid", "quarantine")] == [1, 0]
