@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.batches import parsed_pages
 from tessera.functions.links import link_targets, outlink_set
 from tessera.functions.markup import CONTAINER_ID, CONTAINER_TAG, PARSERS
 
@@ -26,15 +27,9 @@ def filter_pages(pages: DataFrame) -> DataFrame:
 
 def _href_batches(parser: str, container_id: str, container_tag: str):
     parse = PARSERS[parser]
-    out_type = pa.list_(pa.string())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            htmls = batch.column("html").to_pylist()
-            hrefs = [parse(h, container_id, container_tag) if h else [] for h in htmls]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("page"), pa.array(hrefs, type=out_type)], names=["page", "hrefs"]
-            )
+        return parsed_pages(batches, lambda html: parse(html, container_id, container_tag) if html else [], "hrefs", pa.list_(pa.string()))
 
     return run
 

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.batches import parsed_pages
 from tessera.functions.markup import xml_body_text
 
 # Words are runs of letters and decimal digits of any script.
@@ -22,9 +23,7 @@ def one_record_per_page(pages: DataFrame) -> DataFrame:
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = [xml_body_text(html) if html else "" for html in batch.column("html").to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("page"), pa.array(texts, pa.string())], names=["page", "text"])
+    return parsed_pages(batches, lambda html: xml_body_text(html) if html else "", "text", pa.string())
 
 
 def article_texts(pages: DataFrame) -> DataFrame:

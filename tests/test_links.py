@@ -1,5 +1,6 @@
 import bz2
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import Row
 
@@ -87,3 +88,12 @@ def test_html_parser_over_dump(spark):
     records = lk.filter_pages(split_records(lines_frame(spark)))
     got = {r.page: list(r.hrefs) for r in lk.extract_links(records, "html").collect() if r.page == "Broken"}
     assert got == {"Broken": ["./A.html", "./B.html"]}
+
+
+def test_large_batches_are_parsed_a_few_pages_at_a_time():
+    """Made-up pages of 1.5 MB each: only one is parsed before its links are passed on."""
+    html = '<div id="bodyContent"><a href="./a.html">a</a>' + "x" * 1_500_000 + "</div>"
+    batch = pa.RecordBatch.from_pydict({"page": ["a", "b", "c", "d"], "html": [html, html, None, html]})
+    found = list(lk._href_batches("xml", "bodyContent", "div")(iter([batch])))
+    assert len(found) == 3
+    assert pa.Table.from_batches(found)["hrefs"].to_pylist() == [["./a.html"], ["./a.html"], [], ["./a.html"]]
