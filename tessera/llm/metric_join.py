@@ -6,9 +6,10 @@ rests on that, and finds every pair:
 
 1. A text with too many shingles that occur nowhere else has no partner. Most
    texts end here.
-2. Similar texts share one of their first shingles, in the order of hashes. For
-   each such shingle one text is the pivot of a region, to which all others with
-   that shingle belong.
+2. Similar texts share one of their first shingles, in the order of hashes with
+   the most frequent ones last. For each such shingle one text is the pivot of a
+   region, to which all others with that shingle belong, unless they are too long
+   or too short to be similar.
 3. A large region is divided among some of its texts as new pivots. Each member
    goes to the nearest, and also to those hardly farther away: whoever is similar
    to it may lie just beyond the border, by no more than twice the greatest
@@ -20,6 +21,9 @@ rests on that, and finds every pair:
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -39,6 +43,9 @@ PART_SHINGLES = 1_000_000  # of a region in one of the two parts that are compar
 MEMBER_SHINGLES = 500  # what a member counts for besides its own, so a part has 2,000 members at most
 COLUMNS = 4096  # shingles in one matrix product
 COPIED_KEYS = 2_000_000  # up to so many row keys, of 8 bytes, are copied to every task
+SHORTENED_BITS = 24  # of hashes, where it only matters whether shingles occur again
+FREQUENT_SHINGLES = 200_000  # at most so many are put last
+SETS_AT_A_TIME = 500
 COPIED_SHINGLES = 4_000_000  # of all pivots together, in the same way
 
 SUMMARY = T.StructType([
@@ -67,22 +74,84 @@ def _sets(shingle_words: int, below: int | None):
     return begin
 
 
-def _may_have_partners(sets: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    """Sets with few enough shingles of their own.
+def _occurrences(shingles: DataFrame, members: int = REGION_MEMBERS) -> DataFrame:
+    """(member, own, shingle, n): how many shingles each member has to itself, and which are in more than ``members`` rows.
 
-    ``sets`` has ``member`` and ``n_shingles``, ``shingles`` has ``member`` and ``shingle``.
+    ``shingles`` has ``member`` and ``shingle``. Hashes move without their last
+    bytes, so a few own shingles may be taken for common ones, never the reverse.
     """
-    own = shingles.groupBy("shingle").agg(F.min("member").alias("member"), F.max("member").alias("last")).where("member = last")
-    own = own.groupBy("member").agg(F.count("*").alias("own"))
+    found = shingles.groupBy(_short("shingle").alias("shingle")).agg(F.min("member").alias("member"), F.max("member").alias("last"), F.count("*").alias("n"))
+    alone = F.col("member") == F.col("last")
+    found = found.where(alone | (F.col("n") > members)).groupBy(F.when(alone, F.col("member")).alias("member"), F.when(~alone, F.col("shingle")).alias("shingle"))
+    return found.agg(F.count("*").alias("own"), F.max("n").alias("n"))
+
+
+def _short(shingle: str) -> Column:
+    return F.shiftleft(F.shiftright(shingle, SHORTENED_BITS), SHORTENED_BITS)
+
+
+def _may_have_partners(sets: DataFrame, occurrences: DataFrame, percent: int) -> DataFrame:
+    """Sets with few enough shingles of their own; ``sets`` has ``member`` and ``n_shingles``."""
+    own = occurrences.where("member IS NOT NULL").select("member", "own")
     return sets.join(own, "member", "left").where(100 * F.coalesce("own", F.lit(0)) <= (100 - percent) * F.col("n_shingles")).drop("own")
 
 
-def _first_regions(sets: DataFrame, percent: int) -> DataFrame:
+def _most_frequent(occurrences: DataFrame) -> np.ndarray:
+    """Shortened hashes of the most frequent shingles. Which ones are left out changes only how many texts meet."""
+    most = occurrences.where("shingle IS NOT NULL").orderBy(F.desc("n"), "shingle").limit(FREQUENT_SHINGLES)
+    return most.select("shingle").toArrow()["shingle"].to_numpy()
+
+
+def _first_shingles(sets: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame:
+    """(member, n_shingles, shingle): as many shingles of each set as it takes to have one in common with any partner.
+
+    All sets are read in the order of hashes, but the ``frequent`` shingles come
+    last, since they lead to texts that have little else in common.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, SETS_AT_A_TIME):
+                part = batch.slice(start, SETS_AT_A_TIME)
+                size = part.column("n_shingles").to_numpy().astype(np.int64)
+                values, owner = part.column("shingles").flatten().to_numpy(), np.repeat(np.arange(len(size)), size)
+                late = np.isin(values >> SHORTENED_BITS << SHORTENED_BITS, frequent)
+                values = values[np.lexsort((late, owner))]  # keeps the order of hashes
+                firsts = size - (size * percent + 99) // 100 + 1  # any partner has all but these, less one
+                chosen = np.arange(len(values)) - np.repeat(np.cumsum(size) - size, size) < np.repeat(firsts, size)
+                rows = owner[chosen]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("member").take(pa.array(rows)), pa.array(size[rows]), pa.array(values[chosen])], ["member", "n_shingles", "shingle"],
+                )
+
+    return sets.select("member", "n_shingles", "shingles").mapInArrow(run, "member long, n_shingles long, shingle long")
+
+
+def _pivots(firsts: DataFrame) -> DataFrame:
+    """(shingle, scale, pivot): the smallest of the sets that share a first shingle and may be similar by their sizes.
+
+    Partners lie on the same scale of sizes or on neighbouring ones, so a scale
+    without sets parts the smaller ones from the larger.
+    """
+    scales = firsts.groupBy("shingle", "scale").agg(F.min("member").alias("least"), F.max("member").alias("last"))
+    shared = scales.groupBy("shingle").agg(F.collect_list(F.struct("scale", "least", "last")).alias("all")).where("size(all) > 1 OR all[0].least < all[0].last")
+    begins = F.filter("all.scale", lambda s: ~F.array_contains("all.scale", s - 1))
+
+    def begin(scale: Column) -> Column:
+        return F.array_max(F.filter("begins", lambda b: b <= scale))
+
+    runs = shared.withColumn("begins", begins).select("shingle", "all", "begins", F.explode("all.scale").alias("scale")).select(
+        "shingle", "scale", F.filter("all", lambda e: begin(e["scale"]) == begin(F.col("scale"))).alias("run"),
+    )
+    return runs.select("shingle", "scale", F.array_min("run.least").alias("pivot"), F.array_max("run.last").alias("last")).where("pivot < last")
+
+
+def _first_regions(sets: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame:
     """Every set in the regions of the pivots it shares a first shingle with."""
-    least = F.floor((F.col("n_shingles") * percent + 99) / 100)  # shingles that any partner has too
-    firsts = sets.select("member", F.explode(F.slice("shingles", F.lit(1), (F.col("n_shingles") - least + 1).cast("int"))).alias("shingle"))
-    pivots = firsts.groupBy("shingle").agg(F.min("member").alias("pivot"), F.max("member").alias("last")).where("pivot < last")
-    met = stored(firsts.join(pivots, "shingle").select("member", "pivot").distinct(), "regions")
+    scale = F.floor(F.log("n_shingles") / (math.log(100 / percent) + 1e-9))
+    firsts = stored(_first_shingles(sets, frequent, percent).select("member", scale.alias("scale"), "shingle"), "shingles")
+    pivots = _pivots(firsts)
+    met = stored(firsts.join(pivots, ["shingle", "scale"]).select("member", "pivot").distinct(), "regions")
     # a pivot that lies in the region of a smaller one leaves its own region to it, so copies of a text meet once
     under = met.groupBy(F.col("member").alias("pivot")).agg(F.min("pivot").alias("region"))
     placed = met.join(under, "pivot").groupBy("member").agg(F.array_sort(F.collect_set("region")).alias("regions"))
@@ -229,18 +298,20 @@ def similar_documents(
     ), "summaries")
 
     sample = found.select(F.col("shingle_set").alias("member"), F.explode("sample").alias("shingle"))
-    keys = stored(_may_have_partners(sets, sample, percent).select("key"), "summaries")
+    keys = stored(_may_have_partners(sets, _occurrences(sample), percent).select("key"), "summaries")
     if keys.count() <= COPIED_KEYS:
         keys = F.broadcast(keys)  # else all texts are shuffled to find these
     texts = keyed.select("key", "text").join(keys, "key", "left_semi")
     full = stored(annotate(texts, [], "text", _sets(shingle_words, None), SHINGLES).select("member", F.size("shingles").alias("n_shingles"), "shingles"), "shingles")
     every = full.select("member", F.explode("shingles").alias("shingle"))
-    names = stored(_may_have_partners(full.select("member", "n_shingles").distinct(), every, percent).select("member"), "shingles")
+    occurrences = stored(_occurrences(every), "shingles")
+    frequent = _most_frequent(occurrences)
+    names = stored(_may_have_partners(full.select("member", "n_shingles").distinct(), occurrences, percent).select("member"), "shingles")
     if names.count() <= COPIED_KEYS:
         names = F.broadcast(names)
     likely = stored(full.join(names, "member", "left_semi"), "shingles")  # repeated rows give a set more than once
 
-    regions = divide_regions(stored(_first_regions(likely, percent), "regions"), percent, region_members)
+    regions = divide_regions(stored(_first_regions(likely, frequent, percent), "regions"), percent, region_members)
     compared = stored(compare_regions(regions, percent, part_shingles), "links")
     links = compared.groupBy("member").agg(F.sum("links").alias("n_links"))
     groups = connected_components(compared.where("joined < member").select("member", "joined"))

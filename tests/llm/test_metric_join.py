@@ -1,6 +1,9 @@
 import random
 
-from tessera.llm.metric_join import similar_documents
+import numpy as np
+from pyspark.sql import functions as F
+
+from tessera.llm.metric_join import _first_regions, _most_frequent, _occurrences, similar_documents
 from tests.llm.test_near_duplicates import shingles
 
 
@@ -51,3 +54,25 @@ def test_odd_tables(spark, odd_docs):
     found = similar_documents(odd_docs, ["doc_id"])
     assert rows(found) == compared_in_pairs([(r.doc_id, r.text) for r in odd_docs.collect()])
     assert similar_documents(odd_docs.limit(0), ["doc_id"]).count() == 0
+
+
+def shingle_table(spark, sets):
+    # made-up hashes, in ascending order as the real ones
+    rows = [(member, len(shingles), [s << 32 for s in sorted(shingles)]) for member, shingles in sets.items()]
+    return spark.createDataFrame(rows, "member long, n_shingles int, shingles array<long>")
+
+
+def test_a_common_passage_brings_only_partners_together(spark):
+    passage = set(range(30))  # these come first in the order of hashes
+    sets = {i: passage | {1000 * (i // 2 + 1) + k for k in range(70)} | {10**6 + i} for i in range(80)}
+    table = shingle_table(spark, sets)
+    frequent = _most_frequent(_occurrences(table.select("member", F.explode("shingles").alias("shingle")), members=20))
+    assert sorted(frequent) == [s << 32 for s in sorted(passage)]
+    found = {(r.region, r.member) for r in _first_regions(table, frequent, 80).collect()}
+    assert found == {(i - i % 2, i) for i in range(80)}
+
+
+def test_texts_of_very_different_length_do_not_meet(spark):
+    table = shingle_table(spark, {1: range(100), 2: range(1000), 3: range(1, 1001), 4: range(81)})
+    found = {(r.region, r.member) for r in _first_regions(table, np.zeros(0, np.int64), 80).collect()}
+    assert found == {(1, 1), (1, 4), (2, 2), (2, 3)}
