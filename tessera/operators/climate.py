@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.stations import SUMMARY_COLUMNS, select_elements, summarize, with_means
-from tessera.session import cut_lineage
 
 EARTH_RADIUS_KM = 6371.0
 NEIGHBOUR_KM = 100.0
 PLAUSIBLE = (-1000, 1000)  # tenths of a degree
+AREA_DEGREES = 2
 CELL_DEGREES = 5
 BAND_METRES = 500
 
@@ -25,6 +25,14 @@ def located(stations: DataFrame) -> DataFrame:
     return stations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select("station_id", "latitude", "longitude")
 
 
+def great_circle_km(latitude: Column, longitude: Column, other_latitude: Column, other_longitude: Column) -> Column:
+    """Distance of two positions in degrees along the surface of a sphere."""
+    half_lat = (F.radians(other_latitude) - F.radians(latitude)) / 2
+    half_lon = (F.radians(other_longitude) - F.radians(longitude)) / 2
+    chord = F.pow(F.sin(half_lat), 2) + F.cos(F.radians(latitude)) * F.cos(F.radians(other_latitude)) * F.pow(F.sin(half_lon), 2)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
+
+
 def nearby_pairs(stations: DataFrame, distance_km: float = NEIGHBOUR_KM) -> DataFrame:
     """(station_id, neighbour_id, km) of different stations within a great-circle distance.
 
@@ -43,13 +51,9 @@ def nearby_pairs(stations: DataFrame, distance_km: float = NEIGHBOUR_KM) -> Data
     around = points.select(F.col("station_id").alias("neighbour_id"), *(F.col(c).alias(f"other_{c}") for c in ("latitude", "longitude")), *cubes)
     for cube in cubes:
         around = around.withColumn(cube, F.explode(F.array(*(F.col(cube) + step for step in (-1, 0, 1)))))
-    half_lat = (F.radians("other_latitude") - latitude) / 2
-    half_lon = (F.radians("other_longitude") - longitude) / 2
-    chord = F.pow(F.sin(half_lat), 2) + F.cos(latitude) * F.cos(F.radians("other_latitude")) * F.pow(F.sin(half_lon), 2)
     pairs = points.join(around, cubes).where("station_id != neighbour_id")
-    return pairs.select("station_id", "neighbour_id", (2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))).alias("km")).where(
-        F.col("km") <= distance_km
-    )
+    km = great_circle_km(*(F.col(c) for c in ("latitude", "longitude", "other_latitude", "other_longitude")))
+    return pairs.select("station_id", "neighbour_id", km.alias("km")).where(F.col("km") <= distance_km)
 
 
 def daily_values(obs: DataFrame, element: str = "TMAX") -> DataFrame:
@@ -57,10 +61,42 @@ def daily_values(obs: DataFrame, element: str = "TMAX") -> DataFrame:
     return select_elements(obs, [element]).groupBy("station_id", "obs_date").agg(F.avg("value").alias("value"))
 
 
-def neighbour_values(days: DataFrame, pairs: DataFrame) -> DataFrame:
-    """(station_id, obs_date, value, neighbour_id, neighbour_value) for every day on which both have a value."""
-    other = days.select(F.col("station_id").alias("neighbour_id"), "obs_date", F.col("value").alias("neighbour_value"))
-    return days.join(pairs.select("station_id", "neighbour_id"), "station_id").join(other, ["neighbour_id", "obs_date"])
+def areas_of_use(stations: DataFrame, distance_km: float = NEIGHBOUR_KM) -> DataFrame:
+    """(station_id, area, home, latitude, longitude): the areas in which a station's values are needed.
+
+    These are its own (``home``) and those of its neighbours. Stations without
+    neighbours are left out.
+    """
+    cell = F.struct(*(F.floor(F.col(c) / AREA_DEGREES).alias(c) for c in ("latitude", "longitude")))
+    places = located(stations).withColumn("own", cell)
+    pairs = nearby_pairs(stations, distance_km).join(places.select("station_id", F.col("own").alias("area")), "station_id")
+    used = pairs.select(F.explode(F.array("station_id", "neighbour_id")).alias("station_id"), "area").distinct()
+    return used.join(places, "station_id").select("station_id", "area", (F.col("area") == F.col("own")).alias("home"), "latitude", "longitude")
+
+
+def nearby_departures(days: DataFrame, stations: DataFrame, distance_km: float = NEIGHBOUR_KM) -> DataFrame:
+    """(area, year, station_id, obs_date, departure, neighbours): a day's value minus the median of
+    the values of the ``neighbours``, for every day on which there are any.
+
+    Values move once, to the areas that need them, and not once for each pair of
+    stations. An area's year stays in one partition, by which results can be grouped.
+    """
+    placed = days.join(areas_of_use(stations, distance_km), "station_id").withColumn("year", F.year("obs_date")).repartition("area", "year")
+    reading = F.struct("station_id", "value", "latitude", "longitude", "home")
+    together = placed.groupBy("area", "year", "obs_date").agg(F.collect_list(reading).alias("readings"))
+
+    def others(a: Column) -> Column:
+        def near(b: Column) -> Column:
+            km = great_circle_km(a["latitude"], a["longitude"], b["latitude"], b["longitude"])
+            return (a["station_id"] != b["station_id"]) & (km <= distance_km)
+
+        return F.struct(a["station_id"].alias("station_id"), a["value"].alias("value"), F.filter("readings", near).alias("near"))
+
+    compared = together.select("area", "year", "obs_date", F.inline(F.transform(F.filter("readings", lambda a: a["home"]), others)))
+    values = compared.where(F.size("near") > 0).withColumn("values", F.sort_array("near.value"))
+    return values.select(
+        "area", "year", "station_id", "obs_date", (F.col("value") - _median(F.col("values"))).alias("departure"), F.col("near.station_id").alias("neighbours")
+    )
 
 
 def neighbour_departures(compared: DataFrame) -> DataFrame:
@@ -69,13 +105,22 @@ def neighbour_departures(compared: DataFrame) -> DataFrame:
     return days.select("station_id", "obs_date", (F.col("value") - F.col("median")).alias("departure"))
 
 
-def neighbour_check(compared: DataFrame) -> DataFrame:
-    """How far each station's days lie from those of its neighbours; large medians point to faulty or misplaced stations."""
-    used = compared.select("station_id", "neighbour_id").distinct().groupBy("station_id").agg(F.count("*").alias("n_neighbours"))
-    departures = neighbour_departures(compared).groupBy("station_id").agg(
-        F.count("*").alias("n_days"), F.median("departure").alias("median_departure"), F.max(F.abs("departure")).alias("max_departure"),
+def neighbour_check(departures: DataFrame) -> DataFrame:
+    """How far each station's days lie from those of its neighbours; large medians point to faulty or misplaced stations.
+
+    ``departures`` are those of ``nearby_departures``; each year becomes one row
+    before a station's years are brought together.
+    """
+    greatest = F.max(F.abs("departure")).alias("greatest")
+    years = departures.groupBy("area", "year", "station_id").agg(F.collect_list("departure").alias("days"), F.collect_set("neighbours").alias("used"), greatest)
+    years = years.withColumn("used", F.array_distinct(F.flatten("used")))
+    all_years = years.groupBy("station_id").agg(
+        F.flatten(F.collect_list("days")).alias("days"), F.flatten(F.collect_list("used")).alias("used"), F.max("greatest").alias("max_departure"),
+    ).withColumn("days", F.sort_array("days"))
+    return all_years.select(
+        "station_id", F.size(F.array_distinct("used")).cast("long").alias("n_neighbours"), F.size("days").cast("long").alias("n_days"),
+        _median(F.col("days")).alias("median_departure"), "max_departure",
     )
-    return used.join(departures, "station_id")
 
 
 def station_breaks(compared: DataFrame) -> DataFrame:
@@ -85,7 +130,12 @@ def station_breaks(compared: DataFrame) -> DataFrame:
     mean; ``shift`` is the later mean less the earlier. Stations compared in
     fewer than three years are left out. Of equally good splits the first counts.
     """
-    yearly = neighbour_departures(compared).groupBy("station_id", F.year("obs_date").alias("year")).agg(F.avg("departure").alias("value"))
+    return departure_breaks(neighbour_departures(compared))
+
+
+def departure_breaks(departures: DataFrame) -> DataFrame:
+    """``station_breaks`` of daily departures from the neighbours."""
+    yearly = departures.groupBy("station_id", F.year("obs_date").alias("year")).agg(F.avg("departure").alias("value"))
     station = Window.partitionBy("station_id")  # one row a year
     before = station.orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
     # sums of values around zero keep their last digits
@@ -104,8 +154,7 @@ def station_breaks(compared: DataFrame) -> DataFrame:
 
 def station_breaks_of(obs: DataFrame, stations: DataFrame) -> DataFrame:
     """``station_breaks`` of plausible daily TMAX values, against stations within 100 km."""
-    days = cut_lineage(daily_values(obs.where(F.col("value").between(*PLAUSIBLE))))
-    return station_breaks(neighbour_values(days, nearby_pairs(stations)))
+    return departure_breaks(nearby_departures(daily_values(obs.where(F.col("value").between(*PLAUSIBLE))), stations))
 
 
 def _median(sorted_values: Column) -> Column:
@@ -165,6 +214,5 @@ def regional_climate(obs: DataFrame, stations: DataFrame, band_metres: int = BAN
 
 def neighbour_check_of(obs: DataFrame, stations: DataFrame, distance_km: float = NEIGHBOUR_KM) -> DataFrame:
     """``neighbour_check`` of TMAX readings against all stations within a distance."""
-    days = cut_lineage(daily_values(obs))  # read by four joins
-    return neighbour_check(neighbour_values(days, nearby_pairs(stations, distance_km)))
+    return neighbour_check(nearby_departures(daily_values(obs), stations, distance_km))
 

@@ -1,12 +1,14 @@
 """Station comparisons against their SQL statements, and where positions are awkward."""
 
+import datetime
 import math
 import os
+import statistics
 
 import duckdb
 import pytest
 
-from tessera.operators.climate import nearby_pairs, station_breaks
+from tessera.operators.climate import areas_of_use, nearby_departures, nearby_pairs, station_breaks
 from tessera.plans import climate
 from tessera.plans import climate_sql as sql
 from tests.test_weather_sql import folders
@@ -55,3 +57,22 @@ def test_a_moved_station_is_found(spark):
     compared = spark.createDataFrame(rows, "station_id string, obs_date string, value double, neighbour_id string, neighbour_value double")
     found = station_breaks(compared.selectExpr("station_id", "date(obs_date) AS obs_date", "value", "neighbour_id", "neighbour_value"))
     assert sorted(map(tuple, found.collect())) == [("moved", 6, 2003, 20.0), ("steady", 3, 2001, 0.0)]
+
+
+def test_values_move_once_however_many_neighbours_there_are(spark):
+    """Made-up stations: 30 close together, two on either side of the date line and one alone."""
+    places = [(f"s{i:02}", 51.0 + i / 100, 11.0) for i in range(30)] + [("east", 10.0, 179.9), ("west", 10.0, -179.9), ("alone", -30.0, 20.0)]
+    stations = spark.createDataFrame(places, "station_id string, latitude double, longitude double")
+    areas = areas_of_use(stations).collect()
+    assert sorted(a.station_id for a in areas if a.home) == sorted(p[0] for p in places if p[0] != "alone")
+    assert len(areas) == 30 + 2 * 2
+
+    rows = [(p[0], datetime.date(2020, 1, day), float(i * i % 17 + day)) for i, p in enumerate(places) for day in (1, 2, 3) if (i + day) % 3 or p[0] == "east"]
+    found = nearby_departures(spark.createDataFrame(rows, "station_id string, obs_date date, value double"), stations).collect()
+    near = {s: [p[0] for p in places if p[0] != s and p[0][0] == "s" == s[0] or {p[0], s} == {"east", "west"}] for s, *_ in places}
+    expected = {}
+    for station, date, value in rows:
+        others = {s: v for s, d, v in rows if d == date and s in near[station]}
+        if others:
+            expected[station, date] = (value - statistics.median(others.values()), sorted(others))
+    assert {(r.station_id, r.obs_date): (r.departure, sorted(r.neighbours)) for r in found} == expected and len(found) == len(expected)
