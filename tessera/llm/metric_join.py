@@ -51,12 +51,24 @@ COPIED_SHINGLES = 4_000_000  # of all pivots together, in the same way
 SUMMARY = T.StructType([
     T.StructField("n_shingles", T.LongType()),
     T.StructField("shingle_set", T.LongType()),
-    T.StructField("sample", T.ArrayType(T.LongType())),
 ])
 SHINGLES = T.StructType([T.StructField("member", T.LongType()), T.StructField("shingles", T.ArrayType(T.LongType()))])
 
 
-def _sets(shingle_words: int, below: int | None):
+def _summaries(shingle_words: int):
+    """Size and number of each text's shingle set."""
+
+    def begin():
+        def compute(texts: pa.Array) -> list[pa.Array]:
+            _, counts, names = shingle_sets(texts, shingle_words)
+            return [pa.array(counts), pa.array(names, pa.int64())]
+
+        return compute
+
+    return begin
+
+
+def _sets(shingle_words: int, below: int | None = None):
     """Shingle sets of texts; only hashes ``below`` a limit are returned, if there is one."""
 
     def begin():
@@ -67,7 +79,7 @@ def _sets(shingle_words: int, below: int | None):
                 return [names, ragged(pa.array(hashes), counts)]
             low = hashes < below
             owner = np.repeat(np.arange(len(counts)), counts)[low]
-            return [pa.array(counts), names, ragged(pa.array(hashes[low]), np.bincount(owner, minlength=len(counts)))]
+            return [names, ragged(pa.array(hashes[low]), np.bincount(owner, minlength=len(counts)))]
 
         return compute
 
@@ -289,20 +301,21 @@ def similar_documents(
     """
     key = F.xxhash64(F.col(id), F.col(text))
     keyed = docs.select(F.struct(*(F.col(f"`{name}`") for name in keep)).alias("row"), F.col(id).alias("id"), key.alias("key"), F.col(text).alias("text"))
-    summed = stored(annotate(keyed, ["row", "id", "key"], "text", _sets(shingle_words, SAMPLED_HASHES), SUMMARY).select(
-        "row.row", "row.id", "row.key", "n_shingles", "shingle_set", "sample",
+    summed = stored(annotate(keyed, ["row", "id", "key"], "text", _summaries(shingle_words), SUMMARY).select(
+        "row.row", "row.id", "row.key", "n_shingles", "shingle_set",
     ), "summaries")
     found = summed.where("shingle_set IS NOT NULL")
     sets = stored(found.groupBy(F.col("shingle_set").alias("member")).agg(
         F.first("n_shingles").alias("n_shingles"), F.min("id").alias("first_id"), F.min("key").alias("key"),
     ), "summaries")
 
-    sample = found.select(F.col("shingle_set").alias("member"), F.explode("sample").alias("shingle"))
+    # read from the texts once more, since storing these hashes takes half as much room as the texts
+    sample = annotate(keyed, [], "text", _sets(shingle_words, SAMPLED_HASHES), SHINGLES).select("member", F.explode("shingles").alias("shingle"))
     keys = stored(_may_have_partners(sets, _occurrences(sample), percent).select("key"), "summaries")
     if keys.count() <= COPIED_KEYS:
         keys = F.broadcast(keys)  # else all texts are shuffled to find these
     texts = keyed.select("key", "text").join(keys, "key", "left_semi")
-    full = stored(annotate(texts, [], "text", _sets(shingle_words, None), SHINGLES).select("member", F.size("shingles").alias("n_shingles"), "shingles"), "shingles")
+    full = stored(annotate(texts, [], "text", _sets(shingle_words), SHINGLES).select("member", F.size("shingles").alias("n_shingles"), "shingles"), "shingles")
     every = full.select("member", F.explode("shingles").alias("shingle"))
     occurrences = stored(_occurrences(every), "shingles")
     frequent = _most_frequent(occurrences)
@@ -320,7 +333,7 @@ def similar_documents(
     )
     least = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
     known = groups.join(least, "component").join(links, "member", "left").select(F.col("member").alias("shingle_set"), "component_id", "n_links")
-    return summed.drop("sample").join(known, "shingle_set", "left").select(
+    return summed.join(known, "shingle_set", "left").select(
         "row", "n_shingles", "shingle_set", F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.when(F.col("shingle_set").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id"),
     )

@@ -1,8 +1,11 @@
+import os
 import random
+from urllib.parse import urlparse
 
 import numpy as np
 from pyspark.sql import functions as F
 
+from tessera.llm import metric_join
 from tessera.llm.metric_join import _first_regions, _most_frequent, _occurrences, similar_documents
 from tests.llm.test_near_duplicates import shingles
 
@@ -76,3 +79,21 @@ def test_texts_of_very_different_length_do_not_meet(spark):
     table = shingle_table(spark, {1: range(100), 2: range(1000), 3: range(1, 1001), 4: range(81)})
     found = {(r.region, r.member) for r in _first_regions(table, np.zeros(0, np.int64), 80).collect()}
     assert found == {(1, 1), (1, 4), (2, 2), (2, 3)}
+
+
+def test_texts_without_partners_take_little_room(spark, monkeypatch):
+    """What is stored of texts that have nothing in common is small beside the texts."""
+    rng = random.Random(5)
+    docs = [(i, " ".join(f"v{rng.randrange(10**9)}" for _ in range(2000))) for i in range(100)]
+    tables = []
+
+    def stored(df, name):
+        tables.append(store(df, name))
+        return tables[-1]
+
+    store = metric_join.stored
+    monkeypatch.setattr(metric_join, "stored", stored)
+    found = similar_documents(spark.createDataFrame(docs, "doc_id long, text string"), ["doc_id"])
+    assert rows(found) == sorted(((i, 1996, 0, i) for i, _ in docs), key=str)
+    size = sum(os.path.getsize(urlparse(file).path) for table in tables for file in table.inputFiles())
+    assert size < sum(len(text) for _, text in docs) / 10
