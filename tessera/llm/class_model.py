op8_brown_class_scores: move pairs with a rare word once

Symptom: op8_brown_class_scores shuffled about seven times as many bytes as it read.
Evidence: On 0.10 GB of documents, pairs with a rare word went through two joins in each sweep and in scoring, though nearly all have only one such word; after each sweep a further join brought back the counts of rare words.
Fix: A pair is joined by its one rare word, only pairs of two rare words are joined twice, counts come from the neighbours that are added up anyway, and frequent words no longer carry their numbers into the last joins.
Effect: at 0.6 GB of input CPU 1004 -> 939 s, shuffle 3.25 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 8.22 -> 9.43 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 180 -> 206 MB; at 6 GB of input CPU 6736 -> 6192 s, shuffle 29.55 -> 20.32 GB, spill 0.00 -> 0.00 GB, read 80.19 -> 93.20 GB, longest task 24 -> 28 s, peak JVM execution memory of a task 453 -> 470 MB; with hot keys, at 0.6 GB of input CPU 470 -> 521 s, shuffle 0.60 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 2.47 -> 2.81 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 307 -> 126 MB.

@@ -114,17 +114,24 @@ def _numbered(shared):
 
 
 def _joined(pairs: DataFrame, others: DataFrame, end: int) -> DataFrame:
-    """Add ``before_class``, ``word_class`` and ``word_count`` of words that aren't copied to tasks; null for the rest."""
-    for name in ("before", "word"):
-        # frequent words find nothing; a key of their own for each pair spreads them over the tasks
-        key = F.when(F.col(name).between(0, end), F.xxhash64("before", "word")).otherwise(F.col(name))
-        looked_up = ~F.col(name).between(0, end) & F.col("found").isNotNull()
-        found = others.select(F.col("word").alias("found"), F.col("class").alias("found_class"), F.col("count").alias("found_count"))
-        pairs = pairs.join(found, key == F.col("found"), "left").withColumn(f"{name}_class", F.when(looked_up, F.col("found_class")))
-        if name == "word":
-            pairs = pairs.withColumn("word_count", F.when(looked_up, F.col("found_count")))
-        pairs = pairs.drop("found", "found_class", "found_count")
-    return pairs
+    """Add ``before_class``, ``word_class`` and ``word_count`` of words that aren't copied to tasks; null for the rest.
+
+    Few pairs have two such words. All others are moved once, to their one word.
+    """
+    rare = {name: ~F.col(name).between(0, end) for name in ("before", "word")}
+    both = rare["before"] & rare["word"]
+
+    def found(name: str) -> DataFrame:
+        return others.select(F.col("word").alias(f"{name}_found"), F.col("class").alias(f"{name}_class"), F.col("count").alias(f"{name}_count"))
+
+    one = pairs.where(~both).join(found("one"), F.when(rare["word"], F.col("word")).otherwise(F.col("before")) == F.col("one_found"), "left").select(
+        *pairs.columns, F.when(rare["before"], F.col("one_class")).alias("before_class"),
+        F.when(rare["word"], F.col("one_class")).alias("word_class"), F.when(rare["word"], F.col("one_count")).alias("word_count"),
+    )
+    two = pairs.where(both)
+    for name in rare:
+        two = two.join(found(name), F.col(name) == F.col(f"{name}_found"), "left")
+    return one.union(two.select(one.columns))
 
 
 def _classed(rare: DataFrame, others: DataFrame | None, end: int) -> DataFrame:
@@ -246,13 +253,18 @@ def likeliest_classes(seen: np.ndarray, first: np.ndarray, table: np.ndarray) ->
 
 
 def _dealt(table: np.ndarray):
+    """The class of each word, and how often it occurs."""
+
     def deal(batches):
         for batch in batches:
             if batch.num_rows:
                 offsets = batch.column(1).offsets.to_numpy()
                 packed, start = text_bytes(batch.column(1).flatten().cast(pa.binary()))
-                classes = likeliest_classes(packed.view(np.int64), start[offsets - offsets[0]] // 8, table)
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(classes.astype(np.int32))], ["word", "class"])
+                seen, first = packed.view(np.int64), start[offsets - offsets[0]] // 8
+                classes = likeliest_classes(seen, first, table)
+                times, place = np.divmod(seen, 2 * WIDTH)
+                count = np.add.reduceat(times * (place < WIDTH), first[:-1])  # a word has one token before it wherever it occurs
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(classes.astype(np.int32)), pa.array(count)], ["word", "class", "count"])
 
     return deal
 
@@ -323,7 +335,6 @@ def _train(texts: DataFrame, counts: DataFrame) -> tuple[ClassModel, int, int, D
     numbers = np.empty(len(n), np.int64)
     numbers[by_count] = np.arange(len(n))
     head, end = Head(hashes, numbers, np.append(n[by_count], ends)), len(n)
-    others = counts.where(~frequent) if power else None
 
     numbered = stored(texts.mapInArrow(_numbered(context.broadcast(head)), "tokens binary, before long, word long"), "tokens")
     packed = numbered.where("tokens IS NOT NULL").select("tokens")
@@ -334,7 +345,7 @@ def _train(texts: DataFrame, counts: DataFrame) -> tuple[ClassModel, int, int, D
     of[:first] = exchange_classes(start)
     of[end] = END_CLASS
 
-    dealt = None  # classes of the other words
+    dealt = None  # classes and counts of the other words
     for _ in range(PARALLEL_SWEEPS):
         shared = context.broadcast(of)
         classed = _classed(rare, dealt, end)
@@ -342,12 +353,12 @@ def _train(texts: DataFrame, counts: DataFrame) -> tuple[ClassModel, int, int, D
         seen = packed.mapInArrow(_neighbours(_packed_pairs, shared), "word long, seen binary").union(
             classed.mapInArrow(_neighbours(_rare_pairs, shared), "word long, seen binary")
         ).groupBy("word").agg(F.collect_list("seen").alias("seen"))
-        found = stored(seen.mapInArrow(_dealt(table), "word long, class int"), "classes")
-        held = found.where(F.col("word").between(0, end - 1)).toArrow()
+        found = stored(seen.mapInArrow(_dealt(table), "word long, class int, count long"), "classes")
+        held = found.where(F.col("word").between(0, end - 1)).select("word", "class").toArrow()
         of = of.copy()
         of[held["word"].to_numpy()] = held["class"].to_numpy()
-        if others is not None:
-            dealt = stored(found.where(~F.col("word").between(0, end)).join(others, "word"), "classes")
+        if power:
+            dealt = found.where(~F.col("word").between(0, end))
     table = _class_table(packed, _classed(rare, dealt, end), context.broadcast(of))
     in_class = table.sum(0)
     table[NO_CLASS] = in_class  # after an unknown word, classes are as frequent as anywhere
@@ -392,11 +403,10 @@ def _scorer(shared):
             pairs = pairs[np.lexsort(pairs.T[::-1])]
             once = np.flatnonzero(np.append(True, (pairs[1:] != pairs[:-1]).any(axis=1))[:len(pairs)])
             pairs, times = pairs[once], np.diff(once, append=len(pairs))
-            classes = [
-                pa.array(model.of[np.where(inside, side, 0)], pa.int32(), mask=~inside)
-                for side in pairs[:, 1:].T for inside in [(side >= 0) & (side <= end)]
-            ]
-            others = pa.StructArray.from_arrays([pa.array(pairs[:, 1]), pa.array(pairs[:, 2]), pa.array(times), *classes], SCORED["others"].dataType.elementType.names)
+            sides = [(side, (side >= 0) & (side <= end)) for side in pairs[:, 1:].T]
+            classes = [pa.array(model.of[np.where(inside, side, 0)], pa.int32(), mask=~inside) for side, inside in sides]
+            names = [pa.array(np.where(inside, end, side)) for side, inside in sides]  # of words that are held, only the class matters from here on
+            others = pa.StructArray.from_arrays([*names, pa.array(times), *classes], SCORED["others"].dataType.elementType.names)
             return [
                 pa.array(size),
                 pa.array(np.bincount(owner, held & ((tokens != end) | (model.head.counts[end] > 0)), n).astype(np.int64)),

@@ -66,6 +66,30 @@ def test_scores_do_not_depend_on_where_words_are_looked_up(spark, monkeypatch, h
     assert order_scores(spark, head, monkeypatch) == pytest.approx(order_scores(spark, 1000, monkeypatch))
 
 
+def test_pairs_are_moved_once_for_each_rare_word(spark):
+    """Words up to 9 are held; of the others, 20 and 30 are known, repeated pairs too."""
+    pairs = [(1, 20), (1, 20), (20, 2), (3, 99), (99, 9), (20, 30), (30, 99)]
+    others = spark.createDataFrame([(20, 5, 3), (30, 6, 1)], "word long, class int, count long")
+    joined = class_model._joined(spark.createDataFrame(pairs, "before long, word long"), others, 9)
+    known = {20: (5, 3), 30: (6, 1)}
+    expected = [(b, w, known.get(b, [None])[0], *known.get(w, (None, None))) for b, w in pairs]
+    assert sorted(map(str, joined.select("before", "word", "before_class", "word_class", "word_count").collect())) == sorted(
+        f"Row(before={b}, word={w}, before_class={x}, word_class={y}, word_count={n})" for b, w, x, y, n in expected
+    )
+    parts = joined._jdf.queryExecution().optimizedPlan().children()
+    assert [parts.apply(k).toString().count("Join LeftOuter") for k in range(parts.size())] == [1, 2]
+
+
+def test_counts_come_with_the_classes():
+    """A word seen after class 1 three times and before class 2 twice, and one seen only after an end."""
+    after, before = [3 * 2 * class_model.WIDTH + 1], [2 * 2 * class_model.WIDTH + class_model.WIDTH + 2]
+    ended = [2 * class_model.WIDTH + class_model.END_CLASS]
+    seen = [[np.array(part).tobytes() for part in parts] for parts in ([after, before], [ended])]
+    batch = pa.RecordBatch.from_arrays([pa.array([70, 80]), pa.array(seen, pa.list_(pa.binary()))], ["word", "seen"])
+    (dealt,) = class_model._dealt(np.ones((class_model.WIDTH, class_model.WIDTH)))([batch])
+    assert dealt.select(["word", "count"]).to_pylist() == [{"word": 70, "count": 3}, {"word": 80, "count": 1}]
+
+
 def test_neighbours_are_counted_in_little_memory():
     """Made-up numbers of six million words: a task adds up a bounded part of them at a time."""
     rng = np.random.default_rng(2)
