@@ -16,6 +16,7 @@ EARTH_RADIUS_KM = 6371.0
 NEIGHBOUR_KM = 100.0
 PLAUSIBLE = (-1000, 1000)  # tenths of a degree
 AREA_DEGREES = 2
+BLOCK_AREAS = 3  # areas on each side of a block
 CELL_DEGREES = 5
 BAND_METRES = 500
 
@@ -74,16 +75,33 @@ def areas_of_use(stations: DataFrame, distance_km: float = NEIGHBOUR_KM) -> Data
     return used.join(places, "station_id").select("station_id", "area", (F.col("area") == F.col("own")).alias("home"), "latitude", "longitude")
 
 
+def blocks_of_use(stations: DataFrame, distance_km: float = NEIGHBOUR_KM) -> DataFrame:
+    """(station_id, latitude, longitude, block, areas): the blocks of areas that need a station's values, and which ``areas`` of them do."""
+
+    def number(side: int) -> Column:
+        """One number for each square of ``side`` by ``side`` areas, which takes less room than both coordinates."""
+        return 360 * F.floor(F.col("area")["latitude"] / side) + F.floor(F.col("area")["longitude"] / side)
+
+    used = areas_of_use(stations, distance_km).groupBy("station_id", "latitude", "longitude", number(BLOCK_AREAS).alias("block"))
+    return used.agg(F.collect_list(F.struct(number(1).alias("area"), "home")).alias("areas"))
+
+
 def nearby_departures(days: DataFrame, stations: DataFrame, distance_km: float = NEIGHBOUR_KM) -> DataFrame:
-    """(area, year, station_id, obs_date, departure, neighbours): a day's value minus the median of
+    """(block, area, year, station_id, obs_date, departure, neighbours): a day's value minus the median of
     the values of the ``neighbours``, for every day on which there are any.
 
-    Values move once, to the areas that need them, and not once for each pair of
-    stations. An area's year stays in one partition, by which results can be grouped.
+    Values move once to each block of areas, mostly to one, and only there are
+    copied to the areas that need them. A block's year stays in one partition, by
+    which results can be grouped.
     """
-    placed = days.join(areas_of_use(stations, distance_km), "station_id").withColumn("year", F.year("obs_date")).repartition("area", "year")
+    # with a given number, Spark doesn't merge partitions by their size before the copies are made
+    partitions = int(days.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # this short list is made in tasks of its own, so it takes no memory from those that join the values
+    blocks = blocks_of_use(stations, distance_km).repartition("station_id", "block")
+    placed = days.join(blocks, "station_id").withColumn("year", F.year("obs_date")).repartition(partitions, "block", "year")
+    placed = placed.select("block", "year", "station_id", "obs_date", "value", "latitude", "longitude", F.inline("areas"))
     reading = F.struct("station_id", "value", "latitude", "longitude", "home")
-    together = placed.groupBy("area", "year", "obs_date").agg(F.collect_list(reading).alias("readings"))
+    together = placed.groupBy("block", "area", "year", "obs_date").agg(F.collect_list(reading).alias("readings"))
 
     def others(a: Column) -> Column:
         def near(b: Column) -> Column:
@@ -92,10 +110,10 @@ def nearby_departures(days: DataFrame, stations: DataFrame, distance_km: float =
 
         return F.struct(a["station_id"].alias("station_id"), a["value"].alias("value"), F.filter("readings", near).alias("near"))
 
-    compared = together.select("area", "year", "obs_date", F.inline(F.transform(F.filter("readings", lambda a: a["home"]), others)))
+    compared = together.select("block", "area", "year", "obs_date", F.inline(F.transform(F.filter("readings", lambda a: a["home"]), others)))
     values = compared.where(F.size("near") > 0).withColumn("values", F.sort_array("near.value"))
     return values.select(
-        "area", "year", "station_id", "obs_date", (F.col("value") - _median(F.col("values"))).alias("departure"), F.col("near.station_id").alias("neighbours")
+        "block", "area", "year", "station_id", "obs_date", (F.col("value") - _median(F.col("values"))).alias("departure"), F.col("near.station_id").alias("neighbours")
     )
 
 
@@ -112,7 +130,7 @@ def neighbour_check(departures: DataFrame) -> DataFrame:
     before a station's years are brought together.
     """
     greatest = F.max(F.abs("departure")).alias("greatest")
-    years = departures.groupBy("area", "year", "station_id").agg(F.collect_list("departure").alias("days"), F.collect_set("neighbours").alias("used"), greatest)
+    years = departures.groupBy("block", "area", "year", "station_id").agg(F.collect_list("departure").alias("days"), F.collect_set("neighbours").alias("used"), greatest)
     years = years.withColumn("used", F.array_distinct(F.flatten("used")))
     all_years = years.groupBy("station_id").agg(
         F.flatten(F.collect_list("days")).alias("days"), F.flatten(F.collect_list("used")).alias("used"), F.max("greatest").alias("max_departure"),

@@ -8,7 +8,7 @@ import statistics
 import duckdb
 import pytest
 
-from tessera.operators.climate import areas_of_use, nearby_departures, nearby_pairs, station_breaks
+from tessera.operators.climate import areas_of_use, blocks_of_use, nearby_departures, nearby_pairs, station_breaks
 from tessera.plans import climate
 from tessera.plans import climate_sql as sql
 from tests.test_weather_sql import folders
@@ -76,3 +76,15 @@ def test_values_move_once_however_many_neighbours_there_are(spark):
         if others:
             expected[station, date] = (value - statistics.median(others.values()), sorted(others))
     assert {(r.station_id, r.obs_date): (r.departure, sorted(r.neighbours)) for r in found} == expected and len(found) == len(expected)
+
+
+def test_values_move_once_to_a_block_of_areas(spark):
+    """Made-up stations: four where four areas of one block meet, two on either side of a border of blocks, listed twice."""
+    places = [(f"s{i}{j}", 2.0 + i / 10, 2.0 + j / 10) for i in (-1, 1) for j in (-1, 1)] + 2 * [("in", 5.9, 30.5), ("out", 6.1, 30.5)]
+    stations = spark.createDataFrame(places, "station_id string, latitude double, longitude double")
+    moved = sorted((r.station_id, r.block, len(r.areas)) for r in blocks_of_use(stations).collect())
+    assert moved == [(s, 360 * b + 5, 2) for s in ("in", "out") for b in (0, 1)] + [(f"s{i}{j}", 0, 4) for i in (-1, 1) for j in (-1, 1)]
+
+    days = spark.createDataFrame([(s, datetime.date(2020, 1, 1), v) for s, v in (("in", 7.0), ("out", 3.0), ("s11", 5.0), ("s-11", 6.0))], "station_id string, obs_date date, value double")
+    found = sorted((r.station_id, r.departure) for r in nearby_departures(days, stations).collect())
+    assert found == [("in", 4.0), ("in", 4.0), ("out", -4.0), ("out", -4.0), ("s-11", 1.0), ("s11", -1.0)]
